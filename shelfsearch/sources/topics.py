@@ -49,8 +49,21 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt)
+    source, name_filter = stream_location(spark, source)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(source).select(*ENVELOPE_COLUMNS)
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: a single file becomes its folder plus a name filter."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
