@@ -43,10 +43,12 @@ def compact_collection(coll: DataFrame) -> DataFrame:
     return coll.groupBy(*SOURCE).agg(first).select("_keep.*").select(*cols)
 
 
-def vector_problems(vector: Column = F.col("vector"), model: Column = F.col("model_id"),
+def vector_problems(vector: Column | None = None, model: Column | None = None,
                     model_id: str = DEFAULT_MODEL_ID, dim: int = DEFAULT_DIM,
                     unit_tolerance: float = 1e-3) -> Column:
     """Sorted codes of everything that keeps a stored vector from being searched."""
+    vector = F.col("vector") if vector is None else vector
+    model = F.col("model_id") if model is None else model
     n = F.size(vector)
     has_nan = F.exists(vector, lambda x: x.isNull() | F.isnan(x))
     has_inf = F.exists(vector, lambda x: F.abs(x) == F.lit(float("inf")))

@@ -80,8 +80,9 @@ def dead_letter_headers(dead: DataFrame, topic: str | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring
 
-def letter_reasons(reasons: Column = F.col("reasons")) -> Column:
+def letter_reasons(reasons: Column | None = None) -> Column:
     """A dead letter's distinct reasons, trimmed and lower-cased; 'unrecorded' when none."""
+    reasons = F.col("reasons") if reasons is None else reasons
     cleaned = F.array_distinct(F.filter(F.transform(reasons, lambda r: F.lower(trim_unicode(r))),
                                         lambda r: r.isNotNull()))
     return F.when(F.coalesce(F.size(cleaned), F.lit(0)) <= 0, F.array(F.lit("unrecorded"))).otherwise(cleaned)

@@ -1 +1,31 @@
-ORACLES = {}
+"""SQL statements (DuckDB dialect) that state what some jobs return, keyed by job name.
+
+Each statement reads the tables registered as views under their own names.
+The statements live beside their jobs; this module only gathers them.
+"""
+
+from shelfsearch.plans import collection_jobs as C
+from shelfsearch.plans import quality_jobs as Q
+from shelfsearch.plans import search_jobs as S
+from shelfsearch.plans import topic_jobs as T
+
+ORACLES = {
+    "read_topic_batch": T.ARCHIVE_ROWS_SQL,
+    "decode_messages": T.DECODED_MESSAGES_SQL,
+    "dedupe_messages": T.DISTINCT_MESSAGES_SQL,
+    "offset_gaps": T.OFFSET_GAPS_SQL,
+    "checkpoint_lag": T.CHECKPOINT_LAG_SQL,
+    "monitor_dead_letters": Q.DEAD_LETTER_COUNTS_SQL,
+    "dead_letter_alerts": Q.DEAD_LETTER_ALERTS_SQL,
+    "derive_product_events": Q.DERIVED_EVENTS_SQL,
+    "read_collection": S.SEARCHABLE_DOCUMENTS_SQL,
+    "embed_queries": S.REQUEST_VECTORS_SQL,
+    "semantic_search": S.REQUEST_HITS_SQL,
+    "vector_topk": S.CENTROID_HITS_SQL,
+    "assign_vector_lists": S.LIST_ASSIGNMENT_SQL,
+    "distinct_search_texts": S.DISTINCT_TEXTS_SQL,
+    "collection_duplicates": C.REPEATED_SOURCES_SQL,
+    "compact_collection": C.COMPACTED_COLLECTION_SQL,
+    "collection_vector_audit": C.VECTOR_PROBLEMS_SQL,
+    "product_keywords": C.PRODUCT_KEYWORDS_SQL,
+}

@@ -129,3 +129,46 @@ def ingest_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["PRODUCT_TOPIC"]
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# DuckDB SQL over the tables registered as views under their names.
+
+REPEATED_SOURCES_SQL = """
+select source_topic, source_partition, source_offset, count(*) as n_docs, list_sort(list(doc_id)) as doc_ids,
+       min(ingested_at) as first_ingested_at, max(ingested_at) as last_ingested_at
+from product_collection group by all having count(*) >= 2
+"""
+
+COMPACTED_COLLECTION_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (partition by source_topic, source_partition, source_offset
+                               order by ingested_at, doc_id) as rn
+  from product_collection) where rn = 1
+"""
+
+VECTOR_PROBLEMS_SQL = """
+with p as (
+  select doc_id, list_sort(list_filter([
+    case when vector is null then 'null_vector' end,
+    case when vector is not null and len(vector) = 0 then 'empty_vector' end,
+    case when vector is not null and len(vector) > 0 and len(vector) <> 64 then 'wrong_width' end,
+    case when model_id is distinct from 'hash-embed-64' then 'model_mismatch' end,
+    case when vector is not null and len(list_filter(vector, lambda x: x is null or isnan(x))) > 0 then 'nan_element' end,
+    case when vector is not null and len(vector) = 64
+              and len(list_filter(vector, lambda x: x is null or isnan(x) or isinf(x))) = 0
+              and abs(sqrt(list_sum(list_transform(vector, lambda x: x::double * x::double))) - 1) > 0.001
+         then 'not_unit' end], lambda c: c is not null)) as problems
+  from product_collection)
+select doc_id, problems from p where len(problems) > 0
+"""
+
+_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+PRODUCT_KEYWORDS_SQL = f"""
+with t as (
+  select distinct store_id, product_id, lower(regexp_replace(tag, '^{_SPACE}+|{_SPACE}+$', '', 'g')) as tag
+  from product_tags)
+select store_id, product_id, list_sort(list(tag)) as keywords, count(*)::int as n_keywords
+from t where tag is not null and length(tag) > 0 group by all
+"""

@@ -66,3 +66,53 @@ def generate_product_events_job(spark: SparkSession, tables_dir: str, seed: int
     """Synthetic product events, one per events row, from the record spec."""
     ids = read_table(spark, tables_dir, "events").select("event_id")
     return generate_records(ids, seed=seed, profile=profile)
+
+
+# DuckDB SQL of the same results, over the tables registered as views.
+LETTER_REASONS_SQL = """
+with r as (
+  select topic, "partition", "offset", failed_at,
+         list_distinct(list_transform(list_filter(coalesce(reasons, []), lambda x: x is not null),
+                                      lambda x: lower(trim(x)))) as rs
+  from dead_letters)
+select topic, case when len(rs) = 0 then ['unrecorded'] else rs end as rs, "partition", "offset", failed_at from r
+"""
+
+DEAD_LETTER_COUNTS_SQL = f"""
+with r as ({LETTER_REASONS_SQL}), e as (select topic, unnest(rs) as reason, "partition", "offset", failed_at from r)
+select topic, reason, count(*) as n_letters, count(distinct ("partition", "offset")) as n_messages,
+       min(failed_at) as first_failed_at, max(failed_at) as last_failed_at
+from e group by all
+"""
+
+DEAD_LETTER_ALERTS_SQL = f"""
+with r as ({LETTER_REASONS_SQL}), e as (select topic, unnest(rs) as reason, failed_at from r)
+select topic, reason, (failed_at at time zone 'UTC')::date as day, count(*) as n_letters,
+       count(*) > {ALERT_THRESHOLD} as alert
+from e group by all
+"""
+
+DERIVED_EVENTS_SQL = """
+with b as (
+  select event_id, (user_id % 50 + 1)::int as store_id,
+         (140764 + ('0x' || substr(md5('product_id:' || event_id), 1, 8))::bigint % 2000)::int as product_id,
+         (('0x' || substr(md5('count:' || event_id), 1, 8))::bigint % 25 + 1)::int as count,
+         value::float as price, ts, row_number() over () as rid
+  from events),
+h as (select *, ('0x' || substr(md5(f || ':' || product_id), 1, 8))::bigint as x from b,
+      (select unnest(['size','ageGroup','gender','season','fashionType','brandName','baseColor','articleType']) as f))
+select event_id, store_id, product_id, count, price,
+  max(case when f = 'size' then ['petite','small','medium','large','extra large'][x % 5 + 1] end) as size,
+  max(case when f = 'ageGroup' then ['adult','child','infant'][x % 3 + 1] end) as ageGroup,
+  max(case when f = 'gender' then ['male','female'][x % 2 + 1] end) as gender,
+  max(case when f = 'season' then ['spring','summer','fall','winter'][x % 4 + 1] end) as season,
+  max(case when f = 'fashionType' then ['core','casual','business casual','fashion','formal'][x % 5 + 1] end) as fashionType,
+  max(case when f = 'brandName' then ['Norvale','Quillfen','Brastow','Ostrava Line','Kelmira','Vantrel','Duskmoor',
+      'Pellago','Sarnwick','Ilvento','Carrow & Finch','Tesselby'][x % 12 + 1] end) as brandName,
+  max(case when f = 'baseColor' then ['black','white','pink','red','green','blue','purple'][x % 7 + 1] end) as baseColor,
+  max(case when f = 'articleType' then ['shorts','pants','shirt','socks','shoes','belt','jacket','sweater','gloves',
+      'sandals','boots','hat'][x % 12 + 1] end) as articleType,
+  event_id::varchar as key, event_id as "offset", 0 as "partition", 'product_events' as topic,
+  (ts at time zone 'UTC') as "timestamp"
+from h group by rid, event_id, store_id, product_id, count, price, ts
+"""

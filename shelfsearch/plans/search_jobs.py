@@ -206,3 +206,70 @@ def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Pairs of stored documents whose unit vectors have cosine similarity of at least 0.99."""
     corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector")
     return near_duplicate_pairs(corpus, 0.99)
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# DuckDB SQL over the tables registered as views under their names.
+
+SEARCHABLE_SQL = """
+select * from product_collection
+where vector is not null and len(vector) = 64 and model_id = 'hash-embed-64'
+  and len(list_filter(vector, lambda x: x is null or isnan(x))) = 0
+"""
+
+# The hashing embedder in SQL: tokens [a-z0-9]+ of the lower-cased text, one count per
+# token in bucket md5-prefix % 64, scaled to unit length.
+REQUEST_VECTORS_SQL = """
+with t as (select query_id, text, regexp_extract_all(lower(text), '[a-z0-9]+') as toks from search_requests),
+b as (select query_id, text,
+             list_transform(toks, lambda w: (('0x' || substr(md5(w), 1, 8))::bigint % 64)::int) as bs from t),
+c as (select query_id, text,
+             list_transform(range(64), lambda i: len(list_filter(bs, lambda x: x = i))::double) as cnt from b),
+n as (select query_id, text, cnt, sqrt(list_sum(list_transform(cnt, lambda x: x * x))) as nrm from c)
+select query_id, 'hash-embed-64' as model_id,
+       case when text is null then null
+            when nrm > 0 then list_transform(cnt, lambda x: (x / nrm)::float)
+            else list_transform(cnt, lambda x: x::float) end as vector
+from n
+"""
+
+REQUEST_HITS_SQL = f"""
+with q as ({REQUEST_VECTORS_SQL}), d as ({SEARCHABLE_SQL}),
+s as (select q.query_id, d.doc_id, list_dot_product(q.vector::double[], d.vector::double[]) as score
+      from q, d where q.vector is not null),
+r as (select *, row_number() over (partition by query_id order by score desc, doc_id) as rank from s)
+select query_id, rank::int as rank, doc_id, score from r where rank <= 5
+"""
+
+CENTROID_HITS_SQL = f"""
+with d as ({SEARCHABLE_SQL}),
+s as (select c.list_id, d.doc_id, list_dot_product(c.centroid::double[], d.vector::double[]) as score
+      from index_centroids c, d),
+r as (select *, row_number() over (partition by list_id order by score desc, doc_id) as rank from s)
+select list_id, rank::int as rank, doc_id, score from r where rank <= 5
+"""
+
+LIST_ASSIGNMENT_SQL = f"""
+with d as ({SEARCHABLE_SQL}),
+s as (select d.doc_id, c.list_id, list_dot_product(c.centroid::double[], d.vector::double[]) as score
+      from index_centroids c, d where c.model_id = 'hash-embed-64'),
+r as (select *, row_number() over (partition by doc_id order by score desc, list_id) as rn from s)
+select doc_id, list_id, score from r where rn = 1
+"""
+
+SEARCHABLE_DOCUMENTS_SQL = f"""
+select doc_id, store_id, product_id, count, price, size, ageGroup, gender, season, fashionType, brandName,
+       baseColor, articleType, content, vector, model_id from ({SEARCHABLE_SQL})
+"""
+
+# Unicode white space, as trimmed and collapsed by text normalisation.
+_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DISTINCT_TEXTS_SQL = f"""
+with n as (
+  select query_id, submitted_at,
+         lower(regexp_replace(regexp_replace(text, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '{_SPACE}+', ' ', 'g')) as norm_text
+  from search_requests)
+select norm_text, count(*) as n_requests, min(query_id) as first_query_id, min(submitted_at) as first_submitted_at
+from n where norm_text is not null and length(norm_text) > 0 group by norm_text
+"""

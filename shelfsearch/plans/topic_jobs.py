@@ -238,3 +238,45 @@ def checkpoint_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["embed_column"]
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# DuckDB SQL over the tables registered as views under their names; tests run
+# them beside the Spark jobs and compare the rows.
+
+ARCHIVE_ROWS_SQL = """
+select key, value, topic, "partition", "offset", "timestamp", timestampType from product_messages
+"""
+
+DECODED_MESSAGES_SQL = """
+select topic, "partition", "offset", decode(key) as key_text, decode(value) as value_text from product_messages
+"""
+
+DISTINCT_MESSAGES_SQL = """
+select distinct key, value, topic, "partition", "offset", "timestamp", timestampType from product_messages
+"""
+
+OFFSET_GAPS_SQL = """
+with d as (
+  select topic, "partition", "offset", min("timestamp") as ts, count(*) as c
+  from product_messages group by all),
+w as (
+  select *, max(ts) over (partition by topic, "partition" order by "offset"
+                          rows between unbounded preceding and 1 preceding) as prior
+  from d)
+select topic, "partition", min("offset") as min_offset, max("offset") as max_offset,
+       count(*) as n_distinct, max("offset") - min("offset") + 1 - count(*) as missing,
+       sum(c - 1)::bigint as n_repeated, count(*) filter (where ts < prior) as n_late
+from w group by all
+"""
+
+CHECKPOINT_LAG_SQL = """
+with c as (
+  select "partition", arg_max(next_offset, batch_id) as resume_offset, max(batch_id) as last_batch_id
+  from stream_checkpoints where checkpoint = 'ingest-product-events' and topic = 'product_events' group by all),
+m as (select distinct "partition", "offset" from product_messages where topic = 'product_events')
+select m."partition", c.resume_offset, c.last_batch_id, max(m."offset") as max_offset,
+       count(*) filter (where c.resume_offset is null or m."offset" >= c.resume_offset) as pending
+from m left join c on m."partition" = c."partition"
+group by m."partition", c.resume_offset, c.last_batch_id
+"""
