@@ -34,13 +34,15 @@ def band_keys(V: np.ndarray, planes: np.ndarray, bands: int, bits: int) -> np.nd
     return np.stack([signs[:, b * bits:(b + 1) * bits].astype(np.int64) @ weights for b in range(bands)], axis=1)
 
 
-def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.99, dim: int = 64, bands: int = 12,
-                         bits: int = 12, seed: int = 17, max_group: int = 2000) -> DataFrame:
+def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.99, dim: int = 64, bands: int = 6,
+                         bits: int = 16, seed: int = 17, max_group: int = 2000) -> DataFrame:
     """Pairs (doc_a < doc_b) of rows whose unit vectors have cosine >= ``threshold``.
 
     ``docs`` has ``doc_id, vector``; zero vectors have no direction and are skipped.
     A pair is reported from the first band in which it collides, so each
-    qualifying pair is emitted once without a distinct over all pairs.
+    qualifying pair is emitted once without a distinct over all pairs. With
+    6 bands of 16 bits a pair at cosine 0.99 collides in some band with
+    probability above 0.98.
     """
     planes = lsh_planes(dim, bands, bits, seed)
 
@@ -63,39 +65,55 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.99, dim: int = 64
     sizes = exploded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"))
     multi = sizes.where(F.col("n") >= 2).withColumn(
         "chunks", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_group))).cast("int"))
-    members = exploded.join(multi, ["band", "key"], "inner").withColumn(
+    members = exploded.join(multi.drop("n"), ["band", "key"], "inner").withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "band", "key", "doc_id", "unit", "keys", "chunk",
         F.least("chunk", "other").alias("ca"), F.greatest("chunk", "other").alias("cb"))
+    group = ["band", "key", "ca", "cb"]
+    spark = docs.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    grouped = paired.repartition(n_parts, *group).sortWithinPartitions(*group)
 
-    def verify(pdf: pd.DataFrame) -> pd.DataFrame:
+    def verify_group(pdf: pd.DataFrame) -> tuple:
         band = int(pdf["band"].iloc[0])
         ca, cb = int(pdf["ca"].iloc[0]), int(pdf["cb"].iloc[0])
         left = pdf[pdf["chunk"] == ca]
         right = pdf[pdf["chunk"] == cb]
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"doc_a": [], "doc_b": [], "cosine": []})
+            return None
         A = np.stack(left["unit"].values)
         B = np.stack(right["unit"].values)
-        KA = np.stack(left["keys"].values)
-        KB = np.stack(right["keys"].values)
         S = A @ B.T
-        ia, ib = np.nonzero(S >= threshold - 1e-9)
+        ia, ib = np.nonzero(S >= threshold)
         ida = left["doc_id"].to_numpy()[ia]
         idb = right["doc_id"].to_numpy()[ib]
         keep = ida < idb if ca == cb else ida != idb
         ia, ib, ida, idb = ia[keep], ib[keep], ida[keep], idb[keep]
         if band > 0 and len(ia):
+            KA = np.stack(left["keys"].values)
+            KB = np.stack(right["keys"].values)
             earlier = (KA[ia, :band] == KB[ib, :band]).any(axis=1)
             ia, ib, ida, idb = ia[~earlier], ib[~earlier], ida[~earlier], idb[~earlier]
-        cos = np.array([float(np.dot(A[i], B[j])) for i, j in zip(ia, ib)])
-        ok = cos >= threshold
-        lo = np.minimum(ida, idb)[ok]
-        hi = np.maximum(ida, idb)[ok]
-        return pd.DataFrame({"doc_a": lo, "doc_b": hi, "cosine": cos[ok]})
-
-    return paired.groupBy("band", "key", "ca", "cb").applyInPandas(verify, PAIR_SCHEMA)
+        return np.minimum(ida, idb), np.maximum(ida, idb), S[ia, ib]
+
+    def verify(it):
+        parts = [pdf for pdf in it if len(pdf)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        out_a, out_b, out_c = [], [], []
+        for _, g in pdf.groupby(group, sort=False):
+            res = verify_group(g)
+            if res is not None and len(res[0]):
+                out_a.append(res[0])
+                out_b.append(res[1])
+                out_c.append(res[2])
+        if out_a:
+            yield pd.DataFrame({"doc_a": np.concatenate(out_a), "doc_b": np.concatenate(out_b),
+                                "cosine": np.concatenate(out_c)})
+
+    return grouped.mapInPandas(verify, PAIR_SCHEMA)
 
 
 def modal_width(df: DataFrame, vec_col: str) -> int | None:

@@ -102,3 +102,27 @@ def test_null_vector_queries_get_no_hits(spark):
     assert {r["query_id"] for r in hits} == {11}
     assert [r["doc_id"] for r in sorted(hits, key=lambda r: r["rank"])] == [1, 2]
     assert F is not None
+
+
+def test_near_duplicates_exact_and_recall_with_hot_cluster(spark):
+    from shelfsearch.operators.similarity import near_duplicate_pairs
+    rng = np.random.default_rng(11)
+    base = rng.standard_normal((200, 16))
+    hot = base[0] + 0.02 * rng.standard_normal((120, 16))  # a third of the rows: one near-identical cluster
+    pairs_of = base[1:40] + 0.03 * rng.standard_normal((39, 16))
+    V = np.vstack([base, hot, pairs_of, np.zeros((1, 16))]).astype(np.float32)
+    ids = np.arange(len(V)) * 2 + 5
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, V)], "doc_id long, vector array<float>")
+    got = {(r["doc_a"], r["doc_b"]): r["cosine"] for r in
+           near_duplicate_pairs(df.repartition(5), 0.99, dim=16, max_group=50).collect()}
+    U = V.astype(np.float64)
+    n = np.linalg.norm(U, axis=1)
+    U = np.where(n[:, None] > 0, U / np.where(n > 0, n, 1)[:, None], 0)
+    S = U @ U.T
+    want = {(int(ids[i]), int(ids[j])): S[i, j] for i in range(len(V)) for j in range(i + 1, len(V))
+            if n[i] > 0 and n[j] > 0 and S[i, j] >= 0.99}
+    assert len(got) == len(set(got))
+    for pair, cos in got.items():
+        assert pair in want and abs(cos - want[pair]) < 1e-9
+    assert len(want) > 1000
+    assert len(got) >= 0.95 * len(want)
