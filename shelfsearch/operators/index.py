@@ -118,7 +118,7 @@ def lloyd_step(vectors: DataFrame, C: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 100,
-                    tol: float = 1e-7) -> tuple[np.ndarray, np.ndarray]:
+                    tol: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """k-means over unit-scaled ``vector`` rows until the centroids are a fixed point.
 
     Returns (centroids as float32, member counts). No list is left empty: an
@@ -189,3 +189,53 @@ def probe_lists(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarray,
         return pd.Series(out)
 
     return queries.withColumn(output, F.pandas_udf(probe, "array<int>")(F.col(vec_col)))
+
+
+def list_radii(assigned: DataFrame, centroids: np.ndarray, list_ids: np.ndarray, vec_col: str = "vector") -> np.ndarray:
+    """Per list, the greatest Euclidean distance of a member (raw vector) from its centroid.
+
+    One small aggregate (one row per list). With it, ``q . d <= q . c + |q| * r``
+    bounds the score of every member of a list without reading the list.
+    """
+    C = np.asarray(centroids, dtype=np.float64)
+    ids = np.asarray(list_ids, dtype=np.int64)
+    pos = {int(i): j for j, i in enumerate(ids)}
+
+    def dist(vectors: pd.Series, lists: pd.Series) -> pd.Series:
+        V = vectors_of(vectors, C.shape[1])
+        rows = np.array([pos[int(x)] for x in lists], dtype=np.int64)
+        return pd.Series(np.sqrt(((V - C[rows]) ** 2).sum(axis=1)) if len(V) else np.zeros(0))
+
+    udf = F.pandas_udf(dist, "double")
+    pdf = assigned.select("list_id", udf(F.col(vec_col), F.col("list_id")).alias("d")) \
+        .groupBy("list_id").agg(F.max("d").alias("r")).toPandas()
+    radius = np.zeros(len(ids))
+    for lid, r in pdf.itertuples(index=False):
+        radius[pos[int(lid)]] = r
+    return radius
+
+
+def lists_reaching(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarray, radius: np.ndarray,
+                   floor_col: str = "kth_score", skip_col: str = "probe", vec_col: str = "vector",
+                   output: str = "probe_more") -> DataFrame:
+    """Lists not yet read whose score bound reaches the query's current k-th best score.
+
+    A null floor (fewer than k hits so far) keeps every unread list.
+    """
+    C = np.asarray(centroids, dtype=np.float64)
+    ids = np.asarray(list_ids, dtype=np.int64)
+    R = np.asarray(radius, dtype=np.float64)
+
+    def more(vectors: pd.Series, floors: pd.Series, read: pd.Series) -> pd.Series:
+        V = vectors_of(vectors, C.shape[1])
+        bound = sequential_dot(V, C) + np.sqrt((V * V).sum(axis=1))[:, None] * R[None, :]
+        out = []
+        for j in range(len(V)):
+            done = set(int(x) for x in (read.iloc[j] if read.iloc[j] is not None else []))
+            f = floors.iloc[j]
+            keep = np.ones(len(ids), dtype=bool) if f is None or np.isnan(f) else bound[j] >= f - 1e-12
+            out.append(np.array([int(i) for i, k in zip(ids, keep) if k and int(i) not in done], dtype=np.int32))
+        return pd.Series(out)
+
+    udf = F.pandas_udf(more, "array<int>")
+    return queries.withColumn(output, udf(F.col(vec_col), F.col(floor_col), F.col(skip_col)))

@@ -191,15 +191,45 @@ def build_vector_index_job(spark: SparkSession, tables_dir: str, n_lists: int =
     return spark.read.parquet(os.path.join(out, "centroids"))
 
 
-def vector_search_ann_trained_job(spark: SparkSession, tables_dir: str, n_lists: int = 32,
-                                  budget_share: float = 0.25) -> DataFrame:
-    """Approximate top five from an index this job trains; the budget is a share of the collection."""
+def vector_search_ann_trained_job(spark: SparkSession, tables_dir: str, n_lists: int = 32) -> DataFrame:
+    """Top five per request from an index this job trains, reading only lists that can matter.
+
+    A first pass reads the nearest lists up to the candidate budget. Each list's
+    radius bounds the score of all its members, so a second pass reads only
+    the unread lists whose bound reaches the query's fifth score so far. Every
+    document that could enter the top five is scored, so ties resolve as in
+    exact search; the saving is the lists left unread.
+    """
     coll = searchable_collection(spark, tables_dir)
     C, counts = ix.train_centroids(coll.select("vector"), n_lists)
     ids = np.arange(n_lists, dtype=np.int64)
-    indexed = _indexed_collection(spark, coll, C, ids, "ann-trained-index")
-    budget = max(ANN_BUDGET, int(budget_share * int(counts.sum())))
-    return _ann(spark, indexed, request_vectors(spark, tables_dir), C, ids, budget)
+    assigned = ix.assign_lists(coll.select("doc_id", "vector"), C, ids, metric="distance", unit=True)
+    path = os.path.join(run_dir(spark, "ann-trained-index"), "collection")
+    assigned.write.partitionBy("list_id").parquet(path)
+    indexed = spark.read.parquet(path)
+    radius = ix.list_radii(indexed, C, ids)
+    sizes = counts.astype(np.int64)
+    queries = request_vectors(spark, tables_dir).where(F.col("vector").isNotNull())
+    probed = _stored(spark, ix.probe_lists(queries, C, ids, sizes, ANN_BUDGET).select("query_id", "vector", "probe"),
+                     "ann-trained-probes")
+    first = top_k_by_dot(indexed.select("doc_id", "vector", "list_id"), probed, k=5, allowed="probe",
+                         list_col="list_id", n_lists=n_lists).select(*HITS)
+    first = _stored(spark, first, "ann-trained-first")
+    floors = first.where(F.col("rank") == 5).select("query_id", F.col("score").alias("kth_score"))
+    widened = ix.lists_reaching(probed.join(floors, "query_id", "left"), C, ids, radius)
+    widened = _stored(spark, widened.select("query_id", "vector", F.col("probe_more").alias("probe")),
+                      "ann-trained-widened")
+    lists = [r[0] for r in widened.select(F.explode("probe")).distinct().collect()]
+    if lists:
+        second = top_k_by_dot(indexed.where(F.col("list_id").isin(lists)).select("doc_id", "vector", "list_id"),
+                              widened, k=5, allowed="probe", list_col="list_id", n_lists=n_lists).select(*HITS)
+        both = first.unionByName(second)
+    else:
+        both = first
+    from pyspark.sql import Window
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
 
 
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
