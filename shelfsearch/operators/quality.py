@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shelfsearch.functions import json as J
 from shelfsearch.functions.text import trim_unicode
-from shelfsearch.spec import POSITION, PRODUCT_SPEC, STRING_FIELDS, RecordSpec
+from shelfsearch.spec import POSITION, PRODUCT_SPEC, RecordSpec
 
 DEAD_LETTER_TOPIC_SUFFIX = "-dlq"
 
@@ -168,9 +168,3 @@ def still_dead_letters(replayed: DataFrame, failed_at: Column | None = None) ->
         *POSITION, "key", "value", "timestamp", "reasons",
         failed_at.alias("failed_at"), (F.col("attempt") + 1).cast(T.IntegerType()).alias("attempt"))
 
-
-__all__ = [
-    "validate_records", "apply_error_policy", "route_dead_letters", "dead_letters",
-    "dead_letter_headers", "monitor_dead_letters", "dead_letter_alerts", "replay_dead_letters",
-    "still_dead_letters", "latest_attempts", "letter_reasons", "STRING_FIELDS",
-]

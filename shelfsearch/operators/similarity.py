@@ -10,8 +10,6 @@ than two chunks; the hashing never decides a result, only which pairs are scored
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -122,5 +120,3 @@ def modal_width(df: DataFrame, vec_col: str) -> int | None:
            .orderBy(F.col("count").desc(), F.col("w").asc()).first())
     return None if row is None else int(row["w"])
 
-
-__all__ = ["near_duplicate_pairs", "modal_width", "math"]

@@ -16,7 +16,7 @@ from shelfsearch.plans import topic_jobs
 from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents
 from shelfsearch.sinks.files import append_collection, publish_topic, write_version
 from shelfsearch.sources.tables import read_table, run_dir
-from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_TOPIC
+from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS
 
 COLLECTION_COLUMNS = ["doc_id", *PRODUCT_FIELDS, "content", "vector", "model_id",
                       "source_topic", "source_partition", "source_offset"]
@@ -128,8 +128,6 @@ def ingest_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*DOCUMENT_COLUMNS)
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["PRODUCT_TOPIC"]
-
 
 # ---------------------------------------------------------------- SQL statements of the same results
 # DuckDB SQL over the tables registered as views under their names.

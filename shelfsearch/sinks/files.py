@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsearch.spec import ENVELOPE_COLUMNS
 
@@ -114,6 +113,3 @@ def read_stream_output(spark: SparkSession, path: str, fmt: str = "parquet", sch
         reader = reader.schema(schema)
     return reader.load(path)
 
-
-__all__ = ["append_collection", "write_version", "latest_version", "publish_topic", "spool_topic",
-           "write_stream", "write_stream_parquet", "text_envelope", "read_stream_output", "F"]
