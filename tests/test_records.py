@@ -29,6 +29,7 @@ def with_(**kw) -> str:
     return json.dumps(d, separators=(",", ":"))
 
 
+# Made-up messages for the test, many deliberately damaged.
 # (value text, expected store_id, expected size, expected price is null, corrupt, reasons)
 CASES = [
     (with_(), 17, "extra large", False, False, []),
