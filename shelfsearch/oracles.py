@@ -8,6 +8,7 @@ from shelfsearch.plans import collection_jobs as C
 from shelfsearch.plans import quality_jobs as Q
 from shelfsearch.plans import search_jobs as S
 from shelfsearch.plans import topic_jobs as T
+from shelfsearch.plans import topic_sql as R
 
 ORACLES = {
     "read_topic_batch": T.ARCHIVE_ROWS_SQL,
@@ -28,4 +29,19 @@ ORACLES = {
     "compact_collection": C.COMPACTED_COLLECTION_SQL,
     "collection_vector_audit": C.VECTOR_PROBLEMS_SQL,
     "product_keywords": C.PRODUCT_KEYWORDS_SQL,
+    "validate_records": R.VALIDATION_SQL,
+    "route_dead_letters": R.DEAD_LETTERS_SQL,
+    "publish_dead_letters": R.DEAD_LETTER_MESSAGES_SQL,
+    "validation_summary": R.VALIDATION_SUMMARY_SQL,
+    "stream_dead_letter_counts": R.REASON_COUNTS_SQL,
+    "parse_records": R.PARSED_SQL,
+    "parse_records_corrupt": R.PARSED_CORRUPT_SQL,
+    "flatten_records_keyed": R.KEYED_RECORDS_SQL,
+    "cast_price_double": R.PRICE_DOUBLE_SQL,
+    "error_policy_skip": R.VALID_RECORDS_SQL,
+    "render_content": R.CONTENT_SQL,
+    "serialize_records": R.SERIALIZED_SQL,
+    "embed_content": R.EMBEDDED_CONTENT_SQL,
+    "ingest_batch": R.DOCUMENTS_SQL,
+    "ingest_stream": R.DOCUMENTS_SQL,
 }

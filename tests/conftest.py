@@ -63,6 +63,8 @@ def canonical(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if isinstance(value, dict):
+        return tuple(canonical(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(canonical(v) for v in value)
     return value
