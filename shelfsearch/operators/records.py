@@ -1,7 +1,8 @@
 """Message-to-record operators: decode, parse, flatten, serialise, unwrap, unframe.
 
-Every operator is a narrow projection: no shuffle, one output row per input
-row, and the same code serves a batch DataFrame and a stream.
+The record operators are narrow projections: no shuffle, one output row per
+input row, and the same code serves a batch DataFrame and a stream. Only the
+preview helpers order rows.
 """
 
 from __future__ import annotations
@@ -107,3 +108,27 @@ def preview_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None)
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def distinct_head(df: DataFrame, n: int, order_by: list[str], key: list[str], scratch: str) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` that are distinct on ``key``.
+
+    Takes the first ``m`` rows in order (Spark's per-task top-k, merged in one
+    small task), drops copies, and widens ``m`` until ``n`` distinct rows are
+    found or the input is exhausted. Each head is written to ``scratch`` once.
+    """
+    import os
+
+    spark = df.sparkSession
+    m = 2 * n
+    attempt = 0
+    while True:
+        path = os.path.join(scratch, f"head-{attempt}")
+        df.orderBy(*order_by).limit(m).write.parquet(path)
+        head = spark.read.parquet(path)
+        total = head.count()
+        distinct = head.dropDuplicates(key)
+        if total < m or distinct.count() >= n:
+            return distinct.orderBy(*order_by).limit(n)
+        m *= 4
+        attempt += 1

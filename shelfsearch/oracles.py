@@ -44,4 +44,9 @@ ORACLES = {
     "embed_content": R.EMBEDDED_CONTENT_SQL,
     "ingest_batch": R.DOCUMENTS_SQL,
     "ingest_stream": R.DOCUMENTS_SQL,
+    "latest_product_state": R.LATEST_STATE_SQL,
+    "preview_rows": R.PREVIEW_SQL,
+    "replay_dead_letters": R.REPLAYED_SQL,
+    "unwrap_payloads": R.PAYLOADS_SQL,
+    "ingest_mixed_topic": R.MIXED_DOCUMENTS_SQL,
 }

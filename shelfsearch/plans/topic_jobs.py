@@ -98,11 +98,16 @@ def decode_framed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.decode_framed(messages(spark, tables_dir, FRAMED_TOPIC_TABLE))
 
 
-def preview_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 20 distinct product_events messages in log order, parsed."""
-    distinct = archive.dedupe_messages(product_messages(spark, tables_dir))
-    parsed = records.parse_records(distinct)
-    return records.preview_rows(parsed, 20, ["partition", "offset"])
+def preview_rows_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first 20 distinct product_events messages in log order, parsed.
+
+    Only a head of the log is read in order (a top-k per task, no shuffle of
+    the archive); it widens only when redelivered copies leave fewer than
+    ``n`` distinct messages in it.
+    """
+    head = records.distinct_head(product_messages(spark, tables_dir), n, ["partition", "offset"],
+                                 ["topic", "partition", "offset"], run_dir(spark, "preview"))
+    return records.preview_rows(records.parse_records(head), n, ["partition", "offset"])
 
 
 # ---------------------------------------------------------------- ingest
@@ -202,20 +207,28 @@ def publish_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product_events partition: rows, messages, redeliveries, valid and invalid.
 
-    Copies are collapsed first, so each distinct message is validated once.
+    Validation is a narrow projection, so it runs before any shuffle; only the
+    position and the verdict move when copies are collapsed, never the payload.
     """
-    copies = archive.copies_per_message(product_messages(spark, tables_dir), "value")
-    validated = quality.validate_records(copies)
-    return archive.validation_summary(validated)
+    verdicts = validated_messages(spark, tables_dir).select("topic", "partition", "offset", "valid")
+    copies = verdicts.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.any_value("valid").alias("valid"))
+    return archive.validation_summary(copies)
 
 
 def latest_product_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (store_id, product_id): the newest valid event and how many valid events it has."""
+    """Per (store_id, product_id): the newest valid event and how many valid events it has.
+
+    Messages are validated and parsed where they are read; only the few columns
+    of the answer are shuffled, first to collapse redelivered copies and then
+    per product (partially aggregated, so a hot product is reduced per task).
+    """
     from shelfsearch.operators.collection import latest_per_key
-    distinct = archive.dedupe_messages(product_messages(spark, tables_dir))
-    valid = quality.apply_error_policy(quality.validate_records(distinct), "skip")
+    valid = quality.apply_error_policy(validated_messages(spark, tables_dir), "skip")
     parsed = records.parse_records(valid, keep=("topic", "partition", "offset", "timestamp"))
-    return latest_per_key(parsed, ["store_id", "product_id"], ["timestamp", "partition", "offset"],
+    slim = parsed.select("store_id", "product_id", "count", "price", "partition", "offset", "timestamp")
+    distinct = slim.dropDuplicates(["partition", "offset"])
+    return latest_per_key(distinct, ["store_id", "product_id"], ["timestamp", "partition", "offset"],
                           ["count", "price", "partition", "offset", "timestamp"], count_as="n_events")
 
 

@@ -31,8 +31,13 @@ def _int_literal(txt: str, name: str) -> str:
             f"json_extract_string({txt}, '$.{name}')::hugeint between -2147483648 and 2147483647)")
 
 
-def reasons_expr(txt: str = "txt", spec: RecordSpec = PRODUCT_SPEC) -> str:
-    """Reasons of a value whose strict-JSON text is ``txt`` (null when not valid JSON)."""
+def reasons_expr(txt: str = "txt", spec: RecordSpec = PRODUCT_SPEC, fix=None,
+                 empty: str = "value is null or octet_length(value) = 0") -> str:
+    """Reasons of a value whose strict-JSON text is ``txt`` (null when not valid JSON).
+
+    ``fix(name, expr)`` rewrites a string field's value before its enum check.
+    """
+    fix = fix or (lambda name, expr: expr)
     type_ok, reasons = [], []
     for f in spec.fields:
         t = f"json_type({txt}, '$.{f.name}')"
@@ -48,10 +53,10 @@ def reasons_expr(txt: str = "txt", spec: RecordSpec = PRODUCT_SPEC) -> str:
             tag = "range"
         else:
             type_ok.append(f"({_absent(t)} or {t} = 'VARCHAR')")
-            bad = f"{s} not in ({', '.join(_lit(v) for v in f.values)})"
+            bad = f"{fix(f.name, s)} not in ({', '.join(_lit(v) for v in f.values)})"
             tag = "enum"
         reasons.append(f"case when {_absent(t)} then 'required:{f.name}' when {bad} then '{tag}:{f.name}' end")
-    return (f"case when value is null or octet_length(value) = 0 then ['empty'] "
+    return (f"case when {empty} then ['empty'] "
             f"when {txt} is null or json_type({txt}) <> 'OBJECT' then ['malformed'] "
             f"when not ({' and '.join(type_ok)}) then ['malformed'] "
             f"else list_filter([{', '.join(reasons)}], lambda x: x is not null) end")
@@ -77,8 +82,10 @@ def _permissive_text(raw: str) -> str:
             f"then {swapped} end")
 
 
-def field_exprs(ptxt: str = "ptxt", spec: RecordSpec = PRODUCT_SPEC, price_type: str = "float") -> list[str]:
+def field_exprs(ptxt: str = "ptxt", spec: RecordSpec = PRODUCT_SPEC, price_type: str = "float",
+                fix=None) -> list[str]:
     """The record fields as the permissive reader gives them, from object text ``ptxt``."""
+    fix = fix or (lambda name, expr: expr)
     out = []
     for f in spec.fields:
         t = f"json_type({ptxt}, '$.{f.name}')"
@@ -89,7 +96,7 @@ def field_exprs(ptxt: str = "ptxt", spec: RecordSpec = PRODUCT_SPEC, price_type:
             out.append(f"case when {t} in ('BIGINT', 'UBIGINT', 'DOUBLE') then {s}::double::{price_type} end"
                        f" as {f.name}")
         else:
-            out.append(f"case when {t} in ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') then {s} end"
+            out.append(f"case when {t} in ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') then {fix(f.name, s)} end"
                        f" as \"{f.name}\"")
     return out
 
@@ -171,6 +178,24 @@ select topic, "partition", "offset", {', '.join(field_exprs('ptxt'))}
 from p where len({reasons_expr('txt')}) = 0
 """
 
+_VALID_TIMED = VALID_RECORDS_SQL.replace('select topic, "partition", "offset",', 'select topic, "partition", "offset", "timestamp",', 1)
+
+LATEST_STATE_SQL = f"""
+with d as (select distinct store_id, product_id, count, price, "partition", "offset", "timestamp" from ({_VALID_TIMED}))
+select store_id, product_id,
+       arg_max(count, ("timestamp", "partition", "offset")) as count,
+       arg_max(price, ("timestamp", "partition", "offset")) as price,
+       arg_max("partition", ("timestamp", "partition", "offset")) as "partition",
+       arg_max("offset", ("timestamp", "partition", "offset")) as "offset",
+       max("timestamp") as "timestamp", count(*) as n_events
+from d group by store_id, product_id
+"""
+
+PREVIEW_SQL = f"""
+select * from (select distinct topic, "partition", "offset", {FIELDS} from ({parsed_sql()}))
+order by "partition", "offset" limit 20
+"""
+
 
 def sentence_expr() -> str:
     """The product sentence: parts joined by spaces (nulls skipped), then each word title-cased."""
@@ -222,3 +247,46 @@ select topic, "partition", "offset",
                                            lambda x: x is not null), ',') || '}}' as json
 from ({PARSED_SQL})
 """
+
+
+# Unicode white space, as trimmed by repairs and text normalisation.
+SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def unwrap_expr(raw: str) -> str:
+    """Plain record text from a plain, double-encoded or {schema, payload} value."""
+    ok = f"json_valid({raw})"
+    return (f"case when {ok} and json_type({raw}) = 'VARCHAR' then json_extract_string({raw}, '$') "
+            f"when {ok} and json_type({raw}) = 'OBJECT' and json_type({raw}, '$.payload') = 'VARCHAR' "
+            f"then json_extract_string({raw}, '$.payload') else {raw} end")
+
+
+def repair(name: str, expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, '^{SPACE}+|{SPACE}+$', '', 'g')"
+    return trimmed if name == "brandName" else f"lower({trimmed})"
+
+
+REPLAYED_SQL = f"""
+with l as (
+  select topic, "partition", "offset", arg_max(value, (attempt, dead_id)) as value
+  from dead_letters group by topic, "partition", "offset"),
+u as (select *, case when value is null then null else {unwrap_expr('decode(value)')} end as raw from l),
+t as (select *, case when raw is not null and json_valid(raw) then raw end as txt,
+             {_permissive_text('raw')} as ptxt from u),
+r as (select *, {reasons_expr('txt', fix=repair, empty="raw is null or length(raw) = 0")} as reasons from t)
+select topic, "partition", "offset", case when len(reasons) = 0 then 'recovered' else 'dead' end as status,
+       reasons, {', '.join(field_exprs('ptxt', fix=repair))}
+from r
+"""
+
+PAYLOADS_SQL = f"""
+select topic, "partition", "offset", case when value is null then null else {unwrap_expr('decode(value)')} end as payload
+from product_messages where topic = 'product-updates'
+"""
+
+MIXED_DOCUMENTS_SQL = f"""
+with p as (select topic, "partition", "offset", {FIELDS}
+           from ({parsed_sql(topic='product-updates', text=f"case when value is null then null else {unwrap_expr('decode(value)')} end")})),
+c as (select *, {sentence_expr()} as content from p)
+select topic, "partition", "offset", {FIELDS}, content, {hash_vector_expr('content')} as vector from c
+"""
