@@ -105,10 +105,10 @@ def lloyd_step(vectors: DataFrame, C: np.ndarray) -> tuple[np.ndarray, np.ndarra
     k, d = C.shape
     parts = vectors.select("vector").mapInPandas(lambda it: _partial_sums(it, C),
                                                  "list_id long, dim long, value double")
-    agg = parts.groupBy("list_id", "dim").agg(F.sum("value").alias("value")).toPandas()
+    agg = parts.groupBy("list_id", "dim").agg(F.sum("value").alias("value")).collect()  # k * (d + 1) rows
     counts = np.zeros(k)
     sums = np.zeros((k, d))
-    for lid, dim, val in agg.itertuples(index=False):
+    for lid, dim, val in agg:
         if dim < 0:
             counts[lid] = val
         else:
@@ -127,11 +127,15 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    d = len(vectors.select("vector").first()[0])
-    work = vectors.select("vector").persist(StorageLevel.MEMORY_AND_DISK)
+    from shelfsearch.sources.tables import spread
+
+    work = spread(vectors.select("vector")).persist(StorageLevel.MEMORY_AND_DISK)
+    # MLlib reads its input once per pass: materialise the unit-scaled features once.
+    scaled = work.select(array_to_vector(unit_vector(F.col("vector"))).alias("features")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scaled = work.withColumn("features", array_to_vector(unit_vector(F.col("vector"))))
         model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(scaled)
+        scaled.unpersist()
         C = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         if len(C) < k:  # fewer distinct points than lists: pad with copies, fixed below
             C = np.vstack([C, np.repeat(C[:1], k - len(C), axis=0)])
@@ -154,6 +158,7 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
         counts, _ = lloyd_step(work, C)
         return C.astype(np.float32), counts.astype(np.int64)
     finally:
+        scaled.unpersist()
         work.unpersist()
 
 

@@ -126,3 +126,19 @@ def test_near_duplicates_exact_and_recall_with_hot_cluster(spark):
         assert pair in want and abs(cos - want[pair]) < 1e-9
     assert len(want) > 1000
     assert len(got) >= 0.95 * len(want)
+
+
+def test_trained_centroids_are_a_fixed_point(spark):
+    from shelfsearch.operators.index import nearest_by_distance, train_centroids, unit_rows
+    rng = np.random.default_rng(21)
+    centres = rng.standard_normal((6, 8))
+    V = np.vstack([c + 0.1 * rng.standard_normal((40, 8)) for c in centres] + [np.repeat(centres[:1], 30, axis=0)])
+    df = spark.createDataFrame([(v.astype(np.float32).tolist(),) for v in V], "vector array<float>").repartition(3)
+    C, counts = train_centroids(df, 8)
+    U = unit_rows(V.astype(np.float32).astype(np.float64))
+    best, _ = nearest_by_distance(U, C.astype(np.float64))
+    sizes = np.bincount(best, minlength=8)
+    assert (sizes > 0).all() and sizes.sum() == len(V)
+    assert (sizes == counts).all()
+    means = np.stack([U[best == j].mean(axis=0) for j in range(8)])
+    assert np.abs(means - C).max() < 1e-3
