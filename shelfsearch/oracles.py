@@ -49,4 +49,12 @@ ORACLES = {
     "replay_dead_letters": R.REPLAYED_SQL,
     "unwrap_payloads": R.PAYLOADS_SQL,
     "ingest_mixed_topic": R.MIXED_DOCUMENTS_SQL,
+    "filtered_search": S.FILTERED_HITS_SQL,
+    "product_search": S.PRODUCT_HITS_SQL,
+    "vector_search_ann": S.PROBED_HITS_SQL,
+    "vector_search_ann_trained": S.REQUEST_HITS_SQL,
+    "stream_search_requests": S.REQUEST_HITS_SQL,
+    "all_pairs_topk_embeddings": S.EMBEDDING_NEIGHBOURS_SQL,
+    "embed_documents": S.DOCUMENT_VECTORS_SQL,
+    "search_documents": S.DOCUMENT_HITS_SQL,
 }

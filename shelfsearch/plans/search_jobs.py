@@ -303,3 +303,73 @@ with n as (
 select norm_text, count(*) as n_requests, min(query_id) as first_query_id, min(submitted_at) as first_submitted_at
 from n where norm_text is not null and length(norm_text) > 0 group by norm_text
 """
+
+FILTERED_HITS_SQL = f"""
+with q as ({REQUEST_VECTORS_SQL}),
+d as (select * from ({SEARCHABLE_SQL}) where fashionType = 'formal' and season = 'winter' and gender = 'male'
+      and ageGroup = 'child' and price < 20),
+s as (select q.query_id, d.doc_id, list_dot_product(q.vector::double[], d.vector::double[]) as score
+      from q, d where q.vector is not null),
+r as (select *, row_number() over (partition by query_id order by score desc, doc_id) as rank from s)
+select query_id, rank::int as rank, doc_id, score from r where rank <= 5
+"""
+
+PRODUCT_HITS_SQL = f"""
+select h.query_id, h.rank, d.product_id, d.brandName, d.articleType, d.price, d.store_id, d.season, d.ageGroup
+from ({REQUEST_HITS_SQL}) h join product_collection d on h.doc_id = d.doc_id
+"""
+
+# Probing rule of the fixed-centroid index: lists by centroid score (ties to the smaller
+# list id), the shortest prefix holding at least 100 searchable documents, else all lists.
+PROBED_HITS_SQL = f"""
+with q as (select * from ({REQUEST_VECTORS_SQL}) where vector is not null),
+c as (select list_id, centroid from index_centroids where model_id = 'hash-embed-64'),
+d as ({SEARCHABLE_SQL}),
+a as ({LIST_ASSIGNMENT_SQL}),
+sz as (select list_id, count(*) as n from a group by list_id),
+qc as (select q.query_id, c.list_id, coalesce(sz.n, 0) as n,
+              row_number() over (partition by q.query_id
+                                 order by list_dot_product(q.vector::double[], c.centroid::double[]) desc, c.list_id) as o
+       from q, c left join sz on c.list_id = sz.list_id),
+cum as (select *, sum(n) over (partition by query_id order by o rows between unbounded preceding and 1 preceding) as before
+        from qc),
+p as (select query_id, list_id from cum where coalesce(before, 0) < 100),
+s as (select q.query_id, a.doc_id, list_dot_product(q.vector::double[], d.vector::double[]) as score
+      from q join p on q.query_id = p.query_id join a on a.list_id = p.list_id join d on d.doc_id = a.doc_id),
+r as (select *, row_number() over (partition by query_id order by score desc, doc_id) as rank from s)
+select query_id, rank::int as rank, doc_id, score from r where rank <= 5
+"""
+
+EMBEDDING_NEIGHBOURS_SQL = """
+with w as (select len(embedding) as w, count(*) as n from embeddings where embedding is not null group by 1
+           order by n desc, w limit 1),
+e as (select row_number() over () as rid, vec_id, embedding from embeddings
+      where embedding is not null and len(embedding) = (select w from w)),
+s as (select a.rid, a.vec_id, b.vec_id as neighbor_id,
+             list_dot_product(a.embedding::double[], b.embedding::double[]) as score
+      from e a, e b where a.vec_id <> b.vec_id),
+r as (select *, row_number() over (partition by rid order by score desc, neighbor_id) as rank from s)
+select vec_id, rank::int as rank, neighbor_id, score from r where rank <= 5
+"""
+
+
+def _unicode_vector(text: str) -> str:
+    buckets = (f"list_transform(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{Nd}}]+'), "
+               f"lambda w: (('0x' || substr(md5(w), 1, 8))::bigint % 64)::int)")
+    counts = f"list_transform(range(64), lambda i: len(list_filter({buckets}, lambda x: x = i))::double)"
+    return (f"case when {text} is null then null else "
+            f"(select case when n > 0 then list_transform(c, lambda x: (x / n)::float) "
+            f"else list_transform(c, lambda x: x::float) end "
+            f"from (select c, sqrt(list_sum(list_transform(c, lambda x: x * x))) as n "
+            f"from (select {counts} as c))) end")
+
+
+DOCUMENT_VECTORS_SQL = f"select doc_id, {_unicode_vector('text')} as vector from documents"
+
+DOCUMENT_HITS_SQL = f"""
+with d as (select row_number() over () as rid, * from ({DOCUMENT_VECTORS_SQL}) where vector is not null),
+q as (select query_id, {_unicode_vector('text')} as vector from search_requests where text is not null),
+s as (select q.query_id, d.doc_id, list_dot_product(q.vector::double[], d.vector::double[]) as score from q, d),
+r as (select *, row_number() over (partition by query_id order by score desc, doc_id) as rank from s)
+select query_id, rank::int as rank, doc_id, score from r where rank <= 5
+"""
