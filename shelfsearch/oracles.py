@@ -57,4 +57,15 @@ ORACLES = {
     "all_pairs_topk_embeddings": S.EMBEDDING_NEIGHBOURS_SQL,
     "embed_documents": S.DOCUMENT_VECTORS_SQL,
     "search_documents": S.DOCUMENT_HITS_SQL,
+    "read_topic_stream": R.ARCHIVE_SQL,
+    "write_stream_parquet": R.ARCHIVE_SQL,
+    "write_stream_json": R.TEXT_ARCHIVE_SQL,
+    "ingest_resume": R.RESUMED_DOCUMENTS_SQL,
+    "ingest_validated_stream": R.VALID_DOCUMENTS_SQL,
+    "stream_to_collection": R.NEWEST_DOCUMENTS_SQL,
+    "reembed_collection": C.REEMBEDDED_SQL,
+    "publish_topic": C.PUBLISHED_SQL,
+    "enrich_content": C.ENRICHED_SQL,
+    "upsert_collection": C.UPSERTED_SQL,
+    "generate_product_events": Q.GENERATED_SQL,
 }

@@ -16,7 +16,9 @@ from shelfsearch.plans import topic_jobs
 from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents
 from shelfsearch.sinks.files import append_collection, publish_topic, write_version
 from shelfsearch.sources.tables import read_table, run_dir
-from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS
+from shelfsearch.plans import topic_sql
+from shelfsearch.plans.topic_sql import VALID_RECORDS_SQL, hash_vector_expr
+from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_SPEC
 
 COLLECTION_COLUMNS = ["doc_id", *PRODUCT_FIELDS, "content", "vector", "model_id",
                       "source_topic", "source_partition", "source_offset"]
@@ -170,3 +172,53 @@ with t as (
 select store_id, product_id, list_sort(list(tag)) as keywords, count(*)::int as n_keywords
 from t where tag is not null and length(tag) > 0 group by all
 """
+
+
+REEMBEDDED_SQL = f"""
+select doc_id, 'hash-embed-64' as model_id, {hash_vector_expr('content')} as vector from product_collection
+"""
+
+
+def _json_part(name: str, kind: str) -> str:
+    if kind == "string":
+        return f"""case when "{name}" is not null then '"{name}":' || to_json("{name}") end"""
+    return f"""case when "{name}" is not null then '"{name}":' || "{name}"::varchar end"""
+
+
+PUBLISHED_SQL = f"""
+select encode(doc_id::varchar) as key,
+       encode('{{' || array_to_string(list_filter([{', '.join(_json_part(f.name, f.kind) for f in PRODUCT_SPEC.fields)}],
+                                                  lambda x: x is not null), ',') || '}}') as value,
+       'product_events_replay' as topic
+from product_collection
+"""
+
+_KEYWORDS = PRODUCT_KEYWORDS_SQL
+
+ENRICHED_SQL = f"""
+with p as (select * from ({topic_sql.PARSED_SQL})),
+c as (select *, {topic_sql.sentence_expr()} as content from p),
+k as ({_KEYWORDS})
+select c.topic, c."partition", c."offset", c.content,
+       case when k.keywords is not null and len(k.keywords) > 0
+            then c.content || ' , Tags: ' || array_to_string(k.keywords, ', ') else c.content end as enriched
+from c left join k on c.store_id = k.store_id and c.product_id = k.product_id
+"""
+
+_VALID_TIMED = VALID_RECORDS_SQL.replace('select topic, "partition", "offset",',
+                                         'select topic, "partition", "offset", "timestamp",', 1)
+
+UPSERTED_SQL = f"""
+with cur as (select store_id, product_id, 'current' as origin, doc_id, source_partition, source_offset,
+                    ingested_at as t, 0 as prio, doc_id as tb1, 0::bigint as tb2 from product_collection),
+ch as (select store_id, product_id, 'change' as origin, null::bigint as doc_id, "partition" as source_partition,
+              "offset" as source_offset, "timestamp" as t, 1 as prio, "partition"::bigint as tb1, "offset" as tb2
+       from ({_VALID_TIMED})),
+u as (select * from cur union all select * from ch),
+r as (select *, row_number() over (partition by store_id, product_id order by t desc, prio desc, tb1 desc, tb2 desc)
+             as rn from u where store_id is not null and product_id is not null)
+select store_id, product_id, origin, doc_id, source_partition, source_offset from r where rn = 1
+union all
+select store_id, product_id, origin, doc_id, source_partition, source_offset from cur
+where store_id is null or product_id is null
+"""

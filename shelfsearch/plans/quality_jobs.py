@@ -116,3 +116,28 @@ select event_id, store_id, product_id, count, price,
   (ts at time zone 'UTC') as "timestamp"
 from h group by rid, event_id, store_id, product_id, count, price, ts
 """
+
+
+def _draw_sql(seed: int, name: str) -> str:
+    return f"('0x' || substr(md5('{seed}:{name}:' || event_id), 1, 8))::bigint"
+
+
+def generated_sql(seed: int = 42, profile: str = "contract") -> str:
+    """The generator's rule in SQL: each field from md5('seed:field:event_id')."""
+    from shelfsearch.spec import PRODUCT_SPEC
+    cols = ["event_id"]
+    for f in PRODUCT_SPEC.fields:
+        lo, hi = (PRODUCT_SPEC.loose.get(f.name, (f.low, f.high)) if profile == "loose" else (f.low, f.high))
+        h = _draw_sql(seed, f.name)
+        if f.kind == "int":
+            cols.append(f"({int(lo)} + {h} % {int(hi) - int(lo) + 1})::int as {f.name}")
+        elif f.kind == "price":
+            a, b = int(round(lo * 100)), int(round(hi * 100))
+            cols.append(f"(({a} + {h} % {b - a + 1}) / 100.0)::float as {f.name}")
+        else:
+            vals = ", ".join("'" + v.replace("'", "''") + "'" for v in f.values)
+            cols.append(f"[{vals}][{h} % {len(f.values)} + 1] as \"{f.name}\"")
+    return f"select {', '.join(cols)} from events"
+
+
+GENERATED_SQL = generated_sql()

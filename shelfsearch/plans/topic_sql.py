@@ -290,3 +290,34 @@ with p as (select topic, "partition", "offset", {FIELDS}
 c as (select *, {sentence_expr()} as content from p)
 select topic, "partition", "offset", {FIELDS}, content, {hash_vector_expr('content')} as vector from c
 """
+
+ARCHIVE_SQL = """
+select key, value, topic, "partition", "offset", "timestamp", timestampType from product_messages
+"""
+
+TEXT_ARCHIVE_SQL = """
+select decode(key) as key_text, decode(value) as value_text, topic, "partition", "offset", "timestamp"
+from product_messages
+"""
+
+RESUMED_DOCUMENTS_SQL = f"""
+with c as (select "partition", arg_max(next_offset, batch_id) as resume_offset from stream_checkpoints
+           where checkpoint = 'ingest-product-events' and topic = 'product_events' group by all),
+d as ({DOCUMENTS_SQL})
+select d.* from d left join c on d."partition" = c."partition"
+where c.resume_offset is null or d."offset" >= c.resume_offset
+"""
+
+VALID_DOCUMENTS_SQL = f"""
+with c as (select *, {sentence_expr()} as content from ({VALID_RECORDS_SQL}))
+select topic, "partition", "offset", {FIELDS}, content, {hash_vector_expr('content')} as vector from c
+"""
+
+NEWEST_DOCUMENTS_SQL = f"""
+with v as (select * from ({_VALID_TIMED})),
+r as (select *, row_number() over (partition by store_id, product_id
+                                   order by "timestamp" desc, "partition" desc, "offset" desc) as rn from v),
+c as (select *, {sentence_expr()} as content from r where rn = 1)
+select store_id, product_id, count, price, size, ageGroup, gender, season, fashionType, brandName, baseColor,
+       articleType, content, {hash_vector_expr('content')} as vector, "partition", "offset", "timestamp" from c
+"""
