@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_BROADCAST_QUERIES = 50_000
 SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
@@ -36,10 +37,10 @@ def sequential_dot(V: np.ndarray, Q: np.ndarray) -> np.ndarray:
     return S
 
 
-def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int):
+def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int, *carry: np.ndarray):
     """Top-k rows of every column of S by (score desc, id asc); -inf cells never qualify.
 
-    Returns (column, id, score) arrays ordered by column, then rank.
+    Returns (column, id, score, *carried row values) ordered by column, then rank.
     """
     n = S.shape[0]
     if n > k:
@@ -48,19 +49,20 @@ def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int):
     else:
         mask = S > -np.inf
     r, c = np.nonzero(mask)
-    return best_k(c, ids[r], S[r, c], k)
+    return best_k(c, ids[r], S[r, c], k, *[x[r] for x in carry])
 
 
-def best_k(cols: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
+def best_k(cols: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, *carry: np.ndarray):
     """Keep the first k per column after ordering by (column, score desc, id asc)."""
     if len(cols) == 0:
-        return cols, ids, scores
+        return (cols, ids, scores, *carry)
     order = np.lexsort((ids, -scores, cols))
     cols, ids, scores = cols[order], ids[order], scores[order]
+    carry = [x[order] for x in carry]
     start = np.r_[0, np.flatnonzero(np.diff(cols)) + 1]
     first = np.repeat(start, np.diff(np.r_[start, len(cols)]))
     keep = (np.arange(len(cols)) - first) < k
-    return cols[keep], ids[keep], scores[keep]
+    return (cols[keep], ids[keep], scores[keep], *[x[keep] for x in carry])
 
 
 def vectors_of(series: pd.Series, dim: int) -> np.ndarray:
@@ -80,12 +82,16 @@ class QuerySet:
 
 
 def score_partition(batches: Iterator[pd.DataFrame], qs_bc, k: int, dim: int, id_col: str,
-                    vec_col: str, list_col: str | None, exclude_same_id: bool) -> Iterator[pd.DataFrame]:
+                    vec_col: str, list_col: str | None, exclude_same_id: bool,
+                    payload: tuple[str, ...] = ()) -> Iterator[pd.DataFrame]:
     qs: QuerySet = qs_bc.value
     nq = len(qs.ids)
     run_c = np.zeros(0, dtype=np.int64)
     run_i = np.zeros(0, dtype=np.int64)
     run_s = np.zeros(0, dtype=np.float64)
+    run_r = np.zeros(0, dtype=np.int64)  # row number within the task, to find carried columns
+    kept = pd.DataFrame(columns=list(payload))
+    seen = 0
     step = max(1, SCORE_CELLS // max(nq, 1))
     for pdf in batches:
         if len(pdf) == 0 or nq == 0:
@@ -94,17 +100,29 @@ def score_partition(batches: Iterator[pd.DataFrame], qs_bc, k: int, dim: int, id
             part = pdf.iloc[lo:lo + step]
             V = vectors_of(part[vec_col], dim)
             ids = part[id_col].to_numpy(dtype=np.int64)
+            rows = np.arange(seen, seen + len(part), dtype=np.int64)
+            seen += len(part)
             S = sequential_dot(V, qs.vectors)
             if qs.allowed is not None:
                 lists = part[list_col].to_numpy(dtype=np.int64)
                 S[~qs.allowed[:, lists].T] = -np.inf
             if exclude_same_id:
                 S[ids[:, None] == qs.ids[None, :]] = -np.inf
-            c, i, s = topk_per_column(S, ids, k)
-            run_c, run_i, run_s = best_k(np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, s], k)
+            c, i, sc, r = topk_per_column(S, ids, k, rows)
+            run_c, run_i, run_s, run_r = best_k(np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc],
+                                                k, np.r_[run_r, r])
+            if payload:
+                picked = part[list(payload)].iloc[np.unique(r) - rows[0]]
+                picked.index = np.unique(r)
+                kept = pd.concat([kept, picked]) if len(kept) else picked
+                kept = kept[kept.index.isin(run_r)]
+                kept = kept[~kept.index.duplicated()]
     if len(run_c):
-        yield pd.DataFrame({"query_pos": qs.pos[run_c], "query_id": qs.ids[run_c],
+        out = pd.DataFrame({"query_pos": qs.pos[run_c], "query_id": qs.ids[run_c],
                             "doc_id": run_i, "score": run_s})
+        for col in payload:
+            out[col] = kept.loc[run_r, col].to_numpy()
+        yield out
 
 
 def collect_queries(queries: DataFrame, query_id: str, query_vec: str, dim: int,
@@ -126,16 +144,20 @@ def collect_queries(queries: DataFrame, query_id: str, query_vec: str, dim: int,
 
 
 def _candidates(spark: SparkSession, corpus: DataFrame, qs: QuerySet, k: int, dim: int, id_col: str,
-                vec_col: str, list_col: str | None, exclude_same_id: bool) -> DataFrame:
+                vec_col: str, list_col: str | None, exclude_same_id: bool,
+                payload: tuple[str, ...] = ()) -> DataFrame:
     bc = spark.sparkContext.broadcast(qs)
     cols = [F.col(id_col).cast("long").alias(id_col), F.col(vec_col)]
     if list_col:
         cols.append(F.col(list_col))
+    cols += [F.col(c) for c in payload if c not in (id_col, vec_col, list_col)]
+    schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields
+                          + [corpus.schema[c] for c in payload])
 
     def run(it):
-        return score_partition(it, bc, k, dim, id_col, vec_col, list_col, exclude_same_id)
+        return score_partition(it, bc, k, dim, id_col, vec_col, list_col, exclude_same_id, payload)
 
-    return corpus.select(*cols).mapInPandas(run, CANDIDATE_SCHEMA)
+    return corpus.select(*cols).mapInPandas(run, schema)
 
 
 def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
@@ -143,19 +165,22 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                  query_id: str = "query_id", query_vec: str = "vector",
                  allowed: str | None = None, list_col: str | None = None, n_lists: int = 0,
                  exclude_same_id: bool = False,
-                 max_broadcast_queries: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+                 max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
+                 payload: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
     apart query rows that share an id. ``allowed`` names an array column of
     list ids per query and ``list_col`` the corpus list column: only rows of an
     allowed list are scored (approximate search). ``exclude_same_id`` skips
-    corpus rows whose id equals the query id (self-matches).
+    corpus rows whose id equals the query id (self-matches). ``payload`` names
+    corpus columns carried with each hit, so showing hits needs no second scan.
     """
     spark = corpus.sparkSession
+    payload = tuple(payload)
     qs = collect_queries(queries, query_id, query_vec, dim, max_broadcast_queries, allowed, n_lists)
     if qs is not None:
-        cands = _candidates(spark, corpus, qs, k, dim, id_col, vec_col, list_col, exclude_same_id)
+        cands = _candidates(spark, corpus, qs, k, dim, id_col, vec_col, list_col, exclude_same_id, payload)
     else:
         n = queries.count()
         blocks = math.ceil(n / max_broadcast_queries) * 2
@@ -169,35 +194,30 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                 raise RuntimeError("query block exceeds the broadcast bound; raise max_broadcast_queries")
             block_qs.pos = block_qs.pos + offset
             offset += len(block_qs.ids)
-            parts.append(_candidates(spark, corpus, block_qs, k, dim, id_col, vec_col, list_col, exclude_same_id))
+            parts.append(_candidates(spark, corpus, block_qs, k, dim, id_col, vec_col, list_col, exclude_same_id,
+                                     payload))
         cands = parts[0]
         for p in parts[1:]:
             cands = cands.unionByName(p)
     w = Window.partitionBy("query_pos").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_pos", "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+            .select("query_pos", "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", *payload))
 
 
 def semantic_search(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
-                    query_id: str = "query_id") -> DataFrame:
+                    query_id: str = "query_id", payload: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Top-k documents per query row: ``query_id, rank, doc_id, score``.
 
     ``corpus`` holds ``doc_id, vector`` rows that can be scored; queries with a
     null vector get no hits.
     """
     q = queries.where(F.col("vector").isNotNull())
-    hits = top_k_by_dot(corpus, q, k=k, dim=dim, query_id=query_id)
-    return hits.select(F.col("query_id").alias(query_id), "rank", "doc_id", "score")
+    hits = top_k_by_dot(corpus, q, k=k, dim=dim, query_id=query_id, payload=payload)
+    return hits.select(F.col("query_id").alias(query_id), "rank", "doc_id", "score", *payload)
 
 
-def project_hits(hits: DataFrame, corpus: DataFrame, fields: list[str], labels: dict[str, str] | None = None,
+def project_hits(hits: DataFrame, fields: list[str], labels: dict[str, str] | None = None,
                  keep: tuple[str, ...] = ("query_id", "rank")) -> DataFrame:
-    """Join hits to their documents and keep display fields (optionally renamed).
-
-    Hits are few (k per query), so the join moves little; the corpus side is
-    pruned to the id and the display fields before the shuffle.
-    """
-    docs = corpus.select("doc_id", *fields)
-    joined = hits.join(docs, "doc_id", "inner")
+    """Keep the display fields carried with each hit (optionally renamed); drop id, score and vector."""
     labels = labels or {}
-    return joined.select(*keep, *[F.col(f).alias(labels.get(f, f)) for f in fields])
+    return hits.select(*keep, *[F.col(f).alias(labels.get(f, f)) for f in fields])

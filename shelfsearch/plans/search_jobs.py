@@ -74,10 +74,14 @@ def semantic_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: embed each request, take the top five products, show seven fields."""
-    coll = searchable_collection(spark, tables_dir)
-    hits = semantic_search(coll.select("doc_id", "vector"), request_vectors(spark, tables_dir))
-    return project_hits(hits, coll, DISPLAY_FIELDS)
+    """End to end: embed each request, take the top five products, show seven fields.
+
+    The display fields travel with the candidates out of the single scan of the
+    collection, so no join back to the collection is needed.
+    """
+    corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector", *DISPLAY_FIELDS)
+    hits = semantic_search(corpus, request_vectors(spark, tables_dir), payload=DISPLAY_FIELDS)
+    return project_hits(hits, DISPLAY_FIELDS)
 
 
 def filtered_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:

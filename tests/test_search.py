@@ -142,3 +142,14 @@ def test_trained_centroids_are_a_fixed_point(spark):
     assert (sizes == counts).all()
     means = np.stack([U[best == j].mean(axis=0) for j in range(8)])
     assert np.abs(means - C).max() < 1e-3
+
+
+def test_hits_carry_display_fields_and_labels(spark):
+    from shelfsearch.operators.search import project_hits, semantic_search
+    corpus = spark.createDataFrame([(1, [1.0, 0.0], "Pellago", None), (2, [0.0, 1.0], None, 7)],
+                                   "doc_id long, vector array<float>, brandName string, store_id int")
+    queries = spark.createDataFrame([(5, [0.2, 1.0])], "query_id long, vector array<float>")
+    hits = semantic_search(corpus, queries, k=5, dim=2, payload=["brandName", "store_id"])
+    shown = project_hits(hits, ["brandName", "store_id"], {"brandName": "Brand", "store_id": "Store ID"})
+    assert shown.columns == ["query_id", "rank", "Brand", "Store ID"]
+    assert [tuple(r) for r in shown.orderBy("rank").collect()] == [(5, 1, None, 7), (5, 2, "Pellago", None)]
