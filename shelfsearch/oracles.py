@@ -68,4 +68,5 @@ ORACLES = {
     "enrich_content": C.ENRICHED_SQL,
     "upsert_collection": C.UPSERTED_SQL,
     "generate_product_events": Q.GENERATED_SQL,
+    "ingest_framed_topic": R.FRAMED_DOCUMENTS_SQL,
 }

@@ -321,3 +321,14 @@ c as (select *, {sentence_expr()} as content from r where rn = 1)
 select store_id, product_id, count, price, size, ageGroup, gender, season, fashionType, brandName, baseColor,
        articleType, content, {hash_vector_expr('content')} as vector, "partition", "offset", "timestamp" from c
 """
+
+FRAMED_DOCUMENTS_SQL = f"""
+with f as (select topic, "partition", "offset", value from framed_messages
+           where value is not null and octet_length(value) >= 5 and substr(hex(value), 1, 2) = '00'),
+b as (select topic, "partition", "offset", ('0x' || substr(hex(value), 3, 8))::bigint as schema_id,
+             try(decode(unhex(substr(hex(value), 11)))) as raw from f),
+j as (select * from b where raw is not null and json_valid(raw) and json_type(raw) = 'OBJECT'),
+p as (select topic, "partition", "offset", schema_id, {', '.join(field_exprs('raw'))} from j),
+c as (select *, {sentence_expr()} as content from p)
+select topic, "partition", "offset", schema_id, {FIELDS}, content, {hash_vector_expr('content')} as vector from c
+"""

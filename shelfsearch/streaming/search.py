@@ -32,14 +32,24 @@ def stream_search_requests(requests: DataFrame, corpus: DataFrame, hits_root: st
 
 
 def stream_dead_letter_counts(messages: DataFrame, target: str, checkpoint: str, topic: str = "product_events",
-                              trigger: dict | None = None):
+                              trigger: dict | None = None, redelivery_horizon: str | None = None):
     """Running count of distinct rejected messages per reason, kept in checkpointed state.
 
-    ``dropDuplicates`` on the message position keeps redelivered copies out;
-    the counts are a streaming aggregation in complete mode, and each
-    micro-batch rewrites the small result table.
+    Deduplication on the message position keeps redelivered copies out; the
+    counts are a streaming aggregation in complete mode, and each micro-batch
+    rewrites the small result table. By default every position seen stays in
+    the state, which is exact whatever the delay. ``redelivery_horizon`` (for
+    example ``"2 days"``) bounds the state instead: positions are forgotten once
+    the newest message time seen is that far past them, and any message (first
+    delivery or copy) older than that is dropped as late. Use it only when both
+    lateness and redelivery stay within the horizon.
     """
-    msgs = records.only_topic(messages, topic).dropDuplicates(["partition", "offset"])
+    msgs = records.only_topic(messages, topic)
+    if redelivery_horizon:
+        msgs = msgs.withWatermark("timestamp", redelivery_horizon) \
+            .dropDuplicatesWithinWatermark(["partition", "offset"])
+    else:
+        msgs = msgs.dropDuplicates(["partition", "offset"])
     dead = quality.dead_letters(quality.validate_records(msgs))
     counts = (dead.select(F.explode("reasons").alias("reason"))
               .groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages")))
