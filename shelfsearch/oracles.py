@@ -69,4 +69,7 @@ ORACLES = {
     "upsert_collection": C.UPSERTED_SQL,
     "generate_product_events": Q.GENERATED_SQL,
     "ingest_framed_topic": R.FRAMED_DOCUMENTS_SQL,
+    "ingest_enriched": C.ENRICHED_DOCUMENTS_SQL,
+    "near_duplicate_documents": S.NEAR_DUPLICATES_SQL,
+    "ann_recall": S.ANN_RECALL_SQL,
 }

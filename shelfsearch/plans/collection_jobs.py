@@ -222,3 +222,14 @@ union all
 select store_id, product_id, origin, doc_id, source_partition, source_offset from cur
 where store_id is null or product_id is null
 """
+
+ENRICHED_DOCUMENTS_SQL = f"""
+with p as (select * from ({topic_sql.PARSED_SQL})),
+c as (select *, {topic_sql.sentence_expr()} as content from p),
+k as ({_KEYWORDS}),
+e as (select c.*, case when k.keywords is not null and len(k.keywords) > 0
+                       then c.content || ' , Tags: ' || array_to_string(k.keywords, ', ') else c.content end as enriched
+      from c left join k on c.store_id = k.store_id and c.product_id = k.product_id)
+select topic, "partition", "offset", {topic_sql.FIELDS}, enriched as content,
+       {hash_vector_expr('enriched')} as vector from e
+"""

@@ -236,6 +236,23 @@ def vector_search_ann_trained_job(spark: SparkSession, tables_dir: str, n_lists:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
 
 
+def ann_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request with hits: how many of its exact top five the index search also returns.
+
+    ``recall`` is found / min(5, searchable documents), the measure to tune the
+    candidate budget and the number of lists on real requests. Both searches
+    leave k rows per query, so the comparison joins small tables only.
+    """
+    exact = semantic_search_job(spark, tables_dir).select("query_id", "doc_id")
+    approx = vector_search_ann_job(spark, tables_dir).select("query_id", "doc_id")
+    per_query = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_exact"))
+    found = exact.join(approx, ["query_id", "doc_id"], "left_semi").groupBy("query_id") \
+        .agg(F.count(F.lit(1)).alias("n_found"))
+    return (per_query.join(found, "query_id", "left")
+            .select("query_id", "n_exact", F.coalesce(F.col("n_found"), F.lit(0)).alias("n_found"))
+            .withColumn("recall", F.col("n_found") / F.least(F.lit(5), F.col("n_exact"))))
+
+
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stored documents whose unit vectors have cosine similarity of at least 0.99."""
     corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector")
@@ -377,3 +394,21 @@ s as (select q.query_id, d.doc_id, list_dot_product(q.vector::double[], d.vector
 r as (select *, row_number() over (partition by query_id order by score desc, doc_id) as rank from s)
 select query_id, rank::int as rank, doc_id, score from r where rank <= 5
 """
+
+# Every pair of searchable documents at cosine 0.99 or more (exact; the job may use
+# any method that finds at least 95% of these).
+NEAR_DUPLICATES_SQL = f"""
+with u as (select doc_id, vector::double[] as v,
+                  sqrt(list_sum(list_transform(vector, lambda x: x::double * x::double))) as n
+           from ({SEARCHABLE_SQL})),
+w as (select doc_id, list_transform(v, lambda x: x / n) as v from u where n > 0)
+select a.doc_id as doc_a, b.doc_id as doc_b, list_dot_product(a.v, b.v) as cosine
+from w a, w b where a.doc_id < b.doc_id and list_dot_product(a.v, b.v) >= 0.99
+"""
+
+ANN_RECALL_SQL = f"""
+with e as ({REQUEST_HITS_SQL}), a as ({PROBED_HITS_SQL}),
+f as (select e.query_id, count(a.doc_id) as n_found, count(*) as n_exact
+      from e left join a on e.query_id = a.query_id and e.doc_id = a.doc_id group by e.query_id)
+select query_id, n_exact, n_found, n_found / least(5, n_exact) as recall from f
+"""
