@@ -95,13 +95,9 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.99, dim: int = 64
             ia, ib, ida, idb = ia[~earlier], ib[~earlier], ida[~earlier], idb[~earlier]
         return np.minimum(ida, idb), np.maximum(ida, idb), S[ia, ib]
 
-    def verify(it):
-        parts = [pdf for pdf in it if len(pdf)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
+    def pairs_of(groups: pd.DataFrame):
         out_a, out_b, out_c = [], [], []
-        for _, g in pdf.groupby(group, sort=False):
+        for _, g in groups.groupby(group, sort=False):
             res = verify_group(g)
             if res is not None and len(res[0]):
                 out_a.append(res[0])
@@ -111,6 +107,22 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.99, dim: int = 64
             yield pd.DataFrame({"doc_a": np.concatenate(out_a), "doc_b": np.concatenate(out_b),
                                 "cosine": np.concatenate(out_c)})
 
+    def verify(it):
+        # Rows arrive sorted by group: finish each group as soon as the next one
+        # starts, so a task holds one group (at most two chunks) plus one batch.
+        pending = None
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            pdf = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+            last = tuple(pdf[group].iloc[-1])
+            tail = (pdf[group] == pd.Series(last, index=group)).all(axis=1)
+            done, pending = pdf[~tail], pdf[tail]
+            if len(done):
+                yield from pairs_of(done)
+        if pending is not None and len(pending):
+            yield from pairs_of(pending)
+
     return grouped.mapInPandas(verify, PAIR_SCHEMA)
 
 

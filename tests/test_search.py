@@ -153,3 +153,21 @@ def test_hits_carry_display_fields_and_labels(spark):
     shown = project_hits(hits, ["brandName", "store_id"], {"brandName": "Brand", "store_id": "Store ID"})
     assert shown.columns == ["query_id", "rank", "Brand", "Store ID"]
     assert [tuple(r) for r in shown.orderBy("rank").collect()] == [(5, 1, None, 7), (5, 2, "Pellago", None)]
+
+
+def test_near_duplicates_same_with_small_batches(spark):
+    from shelfsearch.operators.similarity import near_duplicate_pairs
+    rng = np.random.default_rng(12)
+    base = rng.standard_normal((60, 8))
+    V = np.vstack([base, base[:30] + 0.01 * rng.standard_normal((30, 8)), np.repeat(base[:1], 25, axis=0)])
+    df = spark.createDataFrame([(int(i), v.astype(np.float32).tolist()) for i, v in enumerate(V)],
+                               "doc_id long, vector array<float>")
+    want = sorted(tuple(r) for r in near_duplicate_pairs(df, 0.99, dim=8, max_group=10).collect())
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")  # groups now span many Arrow batches inside a task
+    try:
+        got = sorted(tuple(r) for r in near_duplicate_pairs(df, 0.99, dim=8, max_group=10).collect())
+    finally:
+        spark.conf.set(key, old)
+    assert got == want and len(want) > 300
