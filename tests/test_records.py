@@ -136,3 +136,15 @@ def test_error_policy_fail_names_position(spark):
         checked.collect()
     ok = quality.apply_error_policy(quality.validate_records(df.where(F.col("offset") == 41)), "fail")
     assert ok.count() == 1
+
+
+def test_error_policy_fail_writes_nothing(spark, tmp_path):
+    df = spark.createDataFrame([("product_events", 0, i, msg(with_() if i != 7 else "{")) for i in range(50)],
+                               "topic string, partition int, offset long, value binary").repartition(4)
+    checked = quality.apply_error_policy(quality.validate_records(df), "fail")
+    out = tmp_path / "out"
+    with pytest.raises(Exception, match="offset=7"):
+        records.parse_records(checked).write.parquet(str(out))
+    written = [p for p in out.rglob("*.parquet")] if out.exists() else []
+    assert written == []
+    assert not (out / "_SUCCESS").exists()
