@@ -2,12 +2,14 @@
 
 A collection folder is append-only. Rewrites (compaction, upserts, re-embedding)
 go to a new version folder beside the old one and become visible only when the
-write has finished, so a failed job publishes nothing.
+write has finished, so a failed job publishes nothing. Nothing here deletes or
+overwrites: retries write fresh attempt folders.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +27,40 @@ def append_collection(df: DataFrame, target: str, fmt: str = "parquet", options:
     w.save(target)
 
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"version={version:06d}")
+def attempt_path(root: str, prefix: str, number: int) -> str:
+    """A new folder for one attempt at writing ``prefix=number`` under ``root``.
+
+    A retried micro-batch or rewrite goes to a fresh attempt folder instead of
+    replacing earlier output, so nothing is ever deleted; readers take one
+    committed attempt per number, and attempts of the same input are identical.
+    """
+    return os.path.join(root, f"{prefix}={number:012d}", f"attempt={uuid.uuid4().hex}")
+
+
+def committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) per ``prefix=number`` folder: its first attempt with a _SUCCESS marker."""
+    jvm = spark._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(prefix + "=")):
+            continue
+        done = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                      if a.getPath().getName().startswith("attempt=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            out.append((int(name.split("=")[1]), done[0]))
+    return sorted(out)
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write one complete version of a table; rewriting the same version is harmless."""
-    path = version_path(root, version)
-    w = df.write.mode("overwrite")
+    """Write one complete version of a table to a new attempt folder; returns its path."""
+    path = attempt_path(root, "version", version)
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -40,21 +68,9 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest completed version under ``root`` (one with a _SUCCESS marker)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                if best is None or name > best:
-                    best = name
-    return os.path.join(root, best) if best else None
+    """Path of the newest committed version under ``root``."""
+    versions = committed(spark, root, "version")
+    return versions[-1][1] if versions else None
 
 
 def publish_topic(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,

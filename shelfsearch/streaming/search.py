@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +16,15 @@ def stream_search_requests(requests: DataFrame, corpus: DataFrame, hits_root: st
                            embedder=None, k: int = 5, trigger: dict | None = None):
     """Answer requests as they arrive against a static corpus (``doc_id, vector``).
 
-    Each micro-batch's hits are written under its batch id with overwrite, so a
-    restart after a failure answers no request twice.
+    Each micro-batch's hits are written under its batch id (one attempt is
+    read per batch), so a restart after a failure answers no request twice.
     """
     embedder = embedder or HashingEmbedder()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         queries = embed_queries(batch, embedder)
         hits = semantic_search(corpus, queries, k=k)
-        hits.write.mode("overwrite").parquet(batch_folder(hits_root, batch_id))
+        hits.write.parquet(batch_folder(hits_root, batch_id))
 
     w = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -37,7 +36,7 @@ def stream_dead_letter_counts(messages: DataFrame, target: str, checkpoint: str,
 
     Deduplication on the message position keeps redelivered copies out; the
     counts are a streaming aggregation in complete mode, and each micro-batch
-    rewrites the small result table. By default every position seen stays in
+    writes the small result table under its batch id; the newest batch is current. By default every position seen stays in
     the state, which is exact whatever the delay. ``redelivery_horizon`` (for
     example ``"2 days"``) bounds the state instead: positions are forgotten once
     the newest message time seen is that far past them, and any message (first
@@ -55,7 +54,7 @@ def stream_dead_letter_counts(messages: DataFrame, target: str, checkpoint: str,
               .groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, "current"))
+        batch.write.parquet(batch_folder(target, batch_id))
 
     w = (counts.writeStream.outputMode("complete").foreachBatch(handle)
          .option("checkpointLocation", checkpoint))
