@@ -15,7 +15,7 @@ from shelfsearch.operators.enrich import enrich_content, product_keywords
 from shelfsearch.plans import topic_jobs
 from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents
 from shelfsearch.sinks.files import append_collection, publish_topic, write_version
-from shelfsearch.sources.tables import read_table, run_dir
+from shelfsearch.sources.tables import read_table, run_dir, spread
 from shelfsearch.plans import topic_sql
 from shelfsearch.plans.topic_sql import VALID_RECORDS_SQL, hash_vector_expr
 from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_SPEC
@@ -48,7 +48,7 @@ def compact_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reembed_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored text embedded again with the hashing model, written as a new version."""
     emb = HashingEmbedder()
-    coll = collection(spark, tables_dir).select("doc_id", "content")
+    coll = spread(collection(spark, tables_dir).select("doc_id", "content"))
     out = embed_text(coll, emb, input="content").withColumn("model_id", F.lit(emb.model_id))
     path = write_version(out.select("doc_id", "model_id", "vector"),
                          os.path.join(run_dir(spark, "reembed"), "collection"), 2)

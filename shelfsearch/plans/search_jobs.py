@@ -19,7 +19,7 @@ from shelfsearch.operators.embedding import HashingEmbedder, UnicodeHashingEmbed
 from shelfsearch.operators.search import project_hits, semantic_search, top_k_by_dot
 from shelfsearch.operators.similarity import modal_width, near_duplicate_pairs
 from shelfsearch.sources.collection import searchable_rows
-from shelfsearch.sources.tables import read_table, run_dir
+from shelfsearch.sources.tables import read_table, run_dir, spread
 from shelfsearch.spec import DEFAULT_DIM, DEFAULT_MODEL_ID
 
 HITS = ["query_id", "rank", "doc_id", "score"]
@@ -69,7 +69,7 @@ def distinct_search_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def semantic_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five searchable documents per request by dot product."""
-    corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector")
+    corpus = spread(searchable_collection(spark, tables_dir).select("doc_id", "vector"))
     return semantic_search(corpus, request_vectors(spark, tables_dir)).select(*HITS)
 
 
@@ -79,7 +79,7 @@ def product_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The display fields travel with the candidates out of the single scan of the
     collection, so no join back to the collection is needed.
     """
-    corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector", *DISPLAY_FIELDS)
+    corpus = spread(searchable_collection(spark, tables_dir).select("doc_id", "vector", *DISPLAY_FIELDS))
     hits = semantic_search(corpus, request_vectors(spark, tables_dir), payload=DISPLAY_FIELDS)
     return project_hits(hits, DISPLAY_FIELDS)
 
@@ -88,13 +88,13 @@ def filtered_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search restricted to formal winter wear for a male child priced under 20."""
     wanted = ((F.col("fashionType") == "formal") & (F.col("season") == "winter") & (F.col("gender") == "male")
               & (F.col("ageGroup") == "child") & (F.col("price") < 20))
-    corpus = searchable_collection(spark, tables_dir).where(wanted).select("doc_id", "vector")
+    corpus = spread(searchable_collection(spark, tables_dir).where(wanted).select("doc_id", "vector"))
     return semantic_search(corpus, request_vectors(spark, tables_dir)).select(*HITS)
 
 
 def vector_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact top five documents for each index centroid used as a query vector."""
-    corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector")
+    corpus = spread(searchable_collection(spark, tables_dir).select("doc_id", "vector"))
     cents = read_table(spark, tables_dir, "index_centroids").select("list_id", F.col("centroid").alias("vector"))
     hits = top_k_by_dot(corpus, cents, k=5, query_id="list_id")
     return hits.select(F.col("query_id").cast("int").alias("list_id"), "rank", "doc_id", "score")
@@ -103,7 +103,7 @@ def vector_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests answered from the multilingual documents with the Unicode hashing embedder."""
     emb = UnicodeHashingEmbedder()
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     from shelfsearch.operators.embedding import embed_text
     corpus = embed_text(docs, emb, input="text").where(F.col("vector").isNotNull()).select("doc_id", "vector")
     corpus = _stored(spark, corpus, "document-vectors")
@@ -115,7 +115,7 @@ def search_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The multilingual documents embedded with the Unicode hashing embedder."""
     from shelfsearch.operators.embedding import embed_text
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return embed_text(docs, UnicodeHashingEmbedder(), input="text").select("doc_id", "vector")
 
 
@@ -123,8 +123,8 @@ def all_pairs_topk_embeddings_job(spark: SparkSession, tables_dir: str) -> DataF
     """For every shared embedding, its five most similar other embeddings."""
     emb = read_table(spark, tables_dir, "embeddings")
     width = modal_width(emb, "embedding")
-    rows = emb.where(F.col("embedding").isNotNull() & (F.size("embedding") == F.lit(width))).select(
-        "vec_id", F.col("embedding").alias("vector"))
+    rows = spread(emb.where(F.col("embedding").isNotNull() & (F.size("embedding") == F.lit(width))).select(
+        "vec_id", F.col("embedding").alias("vector")))
     hits = top_k_by_dot(rows.withColumnRenamed("vec_id", "doc_id"), rows, k=5, dim=width or 0,
                         query_id="vec_id", exclude_same_id=True)
     return hits.select(F.col("query_id").alias("vec_id"), "rank", F.col("doc_id").alias("neighbor_id"), "score")
@@ -255,7 +255,7 @@ def ann_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stored documents whose unit vectors have cosine similarity of at least 0.99."""
-    corpus = searchable_collection(spark, tables_dir).select("doc_id", "vector")
+    corpus = spread(searchable_collection(spark, tables_dir).select("doc_id", "vector"))
     return near_duplicate_pairs(corpus, 0.99)
 
 
