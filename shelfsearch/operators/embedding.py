@@ -97,7 +97,8 @@ class OnnxSentenceEmbedder:
     """A pretrained sentence encoder in ONNX format, run with onnxruntime per task.
 
     ``model_path`` and ``tokenizer_path`` must be readable on every executor
-    (a shared folder). Output vectors are mean-pooled token states.
+    (a shared folder). Output vectors are mean-pooled token states. No model
+    ships with this repository, so this class is not covered by its tests.
     """
 
     model_path: str

@@ -75,7 +75,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 def publish_topic(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,
                   rows_per_file: int | None = None) -> None:
-    """Write messages (key, value, topic[, headers]) to a Kafka topic or an envelope folder."""
+    """Write messages (key, value, topic[, headers]) to a Kafka topic or an envelope folder.
+
+    The Kafka branch needs Spark's Kafka connector and is not covered by this
+    repository's tests; envelope folders are.
+    """
     if fmt == "kafka":
         w = df.write.format("kafka")
         for k, v in (options or {}).items():

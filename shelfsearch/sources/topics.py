@@ -17,6 +17,8 @@ def read_topic_batch(spark: SparkSession, source: str, fmt: str = "parquet",
 
     ``fmt="kafka"`` reads a live topic (``source`` is the topic name, the
     bootstrap servers go in ``options``); otherwise ``source`` is an archive path.
+    The Kafka branch needs Spark's Kafka connector and is not covered by this
+    repository's tests.
     """
     if fmt == "kafka":
         reader = (spark.read.format("kafka").option("subscribe", source)
@@ -39,6 +41,7 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     folder is read file by file: ``max_files_per_batch`` bounds each micro-batch,
     and an archive written by ``sinks.files.spool_topic`` holds at most its
     ``rows_per_file`` rows per file, which turns the file bound into a row bound.
+    The Kafka branch is not covered by this repository's tests.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("subscribe", source)

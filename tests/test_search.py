@@ -171,3 +171,20 @@ def test_near_duplicates_same_with_small_batches(spark):
     finally:
         spark.conf.set(key, old)
     assert got == want and len(want) > 300
+
+
+def test_filter_on_vectors_runs_the_model_once(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, None)], "id long, content string")
+    kept = embed_text(df, HashingEmbedder()).where(F.size("vector") > 0)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert [r["id"] for r in kept.collect()] == [1]
+
+
+def test_queries_reject_another_model_or_width(spark):
+    from shelfsearch.operators.embedding import embed_queries
+    q = spark.createDataFrame([(1, "x")], "query_id long, text string")
+    with pytest.raises(ValueError, match="does not match collection model"):
+        embed_queries(q, UnicodeHashingEmbedder(), collection_model="hash-embed-64")
+    with pytest.raises(ValueError, match="width"):
+        embed_queries(q, HashingEmbedder(), collection_model="hash-embed-64", collection_dim=32)
