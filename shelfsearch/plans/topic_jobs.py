@@ -159,10 +159,6 @@ def validate_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated_messages(spark, tables_dir).select("topic", "partition", "offset", "valid", "reasons")
 
 
-def _valid_fields(validated: DataFrame) -> DataFrame:
-    return records.parse_records(validated, keep=("topic", "partition", "offset", "valid"))
-
-
 def error_policy_skip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only valid product_events messages, parsed; the rest leave no trace."""
     kept = quality.apply_error_policy(validated_messages(spark, tables_dir), "skip")

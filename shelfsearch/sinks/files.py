@@ -124,12 +124,3 @@ def text_envelope(df: DataFrame) -> DataFrame:
     from shelfsearch.functions.json import as_text
     return df.select(as_text("key").alias("key_text"), as_text("value").alias("value_text"),
                      "topic", "partition", "offset", "timestamp")
-
-
-def read_stream_output(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read back what a streaming file sink committed (its metadata log decides)."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-

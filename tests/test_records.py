@@ -148,3 +148,27 @@ def test_error_policy_fail_writes_nothing(spark, tmp_path):
     written = [p for p in out.rglob("*.parquet")] if out.exists() else []
     assert written == []
     assert not (out / "_SUCCESS").exists()
+
+
+def test_generated_events_round_trip_through_messages(spark):
+    from pyspark.sql import functions as F
+    from shelfsearch.sources.generate import as_messages, generate_records
+    from shelfsearch.spec import PRODUCT_FIELDS
+    ids = spark.range(0, 300).withColumnRenamed("id", "event_id")
+    recs = generate_records(ids, seed=3, profile="loose")
+    env = recs.withColumns({"key": F.col("event_id").cast("string"), "topic": F.lit("product_events"),
+                            "partition": F.lit(0), "offset": F.col("event_id"),
+                            "timestamp": F.timestamp_seconds(F.col("event_id"))})
+    back = records.parse_records(as_messages(env), keep=("offset",))
+    want = sorted(tuple(r) for r in recs.select("event_id", *PRODUCT_FIELDS).collect())
+    got = sorted(tuple(r) for r in back.select("offset", *PRODUCT_FIELDS).collect())
+    assert got == want
+    again = sorted(tuple(r) for r in generate_records(ids.repartition(7), seed=3, profile="loose")
+                   .select("event_id", *PRODUCT_FIELDS).collect())
+    assert again == want  # values depend on (seed, id, field), not on partitioning
+
+
+def test_cast_fields_widens_only_named(spark):
+    df = spark.createDataFrame([(1, 20.5, "x")], "a int, price float, s string")
+    out = records.cast_fields(df, {"price": "double"})
+    assert dict(out.dtypes) == {"a": "int", "price": "double", "s": "string"}
