@@ -24,13 +24,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set one only when the session has none."""
+    """The session's shared checkpoint folder.
+
+    Without one, a session on a ``local`` master gets a temporary folder; on a
+    cluster each executor would write to its own disk, so that is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="shelfsearch-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -41,6 +47,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a new folder of this run and read it back.
+
+    The rows are computed once, later steps start from the files, and a lost
+    executor costs no recomputation of what came before.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition a scan that yields fewer partitions than the cluster can run at once.
 
