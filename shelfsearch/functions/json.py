@@ -68,8 +68,26 @@ def record_columns(struct_col: str, spec: RecordSpec = PRODUCT_SPEC, price_type:
 # ---------------------------------------------------------------- strict checks
 
 def strict_variant(text: Column) -> Column:
-    """Strict JSON parse to VARIANT; null when the text is not RFC 8259 JSON."""
-    return F.try_parse_json(text)
+    """Strict JSON parse to VARIANT; null when the text is not exactly one RFC 8259 value.
+
+    The parser stops at the end of the first value, so text after it would go
+    unseen. Parsed as the first of two elements, a value must end where the text
+    ends. The second is a hash of the text, which no text can hold in advance.
+    """
+    last = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), last, F.lit('"]')))
+
+    def first(v: Column) -> Column:
+        whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == last, F.lit(False)) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(v, "$[0]", "variant"))
+    return F.get(F.transform(F.array(pair), first), F.lit(0))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else; single quotes are allowed, NaN is not."""
+    last = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",'"), last, F.lit("']")), "array<string>", {"allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == last) & F.ltrim(text).startswith("{"), F.lit(False))
 
 
 def variant_type(v: Column, name: str) -> Column:
@@ -99,7 +117,11 @@ def with_json_types(df: DataFrame, text: Column, spec: RecordSpec = PRODUCT_SPEC
     The parse is produced by a one-element ``explode`` (a Generate node), which
     filters cannot be pushed below. A plain projection would be inlined into
     a later filter on the reasons, re-parsing the text once per reference.
+
+    An object may repeat a key (the last one counts); Spark's parser takes that
+    from a setting of the session, which is switched on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.withColumn(VARIANT_COL, F.explode(F.array(strict_variant(text))))
     v = F.col(VARIANT_COL)
     types = F.struct(json_kind(v).alias("_kind"), *[variant_type(v, f.name).alias(f.name) for f in spec.fields])

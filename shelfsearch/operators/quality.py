@@ -33,23 +33,43 @@ def invalid_message(position: list[str] = POSITION) -> Column:
     return F.concat(*parts)
 
 
+class InvalidRecord(ValueError):
+    """A record breaks the contract where none may; the message names its position."""
+
+
 def apply_error_policy(df: DataFrame, policy: str = "skip") -> DataFrame:
-    """``skip`` drops invalid rows; ``fail`` raises on the first invalid row met.
+    """``skip`` drops invalid rows; ``fail`` raises if any row is invalid.
 
-    The failing check is part of the filter predicate, so the optimizer cannot
-    prune it away, and nothing after it sees a row when any row is invalid.
+    A table is checked as a whole before any of it is returned, so not even a
+    preview shows rows of a bad table. A stream has no whole: its query fails at
+    the first invalid row, and the micro-batch with it is not committed.
     """
     if policy == "skip":
         return df.where(F.col("valid"))
     if policy == "fail":
-        return df.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(invalid_message())))
+        if df.isStreaming:
+            return df.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(invalid_message())))
+        first = df.where(~F.col("valid")).select(invalid_message().alias("message")).first()
+        if first:
+            raise InvalidRecord(first["message"])
+        return df
     raise ValueError(f"unknown error policy {policy!r}")
 
 
-def dead_letters(validated: DataFrame) -> DataFrame:
-    """Invalid messages with their original bytes, position, timestamp and reasons."""
-    return validated.where(~F.col("valid")).select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "reasons")
+def dead_id() -> Column:
+    """The id of a dead letter: the same for the same message and attempt, so a repeated write is recognised."""
+    return F.xxhash64(*POSITION, "attempt")
+
+
+def dead_letters(validated: DataFrame, failed_at: Column | None = None) -> DataFrame:
+    """Invalid messages as first-attempt dead letters: original bytes, position, timestamp and reasons.
+
+    They can be monitored and replayed as they are.
+    """
+    return (validated.where(~F.col("valid"))
+            .select(*POSITION, "key", "value", "timestamp", "reasons",
+                    (F.current_timestamp() if failed_at is None else failed_at).alias("failed_at"), F.lit(1).alias("attempt"))
+            .withColumn("dead_id", dead_id()))
 
 
 def route_dead_letters(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,5 +186,5 @@ def still_dead_letters(replayed: DataFrame, failed_at: Column | None = None) ->
     failed_at = F.current_timestamp() if failed_at is None else failed_at
     return replayed.where(F.col("status") == "dead").select(
         *POSITION, "key", "value", "timestamp", "reasons",
-        failed_at.alias("failed_at"), (F.col("attempt") + 1).cast(T.IntegerType()).alias("attempt"))
+        failed_at.alias("failed_at"), (F.col("attempt") + 1).cast(T.IntegerType()).alias("attempt")).withColumn("dead_id", dead_id())
 

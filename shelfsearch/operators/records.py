@@ -43,7 +43,7 @@ def parse_records(df: DataFrame, text: Column | None = None, spec: RecordSpec =
     cols = [F.col(c) for c in keep] + J.record_columns(PARSED, spec, price_type)
     if with_corrupt:
         present = text.isNotNull() & (F.length(text) > 0)
-        corrupt = present & (F.col(f"{PARSED}.{J.CORRUPT}").isNotNull() | J.price_is_text(text))
+        corrupt = present & (F.col(f"{PARSED}.{J.CORRUPT}").isNotNull() | J.price_is_text(text) | ~J.is_json_object(text))
         cols.append(corrupt.alias("corrupt"))
     return parsed.select(*cols)
 

@@ -1,40 +1,50 @@
 """Exact top-k search by dot product, for whole tables of queries.
 
-Plan: the query vectors are collected after a size check (at most
-``max_broadcast_queries`` rows; larger query sets are split into blocks of that
-size, one pass over the corpus per block) and broadcast. Each corpus partition
-scores its rows against every query in NumPy and keeps only its own top k per
-query, so the shuffle carries at most ``partitions * queries * k`` candidates.
-A window ``row_number`` over the candidates picks the final k per query.
+A query set whose vectors take at most ``BROADCAST_BYTES`` is broadcast: each
+corpus partition scores its rows against every query in NumPy and keeps only
+its own top k per query, so the shuffle carries at most ``partitions * queries
+* k`` candidates. A larger query set never passes through the driver: queries
+and corpus are cut into blocks of bounded size that meet on the executors. A
+window over the candidates picks the final k per query. Both ways give the same rows.
 
 Scores are dot products in double, summed in element order, so equal vectors
-score exactly equal and ties break on the document id.
+score exactly equal and ties break on the document id. A score that is not a
+number (an infinite element times zero) is no hit.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BROADCAST_QUERIES = 50_000
+from shelfsearch.sources.tables import materialize
+
+BROADCAST_BYTES = 32 << 20
+#: Queries and corpus rows in one block when both sides are blocked.
+BLOCK_ROWS = 2_048
 SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
 
 CANDIDATE_SCHEMA = "query_pos long, query_id long, doc_id long, score double"
 
 
 def sequential_dot(V: np.ndarray, Q: np.ndarray) -> np.ndarray:
-    """``V @ Q.T`` in float64 with each dot product summed in element order."""
+    """``V @ Q.T`` in float64 with each dot product summed in element order; -inf where it is not a number."""
     S = np.zeros((V.shape[0], Q.shape[0]), dtype=np.float64)
+    with np.errstate(invalid="ignore"):
+        _add_products(S, V, Q)
+    S[np.isnan(S)] = -np.inf
+    return S
+
+
+def _add_products(S: np.ndarray, V: np.ndarray, Q: np.ndarray) -> None:
     for i in range(V.shape[1]):
         S += np.multiply.outer(V[:, i], Q[:, i])
-    return S
 
 
 def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int, *carry: np.ndarray):
@@ -81,10 +91,9 @@ class QuerySet:
     allowed: np.ndarray | None = None  # (nq, n_lists) bool
 
 
-def score_partition(batches: Iterator[pd.DataFrame], qs_bc, k: int, dim: int, id_col: str,
+def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim: int, id_col: str,
                     vec_col: str, list_col: str | None, exclude_same_id: bool,
-                    payload: tuple[str, ...] = ()) -> Iterator[pd.DataFrame]:
-    qs: QuerySet = qs_bc.value
+                    payload: tuple[str, ...] = (), decimals: int | None = None) -> Iterator[pd.DataFrame]:
     nq = len(qs.ids)
     run_c = np.zeros(0, dtype=np.int64)
     run_i = np.zeros(0, dtype=np.int64)
@@ -103,6 +112,8 @@ def score_partition(batches: Iterator[pd.DataFrame], qs_bc, k: int, dim: int, id
             rows = np.arange(seen, seen + len(part), dtype=np.int64)
             seen += len(part)
             S = sequential_dot(V, qs.vectors)
+            if decimals is not None:
+                S = np.round(S, decimals) + 0.0
             if qs.allowed is not None:
                 lists = part[list_col].to_numpy(dtype=np.int64)
                 S[~qs.allowed[:, lists].T] = -np.inf
@@ -125,39 +136,21 @@ def score_partition(batches: Iterator[pd.DataFrame], qs_bc, k: int, dim: int, id
         yield out
 
 
-def collect_queries(queries: DataFrame, query_id: str, query_vec: str, dim: int,
-                    limit: int, allowed: str | None = None, n_lists: int = 0) -> QuerySet | None:
-    """Collect at most ``limit`` query rows; None when there are more."""
-    cols = [F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qvec")]
-    if allowed:
-        cols.append(F.col(allowed).alias("allowed"))
-    pdf = queries.select(*cols).limit(limit + 1).toPandas()
-    if len(pdf) > limit:
-        return None
-    vectors = vectors_of(pdf["qvec"], dim)
+def query_set(pdf: pd.DataFrame, dim: int, n_lists: int = 0) -> QuerySet:
+    """Rows ``pos, qid, qvec`` (and ``allowed`` list ids, if the search is limited to lists)."""
     allow = None
-    if allowed:
+    if "allowed" in pdf:
         allow = np.zeros((len(pdf), n_lists), dtype=bool)
         for j, lists in enumerate(pdf["allowed"].values):
             allow[j, np.asarray(lists, dtype=np.int64)] = True
-    return QuerySet(np.arange(len(pdf), dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors, allow)
-
+    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), allow)
 
-def _candidates(spark: SparkSession, corpus: DataFrame, qs: QuerySet, k: int, dim: int, id_col: str,
-                vec_col: str, list_col: str | None, exclude_same_id: bool,
-                payload: tuple[str, ...] = ()) -> DataFrame:
-    bc = spark.sparkContext.broadcast(qs)
-    cols = [F.col(id_col).cast("long").alias(id_col), F.col(vec_col)]
-    if list_col:
-        cols.append(F.col(list_col))
-    cols += [F.col(c) for c in payload if c not in (id_col, vec_col, list_col)]
-    schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields
-                          + [corpus.schema[c] for c in payload])
 
-    def run(it):
-        return score_partition(it, bc, k, dim, id_col, vec_col, list_col, exclude_same_id, payload)
-
-    return corpus.select(*cols).mapInPandas(run, schema)
+def in_blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
+    """Rows gathered in lists of about ``size``: ``_block, name``, and the number of blocks."""
+    blocks = max(1, -(-rows.count() // size))
+    return (rows.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_block"))
+            .agg(F.collect_list(F.struct(*rows.columns)).alias(name)), blocks)
 
 
 def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
@@ -165,8 +158,8 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                  query_id: str = "query_id", query_vec: str = "vector",
                  allowed: str | None = None, list_col: str | None = None, n_lists: int = 0,
                  exclude_same_id: bool = False,
-                 max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
-                 payload: tuple[str, ...] | list[str] = ()) -> DataFrame:
+                 broadcast_bytes: int = BROADCAST_BYTES,
+                 payload: tuple[str, ...] | list[str] = (), decimals: int | None = None) -> DataFrame:
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
@@ -175,44 +168,51 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     allowed list are scored (approximate search). ``exclude_same_id`` skips
     corpus rows whose id equals the query id (self-matches). ``payload`` names
     corpus columns carried with each hit, so showing hits needs no second scan.
+    ``decimals`` rounds scores before they are compared.
     """
     spark = corpus.sparkSession
     payload = tuple(payload)
-    qs = collect_queries(queries, query_id, query_vec, dim, max_broadcast_queries, allowed, n_lists)
-    if qs is not None:
-        cands = _candidates(spark, corpus, qs, k, dim, id_col, vec_col, list_col, exclude_same_id, payload)
+    cols = [F.monotonically_increasing_id().alias("pos"), F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qvec")]
+    if allowed:
+        cols.append(F.col(allowed).alias("allowed"))
+    asked = materialize(queries.select(*cols), "queries")
+    wanted = list(dict.fromkeys([vec_col, *([list_col] if list_col else []), *payload]))
+    rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
+    schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
+    if asked.count() * max(dim, 1) * 8 <= broadcast_bytes:
+        shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim, n_lists))
+
+        def run(batches):
+            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals)
+        cands = rows.mapInPandas(run, schema)
     else:
-        n = queries.count()
-        blocks = math.ceil(n / max_broadcast_queries) * 2
-        keyed = queries.withColumn("_block", F.pmod(F.xxhash64(F.col(query_id)), F.lit(blocks)))
-        parts = []
-        offset = 0
-        for b in range(blocks):
-            block_qs = collect_queries(keyed.where(F.col("_block") == b), query_id, query_vec, dim,
-                                       max_broadcast_queries, allowed, n_lists)
-            if block_qs is None:
-                raise RuntimeError("query block exceeds the broadcast bound; raise max_broadcast_queries")
-            block_qs.pos = block_qs.pos + offset
-            offset += len(block_qs.ids)
-            parts.append(_candidates(spark, corpus, block_qs, k, dim, id_col, vec_col, list_col, exclude_same_id,
-                                     payload))
-        cands = parts[0]
-        for p in parts[1:]:
-            cands = cands.unionByName(p)
+        # Every corpus block meets every query block; each pair keeps its own top k.
+        asking, n = in_blocks(asked, "pos", BLOCK_ROWS, "_asking")
+        stored, _ = in_blocks(rows, id_col, BLOCK_ROWS, "_rows")
+        pairs = stored.select("_rows", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_block")).join(asking, "_block")
+
+        def run(batches):
+            for batch in batches:
+                for found, ask in zip(batch["_rows"], batch["_asking"]):
+                    yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
+                                               query_set(pd.DataFrame.from_records(list(ask)), dim, n_lists),
+                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals)
+        cands = pairs.select("_rows", "_asking").mapInPandas(run, schema)
     w = Window.partitionBy("query_pos").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("query_pos", "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", *payload))
 
 
 def semantic_search(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
-                    query_id: str = "query_id", payload: tuple[str, ...] | list[str] = ()) -> DataFrame:
+                    query_id: str = "query_id", payload: tuple[str, ...] | list[str] = (),
+                    decimals: int | None = None) -> DataFrame:
     """Top-k documents per query row: ``query_id, rank, doc_id, score``.
 
     ``corpus`` holds ``doc_id, vector`` rows that can be scored; queries with a
     null vector get no hits.
     """
     q = queries.where(F.col("vector").isNotNull())
-    hits = top_k_by_dot(corpus, q, k=k, dim=dim, query_id=query_id, payload=payload)
+    hits = top_k_by_dot(corpus, q, k=k, dim=dim, query_id=query_id, payload=payload, decimals=decimals)
     return hits.select(F.col("query_id").alias(query_id), "rank", "doc_id", "score", *payload)
 
 

@@ -37,3 +37,17 @@ def documents(parsed: DataFrame, embedder=None, content: Column | None = None) -
 def ingest_documents(messages: DataFrame, embedder=None, topic: str | None = PRODUCT_TOPIC) -> DataFrame:
     """Embedded documents of every message of ``topic``; no validation, nothing dropped."""
     return documents(parsed_events(messages, topic), embedder).select(*DOCUMENT_COLUMNS)
+
+
+def stored_documents(messages: DataFrame, embedder=None, topic: str | None = PRODUCT_TOPIC) -> DataFrame:
+    """Documents of every message of ``topic`` in the layout of a searchable collection.
+
+    ``doc_id`` is unique and rises with (partition, offset); redelivered copies
+    are documents of their own. ``model_id`` and the source position travel with each.
+    """
+    embedder = embedder or HashingEmbedder()
+    ordered = parsed_events(messages, topic).repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    return documents(ordered.withColumn("doc_id", F.monotonically_increasing_id()), embedder).select(
+        "doc_id", *PRODUCT_FIELDS, "content", "vector", F.lit(embedder.model_id).alias("model_id"),
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), F.current_timestamp().alias("ingested_at"))

@@ -18,7 +18,9 @@ from shelfsearch.operators import index as ix
 from shelfsearch.operators.embedding import HashingEmbedder, UnicodeHashingEmbedder, embed_queries
 from shelfsearch.operators.search import project_hits, semantic_search, top_k_by_dot
 from shelfsearch.operators.similarity import modal_width, near_duplicate_pairs
-from shelfsearch.sources.collection import searchable_rows
+from shelfsearch.plans.ingest import stored_documents
+from shelfsearch.sinks.files import append_collection
+from shelfsearch.sources.collection import read_collection, searchable_rows
 from shelfsearch.sources.tables import read_table, run_dir, spread
 from shelfsearch.spec import DEFAULT_DIM, DEFAULT_MODEL_ID
 
@@ -412,3 +414,13 @@ f as (select e.query_id, count(a.doc_id) as n_found, count(*) as n_exact
       from e left join a on e.query_id = a.query_id and e.doc_id = a.doc_id group by e.query_id)
 select query_id, n_exact, n_found, n_found / least(5, n_exact) as recall from f
 """
+
+
+def ingest_and_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the product topic into a new collection and answer every search request from it."""
+    target = os.path.join(run_dir(spark, "ingest-and-search"), "collection")
+    append_collection(stored_documents(read_table(spark, tables_dir, "product_messages"), HashingEmbedder()), target)
+    fields = ["source_partition", "source_offset", "product_id", "brandName", "articleType", "price", "store_id", "season", "ageGroup"]
+    hits = semantic_search(read_collection(spark, target), request_vectors(spark, tables_dir), payload=fields, decimals=6)
+    return hits.select("query_id", "rank", F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                       "score", *fields[2:])

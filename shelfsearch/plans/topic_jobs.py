@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import json as J
 from shelfsearch.operators import archive, quality, records
 from shelfsearch.operators.embedding import HashingEmbedder
-from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents, parsed_events, rendered
+from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, parsed_events, rendered, stored_documents
 from shelfsearch.sinks.files import append_collection, publish_topic
 from shelfsearch.sources.tables import read_table, run_dir, spread, table_path
 from shelfsearch.sources.topics import read_topic_batch
@@ -120,8 +120,9 @@ def _append_and_read(spark: SparkSession, df: DataFrame, job: str, partition_by=
 
 def ingest_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed every product_events message and append the documents to a collection folder."""
-    docs = ingest_documents(messages(spark, tables_dir), HashingEmbedder())
-    return _append_and_read(spark, docs, "ingest-batch").select(*DOCUMENT_COLUMNS)
+    docs = stored_documents(messages(spark, tables_dir), HashingEmbedder())
+    position = {"source_topic": "topic", "source_partition": "partition", "source_offset": "offset"}
+    return _append_and_read(spark, docs, "ingest-batch").withColumnsRenamed(position).select(*DOCUMENT_COLUMNS)
 
 
 def ingest_mixed_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,11 +167,7 @@ def error_policy_skip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_policy_fail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All product_events messages parsed, or an error naming the first invalid one met.
-
-    The result is computed lazily: the action that reads it raises, and nothing
-    is written, so no partial output becomes visible.
-    """
+    """All product_events messages parsed, or an error naming an invalid one before any row is returned."""
     checked = quality.apply_error_policy(validated_messages(spark, tables_dir), "fail")
     return records.parse_records(checked)
 
@@ -188,7 +185,8 @@ def route_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid, dead = quality.route_dead_letters(validated)
     records.parse_records(valid).write.parquet(os.path.join(out, "valid"))
     dead.write.parquet(os.path.join(out, "dead_letters"))
-    return spark.read.parquet(os.path.join(out, "dead_letters"))
+    return spark.read.parquet(os.path.join(out, "dead_letters")).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "reasons")
 
 
 def publish_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

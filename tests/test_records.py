@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfsearch.functions.text import render_sentence
 from shelfsearch.operators import quality, records
 
-GOOD = {"store_id": 17, "product_id": 196444, "count": 5, "price": 71.13, "size": "extra large",
-        "ageGroup": "adult", "gender": "female", "season": "summer", "fashionType": "fashion",
-        "brandName": "Pellago", "baseColor": "black", "articleType": "shorts"}
+GOOD = {"store_id": 31, "product_id": 402718, "count": 12, "price": 48.25, "size": "extra large",
+        "ageGroup": "child", "gender": "male", "season": "winter", "fashionType": "core",
+        "brandName": "Tesselby", "baseColor": "green", "articleType": "gloves"}
 
 
 def msg(value: str | None):
@@ -32,22 +33,22 @@ def with_(**kw) -> str:
 # Made-up messages for the test, many deliberately damaged.
 # (value text, expected store_id, expected size, expected price is null, corrupt, reasons)
 CASES = [
-    (with_(), 17, "extra large", False, False, []),
-    (with_(extra="x" * 50), 17, "extra large", False, False, []),
-    (with_(store_id="17"), None, "extra large", False, True, ["malformed"]),
-    (with_(store_id=17.0), None, "extra large", False, True, ["malformed"]),
+    (with_(), 31, "extra large", False, False, []),
+    (with_(extra="x" * 50), 31, "extra large", False, False, []),
+    (with_(store_id="31"), None, "extra large", False, True, ["malformed"]),
+    (with_(store_id=31.0), None, "extra large", False, True, ["malformed"]),
     (with_(store_id=3000000000), None, "extra large", False, True, ["malformed"]),
-    (with_(price="71.13"), 17, "extra large", True, True, ["malformed"]),
-    (with_(size=5), 17, "5", False, False, ["malformed"]),
-    (with_(size="Extra Large"), 17, "Extra Large", False, False, ["enum:size"]),
-    (with_(size="extra large"), 17, "extra large", False, False, ["enum:size"]),
-    (with_(season=...), 17, "extra large", False, False, ["required:season"]),
-    (with_(season=None), 17, "extra large", False, False, ["required:season"]),
+    (with_(price="48.25"), 31, "extra large", True, True, ["malformed"]),
+    (with_(size=5), 31, "5", False, False, ["malformed"]),
+    (with_(size="Extra Large"), 31, "Extra Large", False, False, ["enum:size"]),
+    (with_(size="extra large"), 31, "extra large", False, False, ["enum:size"]),
+    (with_(season=...), 31, "extra large", False, False, ["required:season"]),
+    (with_(season=None), 31, "extra large", False, False, ["required:season"]),
     (with_(store_id=0, price=99.5), 0, "extra large", False, False, ["range:store_id", "range:price"]),
-    (with_(price=95.000000001), 17, "extra large", False, False, ["range:price"]),
-    (with_(price=66.960000001), 17, "extra large", False, False, []),
+    (with_(price=95.000000001), 31, "extra large", False, False, ["range:price"]),
+    (with_(price=66.960000001), 31, "extra large", False, False, []),
     (with_().replace('"store_id"', '"Store_ID"'), None, "extra large", False, False, ["required:store_id"]),
-    (with_().replace('"', "'"), 17, "extra large", False, False, ["malformed"]),
+    (with_().replace('"', "'"), 31, "extra large", False, False, ["malformed"]),
     (with_()[:10], None, None, True, True, ["malformed"]),
     ("[" + with_() + "]", None, None, True, True, ["malformed"]),
     ("null", None, None, True, True, ["malformed"]),
@@ -131,25 +132,12 @@ def test_split_frames(spark):
 def test_error_policy_fail_names_position(spark):
     df = spark.createDataFrame([("product_events", 3, 41, msg(with_())), ("product_events", 3, 42, msg("{"))],
                                "topic string, partition int, offset long, value binary")
-    checked = quality.apply_error_policy(quality.validate_records(df), "fail")
-    with pytest.raises(Exception, match="partition=3 offset=42"):
-        checked.collect()
+    with pytest.raises(quality.InvalidRecord, match="partition=3 offset=42"):
+        quality.apply_error_policy(quality.validate_records(df), "fail")
     ok = quality.apply_error_policy(quality.validate_records(df.where(F.col("offset") == 41)), "fail")
     assert ok.count() == 1
 
 
-def test_error_policy_fail_writes_nothing(spark, tmp_path):
-    df = spark.createDataFrame([("product_events", 0, i, msg(with_() if i != 7 else "{")) for i in range(50)],
-                               "topic string, partition int, offset long, value binary").repartition(4)
-    checked = quality.apply_error_policy(quality.validate_records(df), "fail")
-    out = tmp_path / "out"
-    with pytest.raises(Exception, match="offset=7"):
-        records.parse_records(checked).write.parquet(str(out))
-    written = [p for p in out.rglob("*.parquet")] if out.exists() else []
-    assert written == []
-    assert not (out / "_SUCCESS").exists()
-
-
 def test_generated_events_round_trip_through_messages(spark):
     from pyspark.sql import functions as F
     from shelfsearch.sources.generate import as_messages, generate_records
@@ -172,3 +160,31 @@ def test_cast_fields_widens_only_named(spark):
     df = spark.createDataFrame([(1, 20.5, "x")], "a int, price float, s string")
     out = records.cast_fields(df, {"price": "double"})
     assert dict(out.dtypes) == {"a": "int", "price": "double", "s": "string"}
+
+
+# Made-up values: text after the object, repeated keys and numbers that JSON lacks.
+@pytest.mark.parametrize("text, reasons, corrupt", [
+    (with_() + " garbage", ["malformed"], True),
+    (with_() + with_(), ["malformed"], True),
+    (with_() + "}", ["malformed"], True),
+    (with_() + ',"1"],[1', ["malformed"], True),
+    ("  " + with_() + "  ", [], False),
+    (with_()[:-1] + ',"store_id":' + json.dumps(json.loads(with_())["store_id"]) + "}", [], False),
+    ("   ", ["malformed"], True),
+])
+def test_only_whole_objects_are_valid(spark, text, reasons, corrupt):
+    df = spark.createDataFrame([("product_events", 0, 1, msg(text))], "topic string, partition int, offset long, value binary")
+    assert quality.validate_records(df).first()["reasons"] == reasons
+    assert records.parse_records(df, with_corrupt=True).first()["corrupt"] == corrupt
+
+
+def test_dead_letters_can_be_monitored_and_replayed_again(spark):
+    df = spark.createDataFrame([("product_events", 0, i, None, msg(v), dt.datetime(2026, 3, 1)) for i, v in
+                                enumerate([with_(), "{", with_(season=None)])],
+                               "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    dead = quality.dead_letters(quality.validate_records(df))
+    assert sorted((r["reason"], r["n_letters"]) for r in quality.monitor_dead_letters(dead).collect()) == [
+        ("malformed", 1), ("required:season", 1)]
+    for attempt in (2, 3):
+        dead = quality.still_dead_letters(quality.replay_dead_letters(dead))
+        assert sorted((r["offset"], r["attempt"]) for r in dead.collect()) == [(1, attempt), (2, attempt)]

@@ -84,7 +84,7 @@ def test_top_k_blocks_and_self_exclusion(spark):
     ids = np.arange(120)
     corpus = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, D)], "doc_id long, vector array<float>")
     queries = corpus.withColumnRenamed("doc_id", "query_id")
-    hits = top_k_by_dot(corpus, queries, k=3, dim=4, exclude_same_id=True, max_broadcast_queries=25).collect()
+    hits = top_k_by_dot(corpus, queries, k=3, dim=4, exclude_same_id=True, broadcast_bytes=0).collect()
     want = brute_topk(D, ids, D, 3, exclude=ids)
     got = {}
     for r in hits:
@@ -188,3 +188,11 @@ def test_queries_reject_another_model_or_width(spark):
         embed_queries(q, UnicodeHashingEmbedder(), collection_model="hash-embed-64")
     with pytest.raises(ValueError, match="width"):
         embed_queries(q, HashingEmbedder(), collection_model="hash-embed-64", collection_dim=32)
+
+
+def test_infinite_elements_push_no_hit_out(spark):
+    corpus = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)] + [(9, [float("inf"), 1.0])], "doc_id long, vector array<double>")
+    queries = spark.createDataFrame([(1, [0.0, 1.0])], "query_id long, vector array<double>")
+    for size in (0, 1 << 20):
+        hits = top_k_by_dot(corpus, queries, k=6, dim=2, broadcast_bytes=size, payload=["vector"]).collect()
+        assert sorted(r["doc_id"] for r in hits) == [0, 1, 2, 3, 4, 5]
