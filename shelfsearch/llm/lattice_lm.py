@@ -111,16 +111,24 @@ class Lattice:
                 return total
             backward = np.full((n, width + 1), -np.inf)
             scale = np.where(np.isfinite(total), total, 0.0)
+            found, shares = [], []
+
+            def share(piece: np.ndarray, log_share: np.ndarray) -> None:
+                some = np.flatnonzero(log_share > -np.inf)
+                found.append(piece[some])
+                shares.append(weights[some] * np.exp(log_share[some] - scale[some]))
+
             for length, piece in last.items():
                 start = np.maximum(sizes - length, 0)
                 backward[row, start] = np.logaddexp(backward[row, start], self.log_p[piece])
-                expected += np.bincount(piece, weights * np.exp(forward[row, start] + self.log_p[piece] - scale), len(expected))
+                share(piece, forward[row, start] + self.log_p[piece])
             for start in range(width - 1, -1, -1):
                 for length, piece in inner.items():
                     if start + length < width:
                         worth = self.log_p[piece[:, start]] + backward[:, start + length]
-                        expected += np.bincount(piece[:, start], weights * np.exp(forward[:, start] + worth - scale), len(expected))
+                        share(piece[:, start], forward[:, start] + worth)
                         backward[:, start] = np.logaddexp(backward[:, start], worth)
+            expected += np.bincount(np.concatenate(found), np.concatenate(shares), len(expected))
         return total
 
 
