@@ -30,6 +30,8 @@ CALIBRATION_QUERIES = 200
 RECALL = 0.95
 #: Vectors and queries of a main branch that one comparison holds.
 BLOCK_VECTORS, BLOCK_QUERIES = 2048, 512
+#: Hits that a task gathers over its blocks before it hands the best on.
+HELD_HITS = 400_000
 
 
 @dataclass
@@ -173,9 +175,16 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
     asking = _blocks(planned, F.struct("query", "packed", "leaves"), F.col("query"), BLOCK_QUERIES, "asking")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
             for vectors, asking in zip(batch["vectors"], batch["asking"]):
-                yield _best(vectors, asking, k + 1).drop(columns="leaf")
+                held.append(_best(vectors, asking, k + 1).drop(columns="leaf"))
+                if sum(map(len, held)) > HELD_HITS:
+                    held = [_merged(held, k + 1)]
+                    if len(held[0]) > HELD_HITS // 2:
+                        yield held.pop()
+        if held:
+            yield _merged(held, k + 1)
 
     hits = (blocks.join(asking, "branch").select("vectors", "asking").mapInPandas(compare, "query long, ids array<long>, score double")
             .select("query", "score", F.explode("ids").alias("found")))
@@ -214,6 +223,16 @@ def _best(vectors: list[dict], asking: list[dict], k: int) -> pd.DataFrame:
                          "leaf": leaf[where], "score": scores[at, where]})
 
 
+def _merged(hits: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The k best hits of each query over several blocks, and those equal to the last of them."""
+    hits = pd.concat(hits, ignore_index=True)
+    hits = hits.iloc[np.lexsort((-hits["score"].to_numpy(), hits["query"].to_numpy()))]
+    query, score = hits["query"].to_numpy(), hits["score"].to_numpy()
+    start = np.flatnonzero(np.r_[True, query[1:] != query[:-1]][:len(query)])
+    size = np.diff(np.r_[start, len(query)])
+    return hits[score >= np.repeat(score[start + np.minimum(size, k) - 1], size)]
+
+
 def calibrate(index: DataFrame, queries: DataFrame, tree: Tree, k: int) -> int:
     """The number of leaves to visit so that sampled queries find ``RECALL`` of their exact neighbours."""
     drawn = queries.orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES).toPandas()
