@@ -29,7 +29,7 @@ def propagate(links: DataFrame, quota: list[int], n_linked: int, max_rounds: int
 
     Rows with the same link are neighbours. They start evenly spread. In each
     round every link counts its rows by shard and calls them to the shard that
-    holds most (ties: the lowest number); a row follows the call with the most
+    holds most (ties by a hash, so that links spread); a row follows the call with the most
     rows behind it. A shard admits no more rows than its quota leaves room
     for; the others stay and ask again, until nobody moves. Counts are combined
     before each shuffle, so a link with very many rows is 40 rows.
@@ -41,8 +41,8 @@ def propagate(links: DataFrame, quota: list[int], n_linked: int, max_rounds: int
     placed = materialize(placed, "shards")
     for _ in range(max_rounds):
         counts = links.join(placed, "_row").groupBy("link", "shard").count()
-        calls = counts.groupBy("link").agg(F.max(F.struct("count", (-F.col("shard")).alias("to"))).alias("call"))
-        wish = links.join(calls, "link").groupBy("_row").agg((-F.max("call")["to"]).alias("wish"))
+        calls = counts.groupBy("link").agg(F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("call"))
+        wish = links.join(calls, "link").groupBy("_row").agg(F.max("call")["shard"].alias("wish"))
         wishes = materialize(placed.join(wish, "_row"), "wishes")
         movers = wishes.where("wish <> shard")
         staying = {r["shard"]: r["count"] for r in wishes.where("wish = shard").groupBy("shard").count().collect()}
@@ -73,24 +73,34 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     """Adds ``shard, slot``: shards 0 to n-1 whose row counts differ by one at most, slots gapless from 0.
 
     Rows that share a value of ``link`` are drawn into one shard as far as its
-    quota allows (a group larger than a shard fills several). Rows without
-    neighbours, and those with a null link, then fill what is free. Null ids and
+    quota allows. What is free is then filled with groups that are larger than a
+    shard, each in as few shards as it can, and with rows without neighbours or
+    with a null link. Null ids and
     repeated rows are rows like others; no rows give no rows.
     """
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     n_rows = rows.count()
     quota = _quota(shards, n_rows)
-    shared = rows.where(F.col(link).isNotNull()).groupBy(link).count().where("count > 1").select(link)
-    links = materialize(rows.join(shared, link).select("_row", F.col(link).alias("link")), "links")
+    shared = materialize(rows.where(F.col(link).isNotNull()).groupBy(link).count().where("count > 1"), "groups")
+    # At most as many groups as shards are larger than a shard.
+    large = {str(r[0]): r["count"] for r in shared.where(F.col("count") > quota[0]).collect()}
+    links = materialize(rows.join(shared.where(F.col("count") <= quota[0]), link).select("_row", F.col(link).alias("link")), "links")
     n_linked = links.select("_row").distinct().count()
     placed = propagate(links, quota, n_linked)
     taken_by = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     taken = [taken_by.get(s, 0) for s in range(shards)]
     linked = number_rows(placed, ["shard"], ["_row"], n_linked, "slot")
-    free = materialize(rows.select("_row").join(placed, "_row", "left_anti").withColumn("_all", F.lit(0)), "free")
+    group = F.col(link).cast("string")
+    free = materialize(rows.join(placed, "_row", "left_anti")
+                       .select("_row", F.when(group.isin(*large), group).otherwise("").alias("_group")), "free")
+    start, at_group = F.lit(sum(large.values())), 0
+    for name, n in sorted(large.items()):
+        start = F.when(F.col("_group") == name, at_group).otherwise(start)
+        at_group += n
+    free = number_rows(free, ["_group"], ["_row"], n_rows).withColumn("number", F.col("number") + start)
     first = [sum(q - t for q, t in zip(quota[:s], taken[:s])) for s in range(shards)]
     at = reduce(lambda a, b: a + b, [(F.col("number") >= n).cast("int") for n in first]) - 1
-    filled = number_rows(free, ["_all"], ["_row"], n_rows).withColumn("shard", at).select(
+    filled = free.withColumn("shard", at).select(
         "_row", "shard", (F.col("number") - _pick(first, F.col("shard")) + _pick(taken, F.col("shard"))).alias("slot"))
     return rows.join(linked.unionByName(filled), "_row").drop("_row")
 
