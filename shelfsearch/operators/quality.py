@@ -188,3 +188,18 @@ def still_dead_letters(replayed: DataFrame, failed_at: Column | None = None) ->
         *POSITION, "key", "value", "timestamp", "reasons",
         failed_at.alias("failed_at"), (F.col("attempt") + 1).cast(T.IntegerType()).alias("attempt")).withColumn("dead_id", dead_id())
 
+
+def dead_letter_backlog(dead: DataFrame, results: DataFrame) -> DataFrame:
+    """Per topic and reason, the latest dead letters that no replay has recovered since.
+
+    ``n_failed`` were replayed and stayed dead, ``n_waiting`` were not replayed.
+    Only letters of messages that were ever replayed take part in the join.
+    """
+    latest = latest_attempts(dead)
+    outcomes = results.where("status is not null").select(*POSITION, "replayed_at", (F.lower("status") == "recovered").alias("_recovered"))
+    outcome = (latest.select(*POSITION, "failed_at").join(outcomes, POSITION).where("replayed_at >= failed_at")
+               .groupBy(*POSITION).agg(F.bool_or("_recovered").alias("_recovered")))
+    still = latest.join(outcome, POSITION, "left").where("_recovered is null or not _recovered")
+    return (explode_reasons(still).groupBy("topic", "reason")
+            .agg(F.count_if(F.col("_recovered").isNull()).alias("n_waiting"), F.count("_recovered").alias("n_failed"),
+                 F.min("failed_at").alias("oldest_failed_at")))

@@ -27,6 +27,11 @@ def monitor_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.monitor_dead_letters(dead_letter_table(spark, tables_dir))
 
 
+def dead_letter_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters per topic and reason that still wait for a replay or failed it."""
+    return quality.dead_letter_backlog(dead_letter_table(spark, tables_dir), read_table(spark, tables_dir, "replay_results"))
+
+
 def dead_letter_alerts_job(spark: SparkSession, tables_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Per topic, reason and UTC day: letters, and an alert when over the threshold.
 
