@@ -80,12 +80,13 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``id, fingerprint (long), component_id``: groups of documents chained by near-equal fingerprints.
+    """``id, fingerprint (long), component_id, group``: groups of documents chained by near-equal fingerprints.
 
     component_id is the least id that a document reaches over links. Equal
     fingerprints are one node, so a group of copies of any size costs one node.
     Rows with a null id are kept and take part; a group of such rows alone has
-    a null component_id. Repeated rows stay repeated; no rows give no rows.
+    a null component_id. ``group`` is the group's least fingerprint, which tells
+    groups apart even if ids repeat. Repeated rows stay repeated; no rows give no rows.
     """
     marked = materialize(docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words)
                                      .alias("fingerprint")), "fingerprints")
@@ -94,24 +95,29 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     grouped = nodes.join(joined, nodes["fingerprint"] == joined["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    members = materialize(grouped.join(least, "component").select("fingerprint", "component_id"), "groups")
-    return marked.join(members, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    members = materialize(grouped.join(least, "component").select("fingerprint", "component_id", F.col("component").alias("group")), "groups")
+    return marked.join(members, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id", "group")
 
 
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-copy group of every document."""
     found = near_copies(read_table(spark, tables_dir, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.drop("group").withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without near copies: of each group, the row with the least id stays, once.
 
-    Rows with a null id have no identity to group by and stay.
+    Rows whose id is null or repeated are told apart by their fingerprints, so
+    different texts under one id all stay. A null id counts as the greatest.
     """
-    keep = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null")
-    kept = named.join(keep, "doc_id", "left_semi")
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).unionByName(docs.where("doc_id is null"))
+    found = materialize(near_copies(docs), "near-copies")
+    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    first = found.where("doc_id <=> component_id")
+    plain = docs.join(first.join(repeated, "doc_id", "left_anti").select("doc_id"), "doc_id", "left_semi")
+    unclear = docs.where("doc_id is null").unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    groups = first.select(F.col("fingerprint").alias("_found"), F.col("group").alias("_group"), F.col("doc_id").alias("_id")).distinct()
+    marked = unclear.withColumn("_fingerprint", fingerprint(F.col("text")))
+    same = (F.col("_fingerprint") == F.col("_found")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    once = marked.join(groups, same).dropDuplicates(["_group"])
+    return plain.select(docs.columns).unionByName(once.select(docs.columns))

@@ -53,7 +53,11 @@ def test_near_copies_of_odd_rows(odd, none):
     assert {r["component_id"] for r in got if r["doc_id"] in (2, 3, 4)} == {2}
     assert simhash.near_copies(none).count() == 0
     kept = simhash.keep_one_per_group(odd.sparkSession, odd, "")
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "5", "6", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "5", "6"]
+    # Made-up rows: one id with two different texts, and null ids whose text nothing else holds.
+    rows = [(1, "a b c d", "", ""), (1, "w x y z", "", ""), (1, "w x y z", "", ""), (None, "k l m n", "", ""), (None, "k l m n", "", ""), (2, "a b c d", "", "")]
+    kept = simhash.keep_one_per_group(odd.sparkSession, odd.sparkSession.createDataFrame(rows, DOCS), "")
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == [("1", "a b c d"), ("1", "w x y z"), ("None", "k l m n")]
 
 
 def test_chain_is_one_component(spark):
