@@ -15,7 +15,9 @@ every executor. A pretrained model plugs in behind the same interface.
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
+#: Calls to a model with the same texts before they are split or given up, and the first wait between them.
+ATTEMPTS = 3
+WAIT_SECONDS = 0.05
 VECTOR_TYPE = T.ArrayType(T.FloatType())
 
 
@@ -97,7 +104,8 @@ class OnnxSentenceEmbedder:
     """A pretrained sentence encoder in ONNX format, run with onnxruntime per task.
 
     ``model_path`` and ``tokenizer_path`` must be readable on every executor
-    (a shared folder). Output vectors are mean-pooled token states. No model
+    (a shared folder). Output vectors are mean-pooled token states; a text longer
+    than the model takes is read in pieces of ``max_tokens``. No model
     ships with this repository, so this class is not covered by its tests.
     """
 
@@ -119,38 +127,90 @@ class OnnxSentenceEmbedder:
                 self.session = ort.InferenceSession(spec.model_path, providers=["CPUExecutionProvider"])
                 self.tok = Tokenizer.from_file(spec.tokenizer_path)
                 self.tok.enable_truncation(spec.max_tokens)
-                self.tok.enable_padding()
+                self.inputs = {i.name for i in self.session.get_inputs()}
 
             def embed(self, texts: pd.Series) -> list:
-                out: list = [None] * len(texts)
-                idx = [i for i, t in enumerate(texts) if t is not None]
-                for s in range(0, len(idx), spec.batch_size):
-                    part = idx[s:s + spec.batch_size]
-                    enc = self.tok.encode_batch([texts.iloc[i] for i in part])
-                    ids = np.array([e.ids for e in enc], dtype=np.int64)
-                    mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-                    feeds = {"input_ids": ids, "attention_mask": mask}
-                    names = {i.name for i in self.session.get_inputs()}
-                    if "token_type_ids" in names:
-                        feeds["token_type_ids"] = np.zeros_like(ids)
-                    states = self.session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-                    pooled = (states * mask[..., None]).sum(1) / np.maximum(mask.sum(1, keepdims=True), 1)
-                    if pooled.shape[1] != spec.dim:
-                        raise ValueError(f"model returned width {pooled.shape[1]}, expected {spec.dim}")
-                    for j, i in enumerate(part):
-                        out[i] = pooled[j].astype(np.float32)
-                return out
+                known = [i for i, t in enumerate(texts) if t is not None]
+                pieces = [(i, p.ids) for i, whole in zip(known, self.tok.encode_batch([texts.iloc[i] for i in known]))
+                          for p in (whole, *whole.overflowing)]
+                sums: dict[int, np.ndarray] = {}
+                counts = np.zeros(len(texts))
+                for at in range(0, len(pieces), spec.batch_size):
+                    part = pieces[at:at + spec.batch_size]
+                    lengths = np.array([len(ids) for _, ids in part])
+                    mask = (np.arange(max(1, lengths.max())) < lengths[:, None]).astype(np.int64)
+                    tokens = np.zeros_like(mask)
+                    tokens[mask == 1] = np.concatenate([ids for _, ids in part])
+                    feeds = {"input_ids": tokens, "attention_mask": mask, "token_type_ids": np.zeros_like(mask)}
+                    states = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
+                    for (i, ids), total in zip(part, (states * mask[..., None]).sum(axis=1)):
+                        sums[i] = sums.get(i, 0) + total
+                        counts[i] += len(ids)
+                return [(sums[i] / max(counts[i], 1)).astype(np.float32) if i in sums else None for i in range(len(texts))]
 
         return _Model()
 
 
+def call_model(model, texts: pd.Series, embedder, attempts: int = ATTEMPTS, wait: float = WAIT_SECONDS) -> tuple[list, list]:
+    """The vector and the error (``refused``, ``wrong_width`` or null) of each text.
+
+    A call holds at most ``embedder.batch_size`` texts. One that fails or
+    returns too few vectors is repeated after a wait that doubles each time;
+    then its halves are tried, so a text that the model refuses ends up alone
+    and costs no other text its vector.
+    """
+    vectors: list = [None] * len(texts)
+    errors: list = [None] * len(texts)
+    waiting = [range(i, min(i + embedder.batch_size, len(texts))) for i in range(0, len(texts), embedder.batch_size)]
+    while waiting:
+        rows = waiting.pop()
+        found = None
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(wait * 2 ** (attempt - 1))
+            try:
+                found = model.embed(texts.iloc[rows.start:rows.stop])
+            except Exception as failure:
+                log.info("model call with %d texts failed: %s", len(rows), failure)
+                continue
+            if len(found) == len(rows):
+                break
+            found = None
+        if found is None and len(rows) > 1:
+            middle = (rows.start + rows.stop) // 2
+            waiting += [range(rows.start, middle), range(middle, rows.stop)]
+        elif found is None:
+            errors[rows.start] = "refused"
+        else:
+            for i, vector in zip(rows, found):
+                if vector is None or len(vector) == embedder.dim:
+                    vectors[i] = vector
+                else:
+                    errors[i] = "wrong_width"
+    return vectors, errors
+
+
+def embed_or_error(text: Column, embedder, attempts: int = ATTEMPTS, wait: float = WAIT_SECONDS) -> Column:
+    """``vector, error`` of a text column: exactly one of them is set, but for null texts, which have neither."""
+    def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = embedder.open()
+        for texts in batches:
+            vectors, errors = call_model(model, texts, embedder, attempts, wait)
+            yield pd.DataFrame({"vector": pd.Series(vectors, dtype=object), "error": pd.Series(errors, dtype=object)})
+    return F.pandas_udf(_embed, "vector array<float>, error string").asNondeterministic()(text)
+
+
 def embedding_udf(embedder):
-    """An iterator pandas UDF: one model per task, Arrow batches in, vectors out."""
+    """An iterator pandas UDF: one model per task, Arrow batches in, vectors out; a text without a vector is an error."""
 
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = embedder.open()
         for texts in batches:
-            yield pd.Series(model.embed(texts))
+            vectors, errors = call_model(model, texts, embedder)
+            failed = [i for i, error in enumerate(errors) if error]
+            if failed:
+                raise RuntimeError(f"{len(failed)} texts have no vector, the first one: {errors[failed[0]]}")
+            yield pd.Series(vectors, dtype=object)
 
     return F.pandas_udf(_embed, VECTOR_TYPE).asNondeterministic()
 

@@ -14,7 +14,7 @@ number (an infinite element times zero) is no hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,9 @@ BROADCAST_BYTES = 32 << 20
 BLOCK_ROWS = 2_048
 SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
 
+#: Says which corpus rows (first table) may answer which queries (second): a matrix of rows by queries.
+Eligible = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+
 CANDIDATE_SCHEMA = "query_pos long, query_id long, doc_id long, score double"
 
 
@@ -47,26 +50,42 @@ def _add_products(S: np.ndarray, V: np.ndarray, Q: np.ndarray) -> None:
         S += np.multiply.outer(V[:, i], Q[:, i])
 
 
-def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int, *carry: np.ndarray):
+def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int, *carry: np.ndarray, groups: np.ndarray | None = None,
+                    minor: np.ndarray | None = None):
     """Top-k rows of every column of S by (score desc, id asc); -inf cells never qualify.
 
-    Returns (column, id, score, *carried row values) ordered by column, then rank.
+    With ``groups``, only the first row of each group counts; ``minor`` orders
+    rows with equal scores and ids. Returns (column, id, score, *carried row
+    values) ordered by column, then rank.
     """
-    n = S.shape[0]
+    best = S if groups is None else best_of_groups(S, groups)
+    n = best.shape[0]
     if n > k:
-        kth = np.partition(S, n - k, axis=0)[n - k]
+        kth = np.partition(best, n - k, axis=0)[n - k]
         mask = (S >= kth[None, :]) & (S > -np.inf)
     else:
         mask = S > -np.inf
     r, c = np.nonzero(mask)
-    return best_k(c, ids[r], S[r, c], k, *[x[r] for x in carry])
+    return best_k(c, ids[r], S[r, c], k, *[x[r] for x in carry], groups=None if groups is None else groups[r],
+                  minor=None if minor is None else minor[r])
+
+
+def best_of_groups(S: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The highest score of each group of rows, per column."""
+    codes = pd.factorize(groups)[0]
+    order = np.argsort(codes, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) > 0]) if len(codes) else codes
+    return np.maximum.reduceat(S[order], starts, axis=0) if len(codes) else S
 
 
-def best_k(cols: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, *carry: np.ndarray):
-    """Keep the first k per column after ordering by (column, score desc, id asc)."""
+def best_k(cols: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, *carry: np.ndarray, groups: np.ndarray | None = None,
+           minor: np.ndarray | None = None):
+    """Keep the first k per column (of each group only the first) after ordering by (column, score desc, id asc)."""
     if len(cols) == 0:
         return (cols, ids, scores, *carry)
-    order = np.lexsort((ids, -scores, cols))
+    order = np.lexsort((ids, -scores, cols) if minor is None else (minor, ids, -scores, cols))
+    if groups is not None:
+        order = order[~pd.DataFrame({"column": cols[order], "group": groups[order]}).duplicated().to_numpy()]
     cols, ids, scores = cols[order], ids[order], scores[order]
     carry = [x[order] for x in carry]
     start = np.r_[0, np.flatnonzero(np.diff(cols)) + 1]
@@ -83,22 +102,25 @@ def vectors_of(series: pd.Series, dim: int) -> np.ndarray:
 
 @dataclass
 class QuerySet:
-    """Collected query vectors, with optional per-query allowed list ids."""
+    """Collected query vectors, with optional per-query allowed list ids and other columns."""
 
     pos: np.ndarray        # internal position of each query row
     ids: np.ndarray        # caller's query id (int64)
     vectors: np.ndarray    # (nq, dim) float64
     allowed: np.ndarray | None = None  # (nq, n_lists) bool
+    rows: pd.DataFrame | None = None   # all columns of the query rows
 
 
 def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim: int, id_col: str,
                     vec_col: str, list_col: str | None, exclude_same_id: bool,
-                    payload: tuple[str, ...] = (), decimals: int | None = None) -> Iterator[pd.DataFrame]:
+                    payload: tuple[str, ...] = (), decimals: int | None = None, one_per: str | None = None,
+                    eligible: Eligible | None = None, within: str | None = None) -> Iterator[pd.DataFrame]:
     nq = len(qs.ids)
     run_c = np.zeros(0, dtype=np.int64)
     run_i = np.zeros(0, dtype=np.int64)
     run_s = np.zeros(0, dtype=np.float64)
     run_r = np.zeros(0, dtype=np.int64)  # row number within the task, to find carried columns
+    run_g, run_m = np.zeros(0, dtype=object), np.zeros(0)
     kept = pd.DataFrame(columns=list(payload))
     seen = 0
     step = max(1, SCORE_CELLS // max(nq, 1))
@@ -119,9 +141,19 @@ def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim:
                 S[~qs.allowed[:, lists].T] = -np.inf
             if exclude_same_id:
                 S[ids[:, None] == qs.ids[None, :]] = -np.inf
-            c, i, sc, r = topk_per_column(S, ids, k, rows)
-            run_c, run_i, run_s, run_r = best_k(np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc],
-                                                k, np.r_[run_r, r])
+            if eligible is not None:
+                S[~eligible(part, qs.rows)] = -np.inf
+            if one_per:
+                groups = part[one_per].to_numpy(dtype=object)
+                minor = part[within].to_numpy() if within else np.zeros(len(part))
+                c, i, sc, r, g, m = topk_per_column(S, ids, k, rows, groups, minor, groups=groups, minor=minor)
+                run_g, run_m = np.r_[run_g, g], np.r_[run_m, m]
+                run_c, run_i, run_s, run_r, run_g, run_m = best_k(
+                    np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc], k, np.r_[run_r, r], run_g, run_m, groups=run_g, minor=run_m)
+            else:
+                c, i, sc, r = topk_per_column(S, ids, k, rows)
+                run_c, run_i, run_s, run_r = best_k(np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc],
+                                                    k, np.r_[run_r, r])
             if payload:
                 picked = part[list(payload)].iloc[np.unique(r) - rows[0]]
                 picked.index = np.unique(r)
@@ -143,7 +175,7 @@ def query_set(pdf: pd.DataFrame, dim: int, n_lists: int = 0) -> QuerySet:
         allow = np.zeros((len(pdf), n_lists), dtype=bool)
         for j, lists in enumerate(pdf["allowed"].values):
             allow[j, np.asarray(lists, dtype=np.int64)] = True
-    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), allow)
+    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), allow, pdf)
 
 
 def in_blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
@@ -159,7 +191,9 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                  allowed: str | None = None, list_col: str | None = None, n_lists: int = 0,
                  exclude_same_id: bool = False,
                  broadcast_bytes: int = BROADCAST_BYTES,
-                 payload: tuple[str, ...] | list[str] = (), decimals: int | None = None) -> DataFrame:
+                 payload: tuple[str, ...] | list[str] = (), decimals: int | None = None, one_per: str | None = None,
+                 eligible: Eligible | None = None, terms: tuple[str, ...] = (), facts: tuple[str, ...] = (),
+                 within: str | None = None) -> DataFrame:
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
@@ -168,22 +202,26 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     allowed list are scored (approximate search). ``exclude_same_id`` skips
     corpus rows whose id equals the query id (self-matches). ``payload`` names
     corpus columns carried with each hit, so showing hits needs no second scan.
-    ``decimals`` rounds scores before they are compared.
+    ``decimals`` rounds scores before they are compared. ``one_per`` names a
+    column of which each value is hit once at most, by its best row;
+    ``within`` names one whose smaller value then wins between equal ids and scores.
+    ``eligible`` sees the query columns ``terms`` and the corpus columns
+    ``facts`` and says which rows may answer which queries.
     """
     spark = corpus.sparkSession
-    payload = tuple(payload)
+    payload = tuple(dict.fromkeys([*payload, *([one_per] if one_per and one_per != id_col else []), *([within] if within else [])]))
     cols = [F.monotonically_increasing_id().alias("pos"), F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qvec")]
     if allowed:
         cols.append(F.col(allowed).alias("allowed"))
-    asked = materialize(queries.select(*cols), "queries")
-    wanted = list(dict.fromkeys([vec_col, *([list_col] if list_col else []), *payload]))
+    asked = materialize(queries.select(*cols, *terms), "queries")
+    wanted = list(dict.fromkeys([vec_col, *([list_col] if list_col else []), *payload, *facts]))
     rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
     schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
     if asked.count() * max(dim, 1) * 8 <= broadcast_bytes:
         shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim, n_lists))
 
         def run(batches):
-            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals)
+            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within)
         cands = rows.mapInPandas(run, schema)
     else:
         # Every corpus block meets every query block; each pair keeps its own top k.
@@ -196,9 +234,13 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                 for found, ask in zip(batch["_rows"], batch["_asking"]):
                     yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
                                                query_set(pd.DataFrame.from_records(list(ask)), dim, n_lists),
-                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals)
+                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within)
         cands = pairs.select("_rows", "_asking").mapInPandas(run, schema)
-    w = Window.partitionBy("query_pos").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    order = [F.col("score").desc(), F.col("doc_id").asc(), *([F.col(within).asc()] if within else [])]
+    if one_per:
+        first = Window.partitionBy("query_pos", "doc_id" if one_per == id_col else one_per).orderBy(*order)
+        cands = cands.withColumn("_first", F.row_number().over(first)).where("_first = 1").drop("_first")
+    w = Window.partitionBy("query_pos").orderBy(*order)
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("query_pos", "query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", *payload))
 

@@ -44,6 +44,7 @@ ORACLES = {
     "embed_content": R.EMBEDDED_CONTENT_SQL,
     "ingest_batch": R.DOCUMENTS_SQL,
     "ingest_stream": R.DOCUMENTS_SQL,
+    "product_price_history": T.PRICE_PERIODS_SQL,
     "latest_product_state": R.LATEST_STATE_SQL,
     "preview_rows": R.PREVIEW_SQL,
     "replay_dead_letters": R.REPLAYED_SQL,

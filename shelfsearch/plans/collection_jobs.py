@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import json as J
+from shelfsearch.functions.text import normalise_tag, render_sentence
 from shelfsearch.operators import collection as coll_ops
 from shelfsearch.operators import quality, records
 from shelfsearch.operators.embedding import HashingEmbedder, embed_text
-from shelfsearch.operators.enrich import enrich_content, product_keywords
+from shelfsearch.operators.enrich import TAGS_LABEL, enrich_content, product_keywords
 from shelfsearch.plans import topic_jobs
 from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents
-from shelfsearch.sinks.files import append_collection, publish_topic, write_version
-from shelfsearch.sources.tables import read_table, run_dir, spread
+from shelfsearch.sinks.files import append_collection, latest_version, publish_topic, write_version
+from shelfsearch.sources.tables import materialize, read_table, run_dir, spread
 from shelfsearch.plans import topic_sql
 from shelfsearch.plans.topic_sql import VALID_RECORDS_SQL, hash_vector_expr
 from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_SPEC
@@ -119,6 +120,34 @@ def enrich_content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_content(parsed, keywords).select("topic", "partition", "offset", "content", "enriched")
 
 
+def stale_documents(docs: DataFrame, tags: DataFrame) -> DataFrame:
+    """Stored documents whose product has a usable tag that is newer than the document, with the tags as ``keywords``."""
+    usable = tags.where(F.length(normalise_tag(F.col("tag"))) > 0)
+    newest = usable.groupBy("store_id", "product_id").agg(F.max("updated_at").alias("_tagged_at"))
+    tagged = newest.join(product_keywords(tags), ["store_id", "product_id"])
+    return docs.join(tagged, ["store_id", "product_id"]).where("_tagged_at > ingested_at").drop("_tagged_at", "n_keywords")
+
+
+def refresh_enriched_documents_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Render, enrich and embed anew the documents whose product got tags since; the other documents stay as they are.
+
+    The collection is written as a new version under ``root``; if that holds one, the newest is refreshed.
+    """
+    root = root or os.path.join(run_dir(spark, "refresh-enriched"), "collection")
+    path = latest_version(spark, root)
+    docs = spark.read.parquet(path) if path else collection(spark, tables_dir)
+    tags = read_table(spark, tables_dir, "product_tags")
+    stale = stale_documents(docs, tags)
+    sentence = F.concat(render_sentence(), F.lit(TAGS_LABEL), F.array_join("keywords", ", "))
+    model = HashingEmbedder()
+    made = embed_text(stale.withColumn("content", sentence), model).withColumns(
+        {"model_id": F.lit(model.model_id), "ingested_at": F.greatest(F.current_timestamp(), F.col("ingested_at"))})
+    fresh = materialize(made.select(docs.columns), "refreshed")
+    kept = docs.join(fresh.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    write_version(kept.unionByName(fresh), root, int(path.split("version=")[1].split("/")[0]) + 1 if path else 1)
+    return fresh.select("doc_id", "content", "vector", "model_id")
+
+
 def ingest_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with each sentence enriched by keywords before embedding; appended to a collection."""
     parsed = topic_jobs.parse_records_job(spark, tables_dir)

@@ -13,6 +13,8 @@ from shelfsearch.operators.embedding import HashingEmbedder, embed_column
 from shelfsearch.operators.records import only_topic, parse_records
 from shelfsearch.spec import PRODUCT_FIELDS, PRODUCT_TOPIC
 
+#: Columns of a stored document that name its message, and the message's own columns.
+SOURCE_POSITION = {"source_topic": "topic", "source_partition": "partition", "source_offset": "offset"}
 DOCUMENT_COLUMNS = ["topic", "partition", "offset", *PRODUCT_FIELDS, "content", "vector"]
 
 
@@ -47,7 +49,25 @@ def stored_documents(messages: DataFrame, embedder=None, topic: str | None = PRO
     """
     embedder = embedder or HashingEmbedder()
     ordered = parsed_events(messages, topic).repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    return documents(ordered.withColumn("doc_id", F.monotonically_increasing_id()), embedder).select(
-        "doc_id", *PRODUCT_FIELDS, "content", "vector", F.lit(embedder.model_id).alias("model_id"),
-        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"), F.current_timestamp().alias("ingested_at"))
+    return stored_layout(documents(ordered.withColumn("doc_id", F.monotonically_increasing_id()), embedder), embedder.model_id)
+
+
+def streamed_documents(messages: DataFrame, embedder=None, topic: str = PRODUCT_TOPIC) -> DataFrame:
+    """As ``stored_documents``, without a shuffle, so that it also runs on a stream.
+
+    ``doc_id`` is made of the partition and the offset; redelivered copies share it.
+    """
+    embedder = embedder or HashingEmbedder()
+    doc_id = F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))
+    return stored_layout(documents(parsed_events(messages, topic), embedder).withColumn("doc_id", doc_id), embedder.model_id)
+
+
+def stored_layout(docs: DataFrame, model_id: str) -> DataFrame:
+    """Embedded documents with ``doc_id`` and message position in the columns of a searchable collection."""
+    return docs.select("doc_id", *PRODUCT_FIELDS, "content", "vector", F.lit(model_id).alias("model_id"),
+                       *[F.col(old).alias(new) for new, old in SOURCE_POSITION.items()], F.current_timestamp().alias("ingested_at"))
+
+
+def by_message(stored: DataFrame) -> DataFrame:
+    """Stored documents under the names of their messages' positions."""
+    return stored.withColumnsRenamed(SOURCE_POSITION).select(*DOCUMENT_COLUMNS)

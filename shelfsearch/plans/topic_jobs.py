@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import json as J
 from shelfsearch.operators import archive, quality, records
 from shelfsearch.operators.embedding import HashingEmbedder
-from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, parsed_events, rendered, stored_documents
+from shelfsearch.operators.history import value_periods
+from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, by_message, documents, parsed_events, rendered, stored_documents
+from shelfsearch.plans.topic_sql import PARSED_SQL, VALIDATION_SQL
 from shelfsearch.sinks.files import append_collection, publish_topic
-from shelfsearch.sources.tables import read_table, run_dir, spread, table_path
+from shelfsearch.sources.tables import materialize, read_table, run_dir, spread, table_path
 from shelfsearch.sources.topics import read_topic_batch
 from shelfsearch.spec import PRODUCT_FIELDS, PRODUCT_TOPIC, UPDATES_TOPIC
 
@@ -121,8 +123,7 @@ def _append_and_read(spark: SparkSession, df: DataFrame, job: str, partition_by=
 def ingest_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed every product_events message and append the documents to a collection folder."""
     docs = stored_documents(messages(spark, tables_dir), HashingEmbedder())
-    position = {"source_topic": "topic", "source_partition": "partition", "source_offset": "offset"}
-    return _append_and_read(spark, docs, "ingest-batch").withColumnsRenamed(position).select(*DOCUMENT_COLUMNS)
+    return by_message(_append_and_read(spark, docs, "ingest-batch"))
 
 
 def ingest_mixed_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +211,19 @@ def validation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.validation_summary(copies)
 
 
+def _distinct_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = quality.apply_error_policy(validated_messages(spark, tables_dir), "skip")
+    parsed = records.parse_records(valid, keep=("topic", "partition", "offset", "timestamp"))
+    slim = parsed.select("store_id", "product_id", "count", "price", "partition", "offset", "timestamp")
+    return slim.dropDuplicates(["partition", "offset"])
+
+
+def product_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods for which each price of a product held in a store, by valid events."""
+    events = materialize(_distinct_valid_events(spark, tables_dir), "valid-events")
+    return value_periods(events, ["store_id", "product_id"], "price", ["timestamp", "partition", "offset"])
+
+
 def latest_product_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (store_id, product_id): the newest valid event and how many valid events it has.
 
@@ -218,11 +232,7 @@ def latest_product_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     per product (partially aggregated, so a hot product is reduced per task).
     """
     from shelfsearch.operators.collection import latest_per_key
-    valid = quality.apply_error_policy(validated_messages(spark, tables_dir), "skip")
-    parsed = records.parse_records(valid, keep=("topic", "partition", "offset", "timestamp"))
-    slim = parsed.select("store_id", "product_id", "count", "price", "partition", "offset", "timestamp")
-    distinct = slim.dropDuplicates(["partition", "offset"])
-    return latest_per_key(distinct, ["store_id", "product_id"], ["timestamp", "partition", "offset"],
+    return latest_per_key(_distinct_valid_events(spark, tables_dir), ["store_id", "product_id"], ["timestamp", "partition", "offset"],
                           ["count", "price", "partition", "offset", "timestamp"], count_as="n_events")
 
 
@@ -275,6 +285,21 @@ select topic, "partition", min("offset") as min_offset, max("offset") as max_off
 from w group by all
 """
 
+PRICE_PERIODS_SQL = f"""
+with v as (select distinct "partition", "offset" from ({VALIDATION_SQL}) where valid),
+t as (select distinct "partition", "offset", "timestamp" from product_messages where topic = 'product_events'),
+e as (select distinct p.store_id, p.product_id, p.price, t."timestamp" as ts, p."partition" as pt, p."offset" as o
+      from ({PARSED_SQL}) p join v using ("partition", "offset") join t using ("partition", "offset")),
+c as (select *, lag(price) over k is distinct from price or row_number() over k = 1 as starts from e
+      window k as (partition by store_id, product_id order by ts, pt, o)),
+n as (select *, sum(starts::int) over (partition by store_id, product_id order by ts, pt, o) as period from c),
+g as (select store_id, product_id, period::int as period, min(price) as price, min(ts) as valid_from, count(*) as n_events
+      from n group by all)
+select store_id, product_id, period, price, valid_from,
+       lead(valid_from) over (partition by store_id, product_id order by period) as valid_to, n_events
+from g
+"""
+
 CHECKPOINT_LAG_SQL = """
 with c as (
   select "partition", arg_max(next_offset, batch_id) as resume_offset, max(batch_id) as last_batch_id
