@@ -7,11 +7,16 @@ preview helpers order rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfsearch.functions import json as J
+from shelfsearch.functions.avro import body_reader
 from shelfsearch.spec import PRODUCT_SPEC, RecordSpec
 
 PARSED = "_record"
@@ -98,6 +103,50 @@ def decode_framed(df: DataFrame, spec: RecordSpec = PRODUCT_SPEC) -> DataFrame:
     return parsed
 
 
+def decode_framed_avro(df: DataFrame, schemas: dict[int, str], spec: RecordSpec = PRODUCT_SPEC) -> DataFrame:
+    """Unframe every message and read its Avro body under the schema that the frame names.
+
+    ``schemas`` maps registry ids to schema texts. ``status`` is ``decoded``,
+    ``unframed``, ``unknown schema`` or ``broken body`` (not exactly one record
+    of the schema). Fields that the writer's schema lacks, or whose value the
+    record's type can't hold, are null; other fields of the writer are ignored.
+    """
+    types = T.StructType([T.StructField("status", T.StringType()), *spec.schema().fields])
+    arrow_type = to_arrow_type(types)
+
+    def fitting(kind: str, value):
+        if kind == "string":
+            return value if isinstance(value, str) else None
+        if isinstance(value, bool) or not isinstance(value, (int, float, Decimal)):
+            return None
+        if kind == "price":
+            return float(value)
+        return value if isinstance(value, int) and -(1 << 31) <= value < 1 << 31 else None
+
+    @F.arrow_udf(types)
+    def read(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        readers, rows = {}, []
+        for schema_id, body in zip(ids.to_pylist(), bodies.to_pylist()):
+            if schema_id is None:
+                rows.append({"status": "unframed"})
+                continue
+            if schema_id not in schemas:
+                rows.append({"status": "unknown schema"})
+                continue
+            if schema_id not in readers:
+                readers[schema_id] = body_reader(schemas[schema_id])
+            try:
+                record = readers[schema_id](body)
+            except ValueError:
+                rows.append({"status": "broken body"})
+                continue
+            rows.append({"status": "decoded"} | {f.name: fitting(f.kind, record.get(f.name)) for f in spec.fields})
+        return pa.array(rows, arrow_type)
+
+    decoded = split_frames(df).withColumn(PARSED, read("schema_id", F.substring("value", 6, 2147483647)))
+    return decoded.select("topic", "partition", "offset", "schema_id", f"{PARSED}.*")
+
+
 def body_is_object(text: Column) -> Column:
     """True when the text is a strict JSON object."""
     return F.coalesce(J.is_object(J.strict_variant(text)), F.lit(False))

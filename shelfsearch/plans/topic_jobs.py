@@ -25,6 +25,8 @@ from shelfsearch.sources.topics import read_topic_batch
 from shelfsearch.spec import PRODUCT_FIELDS, PRODUCT_TOPIC, UPDATES_TOPIC
 
 FRAMED_TOPIC_TABLE = "framed_messages"
+AVRO_TOPIC_TABLE = "avro_messages"
+REGISTRY_TABLE = "registry_schemas"
 MESSAGES_TABLE = "product_messages"
 CHECKPOINT_NAME = "ingest-product-events"
 
@@ -100,6 +102,16 @@ def decode_framed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.decode_framed(messages(spark, tables_dir, FRAMED_TOPIC_TABLE))
 
 
+def decode_framed_avro_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Avro messages as product fields, each read under its own registry schema.
+
+    The registry holds a few schemas per topic, so its table goes to every task.
+    """
+    registry = read_table(spark, tables_dir, REGISTRY_TABLE).select("schema_id", "schema").dropna()
+    return records.decode_framed_avro(messages(spark, tables_dir, AVRO_TOPIC_TABLE),
+                                      {r["schema_id"]: r["schema"] for r in registry.collect()})
+
+
 def preview_rows_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first 20 distinct product_events messages in log order, parsed.
 
