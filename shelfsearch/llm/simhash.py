@@ -116,6 +116,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     first = found.where("doc_id <=> component_id")
     plain = docs.join(first.join(repeated, "doc_id", "left_anti").select("doc_id"), "doc_id", "left_semi")
     unclear = docs.where("doc_id is null").unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    # Stored first, so that only these few rows are fingerprinted again.
+    unclear = materialize(unclear, "unclear-ids")
     groups = first.select(F.col("fingerprint").alias("_found"), F.col("group").alias("_group"), F.col("doc_id").alias("_id")).distinct()
     marked = unclear.withColumn("_fingerprint", fingerprint(F.col("text")))
     same = (F.col("_fingerprint") == F.col("_found")) & F.col("doc_id").eqNullSafe(F.col("_id"))
