@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,12 +70,58 @@ def propagate(links: DataFrame, quota: list[int], n_linked: int, max_rounds: int
     return placed
 
 
+def whole_places(sizes: dict[int, int], room: list[int]) -> dict[int, list[int]]:
+    """How many groups of each size every shard takes whole: the largest first, each where least room is left.
+
+    ``sizes`` counts groups by size. Groups that fit in no shard are left out. If
+    the shards have room for all rows, these are fewer than the shards.
+    """
+    room, places = list(room), {}
+    for size, n in sorted(sizes.items(), reverse=True):
+        places[size] = [0] * len(room)
+        for s in sorted(range(len(room)), key=room.__getitem__):
+            fit = min(n, room[s] // size)
+            places[size][s] = fit
+            room[s] -= fit * size
+            n -= fit
+    return places
+
+
+def gather(links: DataFrame, placed: DataFrame, quota: list[int]) -> tuple[DataFrame, dict[str, int]]:
+    """``placed`` with its torn groups made whole, and the sizes of groups that no shard can take whole.
+
+    Calls can stop while groups are torn, if the shards that they call to are
+    full. Those groups and all that aren't larger are then placed anew, as whole
+    groups; larger ones stay. Rows of groups that fit nowhere are left out. Every
+    row has one link here. Only counts by size come to the driver.
+    """
+    groups = materialize(links.join(placed, "_row").groupBy("link", "shard").count().groupBy("link").agg(
+        F.sum("count").alias("size"), F.count("shard").alias("n_shards"), F.max("shard").alias("shard")), "group-shards")
+    largest = groups.where("n_shards > 1").agg(F.max("size")).first()[0]
+    if largest is None:
+        return placed, {}
+    staying = groups.where(F.col("size") > largest)
+    taken = {r["shard"]: r["n"] for r in staying.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    moving = groups.where(F.col("size") <= largest).select("link", "size")
+    sizes = {r["size"]: r["count"] for r in moving.groupBy("size").count().collect()}
+    places = whole_places(sizes, [q - taken.get(s, 0) for s, q in enumerate(quota)])
+    # A group's number among those of its size tells its shard: the first whose running count is above it.
+    ends = json.dumps([{"size": size, "ends": [sum(n[:s + 1]) for s in range(len(n))]} for size, n in places.items()])
+    table = links.sparkSession.range(1).select(F.inline(F.from_json(F.lit(ends), "array<struct<size: bigint, ends: array<bigint>>>")))
+    moved = (number_rows(moving, ["size"], ["link"], sum(sizes.values())).join(F.broadcast(table), "size")
+             .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("number")))))
+    moved = materialize(moved.select("link", "size", "shard").unionByName(staying.select("link", "size", "shard")), "whole-groups")
+    left = moved.where(F.col("shard") == len(quota)).select(F.col("link").cast("string"), "size").collect()
+    whole = links.join(moved.where(F.col("shard") < len(quota)), "link").select("_row", "shard")
+    return materialize(whole, "gathered"), {r["link"]: r["size"] for r in left}
+
+
 def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -> DataFrame:
     """Adds ``shard, slot``: shards 0 to n-1 whose row counts differ by one at most, slots gapless from 0.
 
     Rows that share a value of ``link`` are drawn into one shard as far as its
-    quota allows. What is free is then filled with groups that are larger than a
-    shard, each in as few shards as it can, and with rows without neighbours or
+    quota allows. What is free is then filled, emptiest shards first, with groups
+    that no shard can take whole, and with rows without neighbours or
     with a null link. Null ids and
     repeated rows are rows like others; no rows give no rows.
     """
@@ -86,7 +133,8 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     large = {str(r[0]): r["count"] for r in shared.where(F.col("count") > quota[0]).collect()}
     links = materialize(rows.join(shared.where(F.col("count") <= quota[0]), link).select("_row", F.col(link).alias("link")), "links")
     n_linked = links.select("_row").distinct().count()
-    placed = propagate(links, quota, n_linked)
+    placed, left = gather(links, propagate(links, quota, n_linked), quota)
+    large |= left
     taken_by = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     taken = [taken_by.get(s, 0) for s in range(shards)]
     linked = number_rows(placed, ["shard"], ["_row"], n_linked, "slot")
@@ -94,14 +142,16 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     free = materialize(rows.join(placed, "_row", "left_anti")
                        .select("_row", F.when(group.isin(*large), group).otherwise("").alias("_group")), "free")
     start, at_group = F.lit(sum(large.values())), 0
-    for name, n in sorted(large.items()):
+    for name, n in sorted(large.items(), key=lambda x: (-x[1], x[0])):
         start = F.when(F.col("_group") == name, at_group).otherwise(start)
         at_group += n
     free = number_rows(free, ["_group"], ["_row"], n_rows).withColumn("number", F.col("number") + start)
-    first = [sum(q - t for q, t in zip(quota[:s], taken[:s])) for s in range(shards)]
+    order = sorted(range(shards), key=lambda s: taken[s] - quota[s])
+    first = [sum(quota[s] - taken[s] for s in order[:i]) for i in range(shards)]
     at = reduce(lambda a, b: a + b, [(F.col("number") >= n).cast("int") for n in first]) - 1
-    filled = free.withColumn("shard", at).select(
-        "_row", "shard", (F.col("number") - _pick(first, F.col("shard")) + _pick(taken, F.col("shard"))).alias("slot"))
+    filled = free.withColumn("_at", at).select(
+        "_row", _pick(order, F.col("_at")).cast("int").alias("shard"),
+        (F.col("number") - _pick(first, F.col("_at")) + _pick([taken[s] for s in order], F.col("_at"))).alias("slot"))
     return rows.join(linked.unionByName(filled), "_row").drop("_row")
 
 

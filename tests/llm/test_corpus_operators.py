@@ -120,6 +120,21 @@ def test_shards_are_even_and_keep_groups(spark, odd, none):
     assert sharding.shard_documents(none.withColumn("link", F.lit(1))).count() == 0
 
 
+@pytest.mark.parametrize("groups, size", [(6, 70), (7, 60), (8, 90)])
+def test_groups_of_most_of_a_shard_stay_whole(spark, groups, size):
+    docs = spark.createDataFrame([(i, i % groups if i < groups * size else 1000 + i) for i in range(800)], "doc_id long, link long")
+    rows = sharding.shard_documents(docs, shards=8).collect()
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, n) for s in range(8) for n in range(100)]
+    assert all(len({r["shard"] for r in rows if r["link"] == g}) == 1 for g in range(groups))
+
+
+def test_groups_that_fit_nowhere_take_few_shards(spark):
+    docs = spark.createDataFrame([(i, i % 5) for i in range(300)], "doc_id long, link long")
+    rows = sharding.shard_documents(docs, shards=4).collect()
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, n) for s in range(4) for n in range(75)]
+    assert sorted(len({r["shard"] for r in rows if r["link"] == g}) for g in range(5)) == [1, 1, 1, 1, 4]
+
+
 def test_order_minhash_follows_order_and_edits(spark):
     words = [f"w{i}" for i in range(400)]
     texts = {"same": words, "edited": words[:380] + ["new"] * 20, "reversed": words[::-1], "other": [f"v{i}" for i in range(400)]}
