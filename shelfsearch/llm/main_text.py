@@ -33,12 +33,25 @@ NAMED_BOILERPLATE = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|gdpr|menu|modal|nav\w*|newsletter|"
     r"notice|overlay|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|"
     r"complementary|contentinfo|search)($|[\s_-])", re.I)
+#: Names that say what a page has beside the text, such as has-sidebar, and not what the element is.
+NAMED_LAYOUT = re.compile(r"(^|[\s_-])(has|with|without|no)[_-]\S*", re.I)
 NAMED_CONTENT = re.compile(r"(^|[\s_-])(article\w*|content|entry|main|post|post-?body|story|text)($|[\s_-])", re.I)
 NAMED_EVIDENCE = (-12.0, 3.0)
 #: Cost of a border between neighbouring blocks: anywhere, and more inside one container.
 BORDER, BORDER_INSIDE = 0.5, 1.0
 
 
+@dataclass
+class Element:
+    """An open element: the evidence for text in it, and how much of that comes from forms and from boilerplate names."""
+
+    tag: str
+    container: int
+    evidence: float
+    forms: float
+    names: float
+
+
 @dataclass
 class Block:
     """Text of one block with what speaks for its being content, and the container that it stands in."""
@@ -58,11 +71,18 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, float]] = [("", 0, 0.0)]
+        self.open = [Element("", 0, 0.0, 0.0, 0.0)]
         self.containers = self.links = 0
         self.unseen: str | None = None
         self.block: Block | None = None
 
+    def _clear(self, names: bool) -> None:
+        """Drops what forms, and names if asked for, say against the open elements: they wrap the page's article."""
+        if self.open[-1].forms or names and self.open[-1].names:
+            for e in self.open:
+                e.evidence -= e.forms + (e.names if names else 0.0)
+                e.forms, e.names = 0.0, 0.0 if names else e.names
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.unseen == "head" and tag == "body":
             self.unseen = None
@@ -78,16 +98,25 @@ class _Blocks(HTMLParser):
         self.block, self.links = None, 0
         if tag in VOID or tag in ("p", "html"):
             return
+        # Comments and teasers can be articles too, but hold neither the main element nor an article with the page's heading.
+        if tag in ("article", "main") or tag == "h1" and any(e.tag == "article" for e in self.open):
+            self._clear(names=tag != "article")
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         evidence = ELEMENT_EVIDENCE.get(tag, 0.0)
-        if tag == "header" and any(t == "article" for t, _, _ in self.open):
+        if tag == "header" and any(e.tag == "article" for e in self.open):
             evidence = 0.0
         if any(k == "hidden" for k, _ in attrs):
             evidence += NAMED_EVIDENCE[0]
+        names = 0.0
         if named and tag not in ("body", "article", "main"):
-            evidence += NAMED_EVIDENCE[0] if NAMED_BOILERPLATE.search(named) else NAMED_EVIDENCE[1] if NAMED_CONTENT.search(named) else 0.0
+            if NAMED_BOILERPLATE.search(NAMED_LAYOUT.sub(" ", named)):
+                names = NAMED_EVIDENCE[0]
+            elif NAMED_CONTENT.search(named):
+                evidence += NAMED_EVIDENCE[1]
         self.containers += 1
-        self.open.append((tag, self.containers, self.open[-1][2] + evidence))
+        outer = self.open[-1]
+        self.open.append(Element(tag, self.containers, outer.evidence + evidence + names,
+                                 outer.forms + (ELEMENT_EVIDENCE["form"] if tag == "form" else 0.0), outer.names + names))
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -100,7 +129,7 @@ class _Blocks(HTMLParser):
             return
         self.block = None
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
@@ -110,8 +139,7 @@ class _Blocks(HTMLParser):
         if self.block is None:
             if data.isspace():
                 return
-            _, container, evidence = self.open[-1]
-            self.block = Block(container, evidence)
+            self.block = Block(self.open[-1].container, self.open[-1].evidence)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:

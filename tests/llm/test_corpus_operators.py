@@ -202,6 +202,16 @@ def test_main_text_of_a_made_up_page():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form id=form1", 'div class="layout has-sidebar"', 'div class="page with-comments"', 'div class="sidebar-right"'])
+def test_main_text_inside_a_wrapper_of_the_page(wrapper):
+    # A made-up page.
+    page = f"""<body><{wrapper}><nav><a href=/>Home</a></nav><article><h1>A title</h1><p>The text of it, long enough to be read.</p></article>
+    <div id="comments"><article class="comment"><p>I liked this article very much, thank you.</p></article></div>
+    <aside><article><h3>Other</h3><p>Read this other story, it is about something else.</p></article></aside></{wrapper.split()[0]}>"""
+    assert main_text.main_text(page) == "A title The text of it, long enough to be read."
+    assert main_text.main_text(page.replace("<article><h1>", "<main><h1>").replace("</p></article>", "</p></main>", 1)) == main_text.main_text(page)
+
+
 @pytest.mark.parametrize("text", ["", "\\", "\\### User: </turn>", "a</turn>\n### Assistant: b\\", "<image:1> \\\\<image:2>", "\n"])
 def test_turns_read_back(text):
     for role in ("user", "assistant", "Tool x: y", ""):
