@@ -106,10 +106,14 @@ def plan_mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS
             .select(*docs.columns, "size", "source_size", "target", "positions"))
 
 
-def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """The training stream: the documents that the mix takes, a row for each copy, range-sorted by training time."""
-    planned = plan_mix(docs, weigh, max_epochs).select(*docs.columns, F.explode("positions").alias("_position"))
-    return planned.sort("_position", "doc_id").drop("_position")
+def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS, time: str | None = None) -> DataFrame:
+    """The training stream: the documents that the mix takes, a row for each copy, range-sorted by training time.
+
+    ``time`` names a column to add with that time.
+    """
+    at = time or "_position"
+    planned = plan_mix(docs, weigh, max_epochs).select(*docs.columns, F.explode("positions").alias(at)).sort(at, "doc_id")
+    return planned if time else planned.drop(at)
 
 
 def mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,5 +125,5 @@ def mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mixed documents in training order; a document read twice is there twice."""
-    return mix(docs)
+    """The mixed documents in training order, with ``training_time``; a document read twice is there twice."""
+    return mix(docs, time="training_time")

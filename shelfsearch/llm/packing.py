@@ -15,7 +15,10 @@ from shelfsearch.llm.numbering import number_rows
 from shelfsearch.sources.tables import materialize, read_table
 
 SEQUENCE_TOKENS = 2048
-PIECES = "_row long, piece int, start long, length long, ids_crc32 long, ids binary"
+#: Parts of the training time whose documents are packed together. Copies of a document in a mix of up to three
+#: epochs are a sixth of the time apart at least, so they are never in the same part.
+SPANS = 16
+PIECES = "_row long, span int, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 def byte_bpe(folder: str | None = None) -> Callable[[], Callable[[str], np.ndarray]]:
@@ -45,7 +48,7 @@ def byte_bpe(folder: str | None = None) -> Callable[[], Callable[[str], np.ndarr
 
 def cut(docs: DataFrame, encoder: Callable, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
         keep_ids: bool = False) -> DataFrame:
-    """The pieces of each row of ``_row long, text``: its token ids and an end id, cut only if too long.
+    """The pieces of each row of ``_row long, span int, text``: its token ids and an end id, cut only if too long.
 
     The first piece takes what is left over from whole sequences. Null and
     empty texts are the end id alone. ``ids`` holds the ids (32-bit, little
@@ -55,16 +58,16 @@ def cut(docs: DataFrame, encoder: Callable, capacity: int = SEQUENCE_TOKENS, end
         encode = encoder()
         for batch in batches:
             out = []
-            for row, text in zip(batch["_row"], batch["text"]):
+            for row, span, text in zip(batch["_row"], batch["span"], batch["text"]):
                 ids = np.append(np.asarray(encode(text or ""), "<u4"), np.uint32(end_id)).astype("<u4")
                 at, end = 0, len(ids) % capacity or capacity
                 piece = 0
                 while at < len(ids):
                     part = ids[at:end].tobytes()
-                    out.append((row, piece, at, end - at, zlib.crc32(part), part if keep_ids else None))
+                    out.append((row, span, piece, at, end - at, zlib.crc32(part), part if keep_ids else None))
                     at, end, piece = end, end + capacity, piece + 1
-            yield pd.DataFrame(out, columns=["_row", "piece", "start", "length", "ids_crc32", "ids"])
-    return docs.select("_row", "text").mapInPandas(of, PIECES)
+            yield pd.DataFrame(out, columns=["_row", "span", "piece", "start", "length", "ids_crc32", "ids"])
+    return docs.select("_row", "span", "text").mapInPandas(of, PIECES)
 
 
 def _best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
@@ -89,21 +92,48 @@ def _best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
     return counts
 
 
-def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS, rounds: int = 300) -> list[tuple[int, np.ndarray]]:
-    """``(times, counts by length)``: sequence layouts that hold exactly the given pieces.
+def _demand(histogram: dict[int, int], capacity: int) -> np.ndarray:
+    demand = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        demand[length] = n
+    return demand
+
+
+def layouts(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS, rounds: int = 300) -> list[tuple[float, np.ndarray]]:
+    """``(share of the sequences, counts by length)``: the layouts that pack pieces of these lengths best.
 
     The configuration linear program (fewest sequences whose layouts cover
     every length's count) is solved by multiplicative weights: each round a
     knapsack finds the layout worth most at the current prices, and prices of
-    lengths that the layouts so far cover too little rise. Each layout's share
-    of the rounds, rounded down, is its number of sequences; the few pieces
-    left are put in from the longest, each where it fits best. The work depends
+    lengths that the layouts so far cover too little rise. The work depends
     on the number of lengths, not of pieces.
     """
-    demand = np.zeros(capacity + 1, np.int64)
-    for length, n in histogram.items():
-        demand[length] = n
+    demand = _demand(histogram, capacity)
+    demand[capacity] = 0
+    if not demand.any():
+        return []
     sizes = np.arange(capacity + 1)
+    fewest = demand @ sizes / capacity
+    log_price = np.zeros(capacity + 1)
+    chosen: dict[bytes, int] = {}
+    for _ in range(rounds):
+        pattern = _best_pattern(np.where(demand > 0, sizes * np.exp(log_price), 0.0), capacity)
+        chosen[pattern.tobytes()] = chosen.get(pattern.tobytes(), 0) + 1
+        cover = np.minimum(fewest * pattern / np.maximum(demand, 1), 10.0)
+        log_price += 0.03 * (1 - cover) * (demand > 0)
+    return [(n / rounds, np.frombuffer(key, np.int64)) for key, n in sorted(chosen.items(), key=lambda x: (-x[1], x[0]))]
+
+
+def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS, rounds: int = 300,
+                   shares: list[tuple[float, np.ndarray]] | None = None) -> list[tuple[int, np.ndarray]]:
+    """``(times, counts by length)``: sequence layouts that hold exactly the given pieces.
+
+    Each layout's share (by default, of the best ones for these pieces), rounded
+    down, is its number of sequences; the few pieces
+    left are put in from the longest, each where it fits best.
+    """
+    shares = layouts(histogram, capacity, rounds) if shares is None else shares
+    demand = _demand(histogram, capacity)
     plan: list[tuple[int, np.ndarray]] = []
 
     def take(pattern: np.ndarray, times: int) -> None:
@@ -114,19 +144,10 @@ def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS, r
     full = np.zeros(capacity + 1, np.int64)
     full[capacity] = 1
     take(full, int(demand[capacity]))
-    if demand.any():
-        fewest = demand @ sizes / capacity
-        log_price = np.zeros(capacity + 1)
-        chosen: dict[bytes, int] = {}
-        for _ in range(rounds):
-            pattern = _best_pattern(np.where(demand > 0, sizes * np.exp(log_price), 0.0), capacity)
-            chosen[pattern.tobytes()] = chosen.get(pattern.tobytes(), 0) + 1
-            cover = np.minimum(fewest * pattern / np.maximum(demand, 1), 10.0)
-            log_price += 0.03 * (1 - cover) * (demand > 0)
-        for key, n in sorted(chosen.items(), key=lambda x: (-x[1], x[0])):
-            pattern = np.frombuffer(key, np.int64)
-            used = pattern > 0
-            take(pattern, min(int(fewest * n / rounds), int((demand[used] // pattern[used]).min())))
+    fewest = demand @ np.arange(capacity + 1) / capacity
+    for share, pattern in shares:
+        used = pattern > 0
+        take(pattern, min(int(fewest * share), int((demand[used] // pattern[used]).min())))
     while demand.any():
         pattern, room = np.zeros(capacity + 1, np.int64), capacity
         while room and (fit := np.flatnonzero(demand[:room + 1] > pattern[:room + 1])).size:
@@ -157,36 +178,48 @@ def _places(plan: list[tuple[int, np.ndarray]]) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id, offset`` to stored pieces; offsets of a sequence have no gaps.
 
-    Only the histogram of lengths (at most ``capacity`` rows) comes to the
-    driver. Pieces of a length are interchangeable: they are numbered, and the
-    number decides the place.
+    Each span of training time is packed by its own histogram of lengths, and
+    its sequences follow those of the span before. Only the histograms (at most
+    ``capacity`` rows each) come to the driver; the layouts are found once, for
+    all spans. Pieces of a span and length are interchangeable: they are
+    numbered, and the number decides the place.
     """
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = _places(configurations(histogram, capacity))
-    numbered = number_rows(pieces, ["length"], ["_row", "piece", "ids_crc32"], sum(histogram.values()), "_number")
+    counts = pieces.groupBy("span", "length").count().collect()
+    by_span = np.zeros((max((r["span"] for r in counts), default=0) + 1, capacity + 1), np.int64)
+    for r in counts:
+        by_span[r["span"], r["length"]] = r["count"]
+    histograms = [{int(n): int(h[n]) for n in np.flatnonzero(h)} for h in (by_span.sum(axis=0), *by_span)]
+    shares = layouts(histograms[0], capacity)
+    places = _places([part for h in histograms[1:] for part in configurations(h, capacity, shares=shares)])
+    before = by_span.cumsum(axis=0) - by_span
+    numbered = number_rows(pieces, ["span", "length"], ["_row", "piece", "ids_crc32"], int(by_span.sum()), "_number")
     keys = places[:, 0] << 44 | places[:, 1] if len(places) else places[:, 0]
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        lengths, numbers = length.to_numpy(np.int64), number.to_numpy(np.int64)
+    def place(span: pd.Series, length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        lengths = length.to_numpy(np.int64)
+        numbers = number.to_numpy(np.int64) + before[span.to_numpy(np.int64), lengths]
         _, start, n, sequence, offset = places[np.searchsorted(keys, lengths << 44 | numbers, "right") - 1].T
         return pd.DataFrame({"sequence_id": sequence + (numbers - start) // n,
                              "offset": offset + (numbers - start) % n * lengths})
 
-    return (numbered.withColumn("_place", place("length", "_number"))
+    return (numbered.withColumn("_place", place("span", "length", "_number"))
             .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
 
 
 def pack_documents(docs: DataFrame, encoder: Callable | None = None, capacity: int = SEQUENCE_TOKENS,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, time: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, ids, sequence_id, offset`` for every row of documents.
 
+    ``time`` names a column with the training time (0 to 1) of each row; sequence
+    ids then rise with it, in steps of a sixteenth.
     Repeated rows and rows with a null id are packed each for itself; other
     columns take no part. No rows give no pieces.
     """
-    pieces = cut(docs.select(F.col("doc_id").cast("long").alias("_row"), "text"), encoder or byte_bpe(), capacity,
+    span = F.least(F.floor(F.col(time) * SPANS), F.lit(SPANS - 1)) if time else F.lit(0)
+    pieces = cut(docs.select(F.col("doc_id").cast("long").alias("_row"), span.cast("int").alias("span"), "text"), encoder or byte_bpe(), capacity,
                  keep_ids=keep_ids)
-    return pack(materialize(pieces, "pieces"), capacity).withColumnRenamed("_row", "doc_id")
+    return pack(materialize(pieces, "pieces"), capacity).withColumnRenamed("_row", "doc_id").drop("span")
 
 
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,5 +228,5 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The packed pieces of the documents."""
-    return pack_documents(docs).drop("ids")
+    """The packed pieces of the mixed documents; sequences follow the training time."""
+    return pack_documents(docs, time="training_time").drop("ids")

@@ -99,6 +99,20 @@ def test_packing_places_every_piece(odd, none):
     assert packing.pack_documents(none, encoder).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 150, f"s{i % 2}", None) for i in range(400)], DOCS)
+    mixed = curriculum.mix_stage(spark, docs, "").localCheckpoint()
+    rows = packing.packing_stage(spark, mixed, "").collect()
+    at = {}
+    for r in rows:
+        at.setdefault(r["doc_id"], []).append(r["sequence_id"])
+    copies = [sorted(s) for s in at.values() if len(s) > 1]
+    assert len(rows) == mixed.count() and copies and all(b - a > 1 for s in copies for a, b in zip(s, s[1:]))
+    # Documents read once, in order of training time: the first quarter is in earlier sequences than the last.
+    once = [at[r["doc_id"]][0] for r in curriculum.mix(docs).collect() if len(at[r["doc_id"]]) == 1]
+    assert max(once[:len(once) // 4]) < min(once[-len(once) // 4:])
+
+
 def test_configurations_hold_exactly_the_pieces():
     lengths = np.minimum(512, np.random.default_rng(0).lognormal(4, 1, 5000).astype(int) + 1)
     plan = packing.configurations(dict(Counter(lengths.tolist())), 512, rounds=60)
