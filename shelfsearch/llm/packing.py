@@ -228,5 +228,5 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The packed pieces of the mixed documents; sequences follow the training time."""
-    return pack_documents(docs, time="training_time").drop("ids")
+    """The packed pieces of the mixed documents, with their token ids; sequences follow the training time."""
+    return pack_documents(docs, keep_ids=True, time="training_time")

@@ -111,6 +111,7 @@ def test_sequences_follow_the_mix(spark):
     # Documents read once, in order of training time: the first quarter is in earlier sequences than the last.
     once = [at[r["doc_id"]][0] for r in curriculum.mix(docs).collect() if len(at[r["doc_id"]]) == 1]
     assert max(once[:len(once) // 4]) < min(once[-len(once) // 4:])
+    assert all(zlib.crc32(r["ids"]) == r["ids_crc32"] and len(r["ids"]) == 4 * r["length"] for r in rows)
 
 
 def test_configurations_hold_exactly_the_pieces():
