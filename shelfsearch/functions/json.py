@@ -67,20 +67,34 @@ def record_columns(struct_col: str, spec: RecordSpec = PRODUCT_SPEC, price_type:
 
 # ---------------------------------------------------------------- strict checks
 
-def strict_variant(text: Column) -> Column:
-    """Strict JSON parse to VARIANT; null when the text is not exactly one RFC 8259 value.
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _marked_value(df: DataFrame, text: Column) -> Column:
+    """The text as the first of two JSON elements, parsed strictly.
 
     The parser stops at the end of the first value, so text after it would go
     unseen. Parsed as the first of two elements, a value must end where the text
     ends. The second is a hash of the text, which no text can hold in advance.
+
+    An object may repeat a key (the last one counts). Spark's parser takes that
+    from a setting of the session, so it is switched on for the session of ``df``.
     """
-    last = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), last, F.lit('"]')))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')))
+
+
+def _is_whole(marked: Column, text: Column) -> Column:
+    return (F.coalesce(F.try_variant_get(marked, "$[1]", "string") == _end_mark(text), F.lit(False))
+            & F.variant_get(marked, "$[2]", "variant").isNull())
 
-    def first(v: Column) -> Column:
-        whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == last, F.lit(False)) & F.variant_get(v, "$[2]", "variant").isNull()
-        return F.when(whole, F.variant_get(v, "$[0]", "variant"))
-    return F.get(F.transform(F.array(pair), first), F.lit(0))
+
+def strict_variant(df: DataFrame, text: Column) -> Column:
+    """Strict JSON parse to VARIANT for rows of ``df``; null when the text is not exactly one RFC 8259 value."""
+    def first(marked: Column) -> Column:
+        return F.when(_is_whole(marked, text), F.variant_get(marked, "$[0]", "variant"))
+    return F.get(F.transform(F.array(_marked_value(df, text)), first), F.lit(0))
 
 
 def is_json_object(text: Column) -> Column:
@@ -117,15 +131,17 @@ def with_json_types(df: DataFrame, text: Column, spec: RecordSpec = PRODUCT_SPEC
     The parse is produced by a one-element ``explode`` (a Generate node), which
     filters cannot be pushed below. A plain projection would be inlined into
     a later filter on the reasons, re-parsing the text once per reference.
-
-    An object may repeat a key (the last one counts); Spark's parser takes that
-    from a setting of the session, which is switched on here.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = df.withColumn(VARIANT_COL, F.explode(F.array(strict_variant(text))))
+    parsed = df.withColumn(VARIANT_COL, F.explode(F.array(_marked_value(df, text))))
     v = F.col(VARIANT_COL)
-    types = F.struct(json_kind(v).alias("_kind"), *[variant_type(v, f.name).alias(f.name) for f in spec.fields])
-    return parsed.withColumn(TYPES_COL, types)
+    kind = F.when(_is_whole(v, text), json_kind(F.variant_get(v, "$[0]", "variant")))
+    types = [F.schema_of_variant(F.variant_get(v, f"$[0].{f.name}", "variant")).alias(f.name) for f in spec.fields]
+    return parsed.withColumn(TYPES_COL, F.struct(kind.alias("_kind"), *types))
+
+
+def member(name: str, dtype: str) -> Column:
+    """A member of the object that ``with_json_types`` parsed; null if it has another type."""
+    return F.try_variant_get(F.col(VARIANT_COL), f"$[0].{name}", dtype)
 
 
 def _type(name: str) -> Column:
@@ -137,7 +153,7 @@ def field_type_ok(f) -> Column:
     t = _type(f.name)
     absent = t.isNull() | (t == "VOID")
     if f.kind == "int":
-        val = F.try_variant_get(F.col(VARIANT_COL), f"$.{f.name}", "bigint")
+        val = member(f.name, "bigint")
         ok = (t == "BIGINT") & val.between(INT32_MIN, INT32_MAX)
     elif f.kind == "price":
         ok = _is_numeric_type(t)
@@ -155,20 +171,19 @@ def well_typed_object(spec: RecordSpec = PRODUCT_SPEC) -> Column:
 
 def field_reason(f, string_value: Column | None = None) -> Column:
     """The first contract violation of one field of a well-typed object, as a 0- or 1-element array."""
-    v = F.col(VARIANT_COL)
     t = _type(f.name)
     missing = t.isNull() | (t == "VOID")
     if f.kind == "int":
-        val = F.try_variant_get(v, f"$.{f.name}", "bigint")
+        val = member(f.name, "bigint")
         bad = ~val.between(int(f.low), int(f.high))
         tag = "range"
     elif f.kind == "price":
         # Compare the exact decimal value written in the message, not a rounded float.
-        val = F.try_variant_get(v, f"$.{f.name}", "decimal(38,28)")
+        val = member(f.name, "decimal(38,28)")
         bad = val.isNull() | ~val.between(F.lit(f.low).cast("decimal(38,28)"), F.lit(f.high).cast("decimal(38,28)"))
         tag = "range"
     else:
-        val = F.try_variant_get(v, f"$.{f.name}", "string") if string_value is None else string_value
+        val = member(f.name, "string") if string_value is None else string_value
         bad = ~val.isin(*f.values)
         tag = "enum"
     return (F.when(missing, F.array(F.lit(f"required:{f.name}")))
@@ -210,20 +225,20 @@ def with_validation(df: DataFrame, value_bytes: Column | None = None, text: Colu
     return typed.withColumn(output, reasons_from_types(is_empty, spec)).drop(VARIANT_COL, TYPES_COL)
 
 
-def price_is_text(text: Column) -> Column:
+def price_is_text(df: DataFrame, text: Column) -> Column:
     """True when a strict-JSON object carries price as a JSON string."""
-    return F.coalesce(variant_type(strict_variant(text), "price") == "STRING", F.lit(False))
+    return F.coalesce(variant_type(strict_variant(df, text), "price") == "STRING", F.lit(False))
 
 
 # ---------------------------------------------------------------- unwrapping
 
-def unwrap_payload(text: Column) -> Column:
-    """Plain record text from a plain, double-encoded or ``{schema, payload}`` value.
+def unwrap_payload(df: DataFrame, text: Column) -> Column:
+    """For rows of ``df``: plain record text from a plain, double-encoded or ``{schema, payload}`` value.
 
     A value that is a JSON string yields the decoded string; an object whose
     ``payload`` member is a string yields that member; anything else is unchanged.
     """
-    v = strict_variant(text)
+    v = strict_variant(df, text)
     kind = json_kind(v)
     payload_t = variant_type(v, "payload")
     return (F.when(kind == "STRING", F.variant_get(v, "$", "string"))

@@ -95,14 +95,16 @@ def resume_from_commits(messages: DataFrame, checkpoints: DataFrame, topic: str,
                         checkpoint: str | None = None) -> DataFrame:
     """Messages of ``topic`` at or beyond their partition's committed offset.
 
-    The commit table holds one row per partition, so it is broadcast by size;
-    partitions without a commit keep every message.
+    The commits (one per partition of the topic) become a filter that Parquet
+    understands, so what was processed before isn't read again. Partitions without a
+    commit keep every message.
     """
-    commits = latest_commits(checkpoints, checkpoint, topic).select("partition", "resume_offset")
-    msgs = messages.where(F.col("topic") == topic)
-    joined = msgs.join(F.broadcast(commits), "partition", "left")
-    keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
-    return joined.where(keep).drop("resume_offset")
+    commits = latest_commits(checkpoints, checkpoint, topic).select("partition", "resume_offset").collect()
+    wanted = [(F.col("partition") == r["partition"]) & (F.col("offset") >= r["resume_offset"]) for r in commits]
+    wanted.append(~F.col("partition").isin([r["partition"] for r in commits]))
+    while len(wanted) > 1:  # joined in pairs, so that many partitions make no deep expression
+        wanted = [a | b for a, b in zip(wanted[::2], wanted[1::2])] + wanted[len(wanted) & ~1:]
+    return messages.where(F.col("topic") == topic).where(wanted[0])
 
 
 def validation_summary(copies: DataFrame) -> DataFrame:

@@ -161,10 +161,9 @@ def replay_dead_letters(dead: DataFrame, spec: RecordSpec = PRODUCT_SPEC,
     'recovered' when no reason is left; the fields are parsed from the repaired text.
     """
     latest = latest_attempts(dead)
-    staged = latest.withColumn("_text", J.unwrap_payload(J.as_text("value")))
+    staged = latest.withColumn("_text", J.unwrap_payload(latest, J.as_text("value")))
     typed = J.with_json_types(staged, F.col("_text"), spec)
-    v = F.col(J.VARIANT_COL)
-    fixed_strings = {f.name: repair(f.name, F.try_variant_get(v, f"$.{f.name}", "string"))
+    fixed_strings = {f.name: repair(f.name, J.member(f.name, "string"))
                      for f in spec.fields if f.kind == "string"}
     is_empty = F.col("_text").isNull() | (F.length("_text") == 0)
     checked = typed.withColumn("reasons", J.reasons_from_types(is_empty, spec, fixed_strings))

@@ -48,7 +48,7 @@ def parse_records(df: DataFrame, text: Column | None = None, spec: RecordSpec =
     cols = [F.col(c) for c in keep] + J.record_columns(PARSED, spec, price_type)
     if with_corrupt:
         present = text.isNotNull() & (F.length(text) > 0)
-        corrupt = present & (F.col(f"{PARSED}.{J.CORRUPT}").isNotNull() | J.price_is_text(text) | ~J.is_json_object(text))
+        corrupt = present & (F.col(f"{PARSED}.{J.CORRUPT}").isNotNull() | J.price_is_text(df, text) | ~J.is_json_object(text))
         cols.append(corrupt.alias("corrupt"))
     return parsed.select(*cols)
 
@@ -74,7 +74,7 @@ def cast_fields(df: DataFrame, casts: dict[str, str]) -> DataFrame:
 def unwrap_payloads(df: DataFrame, text: Column | None = None, output: str = "payload") -> DataFrame:
     """Normalise plain, double-encoded and ``{schema, payload}`` values to plain record text."""
     text = J.as_text("value") if text is None else text
-    return df.withColumn(output, J.unwrap_payload(text))
+    return df.withColumn(output, J.unwrap_payload(df, text))
 
 
 def split_frames(df: DataFrame, value: str = "value") -> DataFrame:
@@ -147,9 +147,9 @@ def decode_framed_avro(df: DataFrame, schemas: dict[int, str], spec: RecordSpec
     return decoded.select("topic", "partition", "offset", "schema_id", f"{PARSED}.*")
 
 
-def body_is_object(text: Column) -> Column:
-    """True when the text is a strict JSON object."""
-    return F.coalesce(J.is_object(J.strict_variant(text)), F.lit(False))
+def body_is_object(df: DataFrame, text: Column) -> Column:
+    """True for rows of ``df`` whose text is a strict JSON object."""
+    return F.coalesce(J.is_object(J.strict_variant(df, text)), F.lit(False))
 
 
 def preview_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:

@@ -14,9 +14,9 @@ from shelfsearch.operators import quality, records
 from shelfsearch.operators.embedding import HashingEmbedder, embed_text
 from shelfsearch.operators.enrich import TAGS_LABEL, enrich_content, product_keywords
 from shelfsearch.plans import topic_jobs
-from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, documents, ingest_documents
+from shelfsearch.plans.ingest import by_message, documents, ingest_documents, store_documents
 from shelfsearch.sinks.files import append_collection, latest_version, publish_topic, write_version
-from shelfsearch.sources.tables import materialize, read_table, run_dir, spread
+from shelfsearch.sources.tables import collection_dir, materialize, read_table, run_dir, spread
 from shelfsearch.plans import topic_sql
 from shelfsearch.plans.topic_sql import VALID_RECORDS_SQL, hash_vector_expr
 from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_SPEC
@@ -121,11 +121,11 @@ def enrich_content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_documents(docs: DataFrame, tags: DataFrame) -> DataFrame:
-    """Stored documents whose product has a usable tag that is newer than the document, with the tags as ``keywords``."""
+    """Stored documents whose product has a usable tag that is newer than the document, with the tags as ``keywords`` and the newest tag's time."""
     usable = tags.where(F.length(normalise_tag(F.col("tag"))) > 0)
     newest = usable.groupBy("store_id", "product_id").agg(F.max("updated_at").alias("_tagged_at"))
     tagged = newest.join(product_keywords(tags), ["store_id", "product_id"])
-    return docs.join(tagged, ["store_id", "product_id"]).where("_tagged_at > ingested_at").drop("_tagged_at", "n_keywords")
+    return docs.join(tagged, ["store_id", "product_id"]).where("_tagged_at > ingested_at").drop("n_keywords")
 
 
 def refresh_enriched_documents_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -141,23 +141,20 @@ def refresh_enriched_documents_job(spark: SparkSession, tables_dir: str, root: s
     sentence = F.concat(render_sentence(), F.lit(TAGS_LABEL), F.array_join("keywords", ", "))
     model = HashingEmbedder()
     made = embed_text(stale.withColumn("content", sentence), model).withColumns(
-        {"model_id": F.lit(model.model_id), "ingested_at": F.greatest(F.current_timestamp(), F.col("ingested_at"))})
+        {"model_id": F.lit(model.model_id), "ingested_at": F.greatest(F.current_timestamp(), F.col("_tagged_at"))})
     fresh = materialize(made.select(docs.columns), "refreshed")
     kept = docs.join(fresh.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
     write_version(kept.unionByName(fresh), root, int(path.split("version=")[1].split("/")[0]) + 1 if path else 1)
     return fresh.select("doc_id", "content", "vector", "model_id")
 
 
-def ingest_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest with each sentence enriched by keywords before embedding; appended to a collection."""
+def ingest_enriched_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest with each sentence enriched by keywords before embedding; appended to the collection at ``target``."""
     parsed = topic_jobs.parse_records_job(spark, tables_dir)
     keywords = product_keywords(read_table(spark, tables_dir, "product_tags"))
     enriched = enrich_content(parsed, keywords).drop("content")
-    docs = documents(enriched, HashingEmbedder(), content=F.col("enriched")).select(*DOCUMENT_COLUMNS)
-    target = os.path.join(run_dir(spark, "ingest-enriched"), "collection")
-    append_collection(docs, target)
-    return spark.read.parquet(target).select(*DOCUMENT_COLUMNS)
-
+    docs = documents(enriched, HashingEmbedder(), content=F.col("enriched"))
+    return by_message(store_documents(docs, target or collection_dir(spark, "ingest-enriched"), DEFAULT_MODEL_ID))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

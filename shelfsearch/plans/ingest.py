@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions.text import render_sentence
 from shelfsearch.operators.embedding import HashingEmbedder, embed_column
 from shelfsearch.operators.records import only_topic, parse_records
+from shelfsearch.sinks.files import append_collection, exists
 from shelfsearch.spec import PRODUCT_FIELDS, PRODUCT_TOPIC
 
 #: Columns of a stored document that name its message, and the message's own columns.
@@ -41,33 +42,50 @@ def ingest_documents(messages: DataFrame, embedder=None, topic: str | None = PRO
     return documents(parsed_events(messages, topic), embedder).select(*DOCUMENT_COLUMNS)
 
 
-def stored_documents(messages: DataFrame, embedder=None, topic: str | None = PRODUCT_TOPIC) -> DataFrame:
-    """Documents of every message of ``topic`` in the layout of a searchable collection.
+def stored_layout(docs: DataFrame, model_id: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Embedded documents with ``doc_id`` and message position in the columns of a searchable collection."""
+    return docs.select("doc_id", *PRODUCT_FIELDS, "content", "vector", F.lit(model_id).alias("model_id"),
+                       *[F.col(old).alias(new) for new, old in SOURCE_POSITION.items()], F.current_timestamp().alias("ingested_at"), *extra)
+
 
-    ``doc_id`` is unique and rises with (partition, offset); redelivered copies
-    are documents of their own. ``model_id`` and the source position travel with each.
+def store_documents(docs: DataFrame, target: str, model_id: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Append embedded documents to the collection at ``target``; returns those that this call added.
+
+    Nothing is merged. Ids are unique over all calls, as each goes on above the
+    greatest stored one; two calls at the same time need a target each.
     """
+    spark = docs.sparkSession
+    start = 0
+    if exists(spark, target):
+        greatest = spark.read.schema("doc_id long").parquet(target).agg(F.max("doc_id")).first()[0]
+        start = 0 if greatest is None else greatest + 1
+    made = stored_layout(docs.withColumn("doc_id", F.lit(start) + F.monotonically_increasing_id()), model_id, extra)
+    append_collection(made, target)
+    return spark.read.schema(made.schema).parquet(target).where(F.col("doc_id") >= start)
+
+
+def ingest_messages(messages: DataFrame, target: str, embedder=None, topic: str | None = PRODUCT_TOPIC) -> DataFrame:
+    """Parse, render and embed every message of ``topic`` into the collection at ``target``; returns what was added."""
     embedder = embedder or HashingEmbedder()
-    ordered = parsed_events(messages, topic).repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    return stored_layout(documents(ordered.withColumn("doc_id", F.monotonically_increasing_id()), embedder), embedder.model_id)
+    return store_documents(documents(parsed_events(messages, topic), embedder), target, embedder.model_id)
 
 
 def streamed_documents(messages: DataFrame, embedder=None, topic: str = PRODUCT_TOPIC) -> DataFrame:
-    """As ``stored_documents``, without a shuffle, so that it also runs on a stream.
+    """Documents of every message of ``topic`` in the stored layout, row by row, so that it also runs on a stream.
 
     ``doc_id`` is made of the partition and the offset; redelivered copies share it.
     """
     embedder = embedder or HashingEmbedder()
-    doc_id = F.shiftleft(F.col("partition").cast("long"), 48).bitwiseOR(F.col("offset"))
-    return stored_layout(documents(parsed_events(messages, topic), embedder).withColumn("doc_id", doc_id), embedder.model_id)
+    return stored_layout(documents(parsed_events(messages, topic), embedder).withColumn("doc_id", log_place("partition", "offset")),
+                         embedder.model_id)
 
 
-def stored_layout(docs: DataFrame, model_id: str) -> DataFrame:
-    """Embedded documents with ``doc_id`` and message position in the columns of a searchable collection."""
-    return docs.select("doc_id", *PRODUCT_FIELDS, "content", "vector", F.lit(model_id).alias("model_id"),
-                       *[F.col(old).alias(new) for new, old in SOURCE_POSITION.items()], F.current_timestamp().alias("ingested_at"))
+def log_place(partition: str = "source_partition", offset: str = "source_offset") -> Column:
+    """Partition and offset as one number that rises with them."""
+    return F.shiftleft(F.col(partition).cast("long"), 48).bitwiseOR(F.col(offset))
 
 
-def by_message(stored: DataFrame) -> DataFrame:
+def by_message(stored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Stored documents under the names of their messages' positions."""
-    return stored.withColumnsRenamed(SOURCE_POSITION).select(*DOCUMENT_COLUMNS)
+    columns = [*DOCUMENT_COLUMNS[:3], *extra, *DOCUMENT_COLUMNS[3:]]
+    return stored.withColumnsRenamed(SOURCE_POSITION).select(*columns)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators import quality
 from shelfsearch.operators.embedding import HashingEmbedder
-from shelfsearch.plans.ingest import documents
-from shelfsearch.sinks.files import append_collection
+from shelfsearch.plans.ingest import documents, store_documents
 from shelfsearch.sources.generate import derive_product_events, generate_records
 from shelfsearch.sources.tables import read_table, run_dir
-from shelfsearch.spec import PRODUCT_FIELDS
+from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS
 
 ALERT_THRESHOLD = 100
 
@@ -45,10 +44,10 @@ def dead_letter_alerts_job(spark: SparkSession, tables_dir: str, threshold: int
     return stored
 
 
-def replay_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_dead_letters_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Repair and revalidate rejected messages; recovered ones go on to ingest.
 
-    Recovered records are embedded and appended to a collection folder; those
+    Recovered records are embedded and appended to the collection at ``target``; those
     still dead are written back as dead letters with their attempt raised by one.
     """
     out = run_dir(spark, "replay-dead-letters")
@@ -56,7 +55,7 @@ def replay_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     quality.replay_dead_letters(dead_letter_table(spark, tables_dir)).write.parquet(replayed_path)
     replayed = spark.read.parquet(replayed_path)
     recovered = replayed.where(F.col("status") == "recovered").select("topic", "partition", "offset", *PRODUCT_FIELDS)
-    append_collection(documents(recovered, HashingEmbedder()), os.path.join(out, "collection"))
+    store_documents(documents(recovered, HashingEmbedder()), target or os.path.join(out, "collection"), DEFAULT_MODEL_ID)
     quality.still_dead_letters(replayed).write.parquet(os.path.join(out, "dead_letters"))
     return replayed.select("topic", "partition", "offset", "status", "reasons", *PRODUCT_FIELDS)
 

@@ -12,7 +12,7 @@ from shelfsearch.operators import archive, quality, records
 from shelfsearch.operators.embedding import HashingEmbedder, embed_or_error
 from shelfsearch.plans.ingest import documents, parsed_events, rendered, stored_layout
 from shelfsearch.plans.topic_jobs import CHECKPOINT_NAME, product_messages
-from shelfsearch.sinks.files import append_collection, attempt_path, committed
+from shelfsearch.sinks.files import append_collection, attempt_path, committed, exists
 from shelfsearch.sources.tables import materialize, read_table, run_dir
 from shelfsearch.sources.topics import read_topic_stream
 from shelfsearch.spec import ENVELOPE_COLUMNS, POSITION, PRODUCT_TOPIC
@@ -73,23 +73,31 @@ def ingest_across_restarts_job(spark: SparkSession, tables_dir: str, target: str
     """What each of three runs of one stream ingest adds: two deliveries of the topic, then nothing new.
 
     The first delivery is what was committed before, the second all later
-    messages. The runs share target and checkpoint, so each reads only new files.
+    messages. They arrive in an inbox beside the checkpoint, each once. All runs share target and
+    checkpoint, so each reads only new files, and calling the job again adds nothing.
     """
     out = run_dir(spark, "ingest-across-restarts")
-    target, checkpoint, inbox = target or os.path.join(out, "collection"), checkpoint or os.path.join(out, "_checkpoint"), os.path.join(out, "inbox")
+    target, checkpoint = target or os.path.join(out, "collection"), checkpoint or os.path.join(out, "_checkpoint")
+    inbox = f"{checkpoint.rstrip('/')}-inbox"
     commits = archive.latest_commits(read_table(spark, tables_dir, "stream_checkpoints"), CHECKPOINT_NAME, PRODUCT_TOPIC)
     arrived = product_messages(spark, tables_dir).join(commits.select("partition", "resume_offset"), "partition", "left")
     early = F.coalesce(F.col("offset") < F.col("resume_offset"), F.lit(False))
-    added, known = [], None
+
+    def stored_files() -> DataFrame:
+        files = spark.read.parquet(target).select(F.col("_metadata.file_path").alias("file")).distinct()
+        return materialize(files, "stored-files")
+    known = stored_files() if exists(spark, os.path.join(inbox, "delivery=2")) else None
+    added = []
     for run, delivery in enumerate([arrived.where(early), arrived.where(~early), None], 1):
-        if delivery is not None:
-            delivery.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(inbox)
+        part = os.path.join(inbox, f"delivery={run}")
+        if delivery is not None and not exists(spark, part):
+            delivery.select(*ENVELOPE_COLUMNS).write.parquet(part)
         run_to_end(ingest_stream(read_topic_stream(spark, inbox), target, checkpoint))
         stored = spark.read.parquet(target).select("source_partition", "source_offset", F.col("_metadata.file_path").alias("file"))
         new = stored if known is None else stored.join(known, "file", "left_anti")
         added.append(materialize(new.groupBy(F.lit(run).alias("run"), F.col("source_partition").alias("partition")).agg(
             F.count("*").alias("n_documents"), F.min("source_offset").alias("min_offset"), F.max("source_offset").alias("max_offset")), "added"))
-        known = materialize(stored.select("file").distinct(), "stored-files")
+        known = stored_files()
     return added[0].unionByName(added[1]).unionByName(added[2])
 
 

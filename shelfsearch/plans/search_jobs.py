@@ -18,10 +18,9 @@ from shelfsearch.operators import index as ix
 from shelfsearch.operators.embedding import HashingEmbedder, UnicodeHashingEmbedder, embed_queries
 from shelfsearch.operators.search import project_hits, semantic_search, top_k_by_dot
 from shelfsearch.operators.similarity import modal_width, near_duplicate_pairs
-from shelfsearch.plans.ingest import stored_documents
-from shelfsearch.sinks.files import append_collection
-from shelfsearch.sources.collection import read_collection, searchable_rows
-from shelfsearch.sources.tables import read_table, run_dir, spread
+from shelfsearch.plans.ingest import ingest_messages, log_place
+from shelfsearch.sources.collection import open_for_search, read_collection, searchable_rows
+from shelfsearch.sources.tables import collection_dir, read_table, run_dir, spread
 from shelfsearch.spec import DEFAULT_DIM, DEFAULT_MODEL_ID
 
 HITS = ["query_id", "rank", "doc_id", "score"]
@@ -81,7 +80,7 @@ def product_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The display fields travel with the candidates out of the single scan of the
     collection, so no join back to the collection is needed.
     """
-    corpus = spread(searchable_collection(spark, tables_dir).select("doc_id", "vector", *DISPLAY_FIELDS))
+    corpus = spread(open_for_search(collection(spark, tables_dir)).select("doc_id", "vector", *DISPLAY_FIELDS))
     hits = semantic_search(corpus, request_vectors(spark, tables_dir), payload=DISPLAY_FIELDS)
     return project_hits(hits, DISPLAY_FIELDS)
 
@@ -418,9 +417,11 @@ select query_id, n_exact, n_found, n_found / least(5, n_exact) as recall from f
 
 def ingest_and_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the product topic into a new collection and answer every search request from it."""
-    target = os.path.join(run_dir(spark, "ingest-and-search"), "collection")
-    append_collection(stored_documents(read_table(spark, tables_dir, "product_messages"), HashingEmbedder()), target)
+    target = collection_dir(spark, "ingest-and-search")
+    ingest_messages(read_table(spark, tables_dir, "product_messages"), target)
     fields = ["source_partition", "source_offset", "product_id", "brandName", "articleType", "price", "store_id", "season", "ageGroup"]
-    hits = semantic_search(read_collection(spark, target), request_vectors(spark, tables_dir), payload=fields, decimals=6)
+    # Equal scores are ordered by the place in the log.
+    corpus = open_for_search(read_collection(spark, target, only_searchable=False)).withColumn("doc_id", log_place())
+    hits = semantic_search(corpus, request_vectors(spark, tables_dir), payload=fields, decimals=6)
     return hits.select("query_id", "rank", F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
                        "score", *fields[2:])

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.embedding import HashingEmbedder
-from shelfsearch.plans.ingest import stored_documents
+from shelfsearch.plans.ingest import ingest_messages
 from shelfsearch.plans.topic_jobs import MESSAGES_TABLE, messages
-from shelfsearch.sinks.files import append_collection
 from shelfsearch.sources.tables import run_dir, table_path
 from shelfsearch.sources.topics import read_topic_stream
 from shelfsearch.streaming.ingest import ingest_stream, run_to_end
@@ -57,7 +56,7 @@ def ingest_throughput_report_job(spark: SparkSession, tables_dir: str, embedder=
         counted = CountingEmbedder(embedder or HashingEmbedder(), calls)
         if mode == "batch":
             start = time.perf_counter()
-            append_collection(stored_documents(messages(spark, tables_dir), counted), target)
+            ingest_messages(messages(spark, tables_dir), target, counted)
             seconds = time.perf_counter() - start
         else:
             query = ingest_stream(read_topic_stream(spark, table_path(tables_dir, MESSAGES_TABLE)), target, os.path.join(out, "_checkpoint"), counted)

@@ -17,12 +17,12 @@ from shelfsearch.functions import json as J
 from shelfsearch.operators import archive, quality, records
 from shelfsearch.operators.embedding import HashingEmbedder
 from shelfsearch.operators.history import value_periods
-from shelfsearch.plans.ingest import DOCUMENT_COLUMNS, by_message, documents, parsed_events, rendered, stored_documents
+from shelfsearch.plans.ingest import by_message, documents, ingest_messages, parsed_events, rendered, store_documents
 from shelfsearch.plans.topic_sql import PARSED_SQL, VALIDATION_SQL
-from shelfsearch.sinks.files import append_collection, publish_topic
-from shelfsearch.sources.tables import materialize, read_table, run_dir, spread, table_path
+from shelfsearch.sinks.files import publish_topic
+from shelfsearch.sources.tables import collection_dir, materialize, read_table, run_dir, spread, table_path
 from shelfsearch.sources.topics import read_topic_batch
-from shelfsearch.spec import PRODUCT_FIELDS, PRODUCT_TOPIC, UPDATES_TOPIC
+from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_TOPIC, UPDATES_TOPIC
 
 FRAMED_TOPIC_TABLE = "framed_messages"
 AVRO_TOPIC_TABLE = "avro_messages"
@@ -126,40 +126,35 @@ def preview_rows_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 # ---------------------------------------------------------------- ingest
 
-def _append_and_read(spark: SparkSession, df: DataFrame, job: str, partition_by=None) -> DataFrame:
-    target = os.path.join(run_dir(spark, job), "collection")
-    append_collection(df, target, partition_by=partition_by)
-    return spark.read.parquet(target)
+def ingest_batch_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Embed every product_events message and append the documents to the collection at ``target`` (else a new one)."""
+    return by_message(ingest_messages(messages(spark, tables_dir), target or collection_dir(spark, "ingest-batch")))
 
 
-def ingest_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embed every product_events message and append the documents to a collection folder."""
-    docs = stored_documents(messages(spark, tables_dir), HashingEmbedder())
-    return by_message(_append_and_read(spark, docs, "ingest-batch"))
+def unwrapped_updates(archive: DataFrame) -> DataFrame:
+    """Records of the mixed topic, whose values may be double-encoded or wrapped."""
+    updates = records.only_topic(archive, UPDATES_TOPIC)
+    return records.parse_records(updates, text=J.unwrap_payload(updates, J.as_text("value")))
 
 
-def ingest_mixed_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embed the mixed topic after unwrapping double-encoded and wrapped values."""
-    upd = records.only_topic(messages(spark, tables_dir), UPDATES_TOPIC)
-    parsed = records.parse_records(upd, text=J.unwrap_payload(J.as_text("value")))
-    docs = documents(parsed, HashingEmbedder()).select(*DOCUMENT_COLUMNS)
-    return _append_and_read(spark, docs, "ingest-mixed").select(*DOCUMENT_COLUMNS)
+def ingest_mixed_topic_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Embed the mixed topic after unwrapping double-encoded and wrapped values; append to the collection at ``target``."""
+    docs = documents(unwrapped_updates(messages(spark, tables_dir)), HashingEmbedder())
+    return by_message(store_documents(docs, target or collection_dir(spark, "ingest-mixed"), DEFAULT_MODEL_ID))
 
 
-def ingest_framed_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strip frames, embed JSON bodies, and set bad frames aside with their bytes."""
+def ingest_framed_topic_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Strip frames, embed JSON bodies into the collection at ``target``, and set bad frames aside with their bytes."""
     out = run_dir(spark, "ingest-framed")
     framed = records.split_frames(messages(spark, tables_dir, FRAMED_TOPIC_TABLE))
-    accepted = F.col("framed") & records.body_is_object(F.col("body"))
+    accepted = F.col("framed") & records.body_is_object(framed, F.col("body"))
     staged = framed.withColumn("accepted", accepted)
     staged.where(~F.col("accepted")).select("topic", "partition", "offset", "key", "value", "timestamp") \
         .write.mode("append").parquet(os.path.join(out, "dead_letters"))
     good = staged.where(F.col("accepted"))
     parsed = records.parse_records(good, text=F.col("body"), keep=("topic", "partition", "offset", "schema_id"))
-    cols = ["topic", "partition", "offset", "schema_id", *PRODUCT_FIELDS, "content", "vector"]
-    docs = documents(parsed, HashingEmbedder()).select(*cols)
-    append_collection(docs, os.path.join(out, "collection"))
-    return spark.read.parquet(os.path.join(out, "collection")).select(*cols)
+    stored = store_documents(documents(parsed, HashingEmbedder()), target or os.path.join(out, "collection"), DEFAULT_MODEL_ID, ("schema_id",))
+    return by_message(stored, ("schema_id",))
 
 
 # ---------------------------------------------------------------- validation

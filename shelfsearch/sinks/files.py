@@ -27,6 +27,12 @@ def append_collection(df: DataFrame, target: str, fmt: str = "parquet", options:
     w.save(target)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if a table was ever written to ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def attempt_path(root: str, prefix: str, number: int) -> str:
     """A new folder for one attempt at writing ``prefix=number`` under ``root``.
 

@@ -65,7 +65,10 @@ def derive_product_events(events: DataFrame, spec: RecordSpec = PRODUCT_SPEC) ->
         if f.kind == "string":
             h = md5_prefix_int(F.concat(F.lit(f"{f.name}:"), F.col("product_id").cast("string")))
             strings[f.name] = pick(f.values, h)
-    utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("ts")).cast("timestamp")
+    # Put together from day and time of day, so that no time zone of the session takes part.
+    ts = F.col("ts").cast("timestamp_ntz")
+    seconds = F.unix_date(ts.cast("date")) * F.lit(86_400) + F.hour(ts) * 3600 + F.minute(ts) * 60
+    utc = F.timestamp_micros(((seconds + F.date_part(F.lit("SECOND"), ts)) * 1_000_000).cast("long"))
     return base.withColumns(strings).select(
         "event_id", *spec.names,
         F.col("event_id").cast("string").alias("key"), F.col("event_id").alias("offset"),

@@ -47,6 +47,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def collection_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the collection of a job that was given none."""
+    return os.path.join(run_dir(spark, job), "collection")
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write a table to a new folder of this run and read it back.
 

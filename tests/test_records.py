@@ -85,14 +85,14 @@ def test_price_rounds_to_float(parsed):
 
 def test_render_sample_and_all_null(spark):
     df = spark.createDataFrame(
-        [(17, 196444, 71.13, "extra large", "adult", "female", "summer", "fashion", "Carrow & Finch", "black", "t-shirt McQueen"),
+        [(17, 311902, 38.07, "extra large", "adult", "female", "summer", "fashion", "Carrow & Finch", "black", "t-shirt McQueen"),
          (None, None, None, None, None, None, None, None, None, None, None),
          (1, 2, 20.0, None, None, None, None, None, None, "blue", None)],
         "store_id int, product_id int, price float, size string, ageGroup string, gender string, season string, "
         "fashionType string, brandName string, baseColor string, articleType string")
     got = [r[0] for r in df.select(render_sentence()).collect()]
     assert got[0] == ("Extra Large Adult Female Summer Fashion Carrow & Finch Black T-shirt Mcqueen , "
-                      "Price: 71.13 , Store Number: 17 , Product Id: 196444")
+                      "Price: 38.07 , Store Number: 17 , Product Id: 311902")
     assert got[1] == ", Price:  , Store Number:  , Product Id: "
     assert got[2] == "Blue , Price: 20.0 , Store Number: 1 , Product Id: 2"
 
@@ -188,3 +188,15 @@ def test_dead_letters_can_be_monitored_and_replayed_again(spark):
     for attempt in (2, 3):
         dead = quality.still_dead_letters(quality.replay_dead_letters(dead))
         assert sorted((r["offset"], r["attempt"]) for r in dead.collect()) == [(1, attempt), (2, attempt)]
+
+
+def test_repeated_keys_need_no_earlier_check(spark):
+    """Each user of the strict reader works in a session that has checked nothing before."""
+    wrapped = '{"schema":1,"schema":2,"payload":"x"}'
+    for use, want in [(lambda df: records.unwrap_payloads(df).select("payload"), "x"),
+                      (lambda df: df.select(records.body_is_object(df, F.col("value").cast("string"))), True),
+                      (lambda df: records.parse_records(df, keep=(), with_corrupt=True).select("corrupt"), True),
+                      (lambda df: quality.validate_records(df).select(F.size("reasons")), 12)]:
+        value = '{"price":"1","price":"2"}' if want is True else wrapped
+        df = spark.newSession().createDataFrame([(msg(value),)], "value binary")
+        assert use(df).first()[0] == want

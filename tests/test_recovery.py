@@ -54,6 +54,8 @@ def test_restarts_store_each_message_once(spark, sf0001, tmp_path):
     assert set(first) <= {p for p, o in lag.items() if o is not None}
     assert rows_of(spark.read.parquet(target).select("source_partition", "source_offset")) == rows_of(events.select("partition", "offset"))
     assert read_collection(spark, target).where("doc_id is not null").count() == events.count()
+    assert recovery_jobs.ingest_across_restarts_job(spark, sf0001, target, str(tmp_path / "checkpoint")).count() == 0
+    assert spark.read.parquet(target).count() == events.count()
 
 
 class _Model:
