@@ -11,16 +11,18 @@ from shelfsearch.functions import json as J
 from shelfsearch.functions.text import normalise_tag, render_sentence
 from shelfsearch.operators import collection as coll_ops
 from shelfsearch.operators import quality, records
-from shelfsearch.operators.embedding import HashingEmbedder, embed_text
+from shelfsearch.operators.embedding import HashingEmbedder, embed_column, embed_text
 from shelfsearch.operators.enrich import TAGS_LABEL, enrich_content, product_keywords
 from shelfsearch.plans import topic_jobs
-from shelfsearch.plans.ingest import by_message, documents, ingest_documents, store_documents
+from shelfsearch.plans.ingest import by_message, documents, ingest_documents, store_documents, stored_layout
 from shelfsearch.sinks.files import append_collection, latest_version, publish_topic, write_version
+from shelfsearch.sinks.merged import merge, read_merged
 from shelfsearch.sources.tables import collection_dir, materialize, read_table, run_dir, spread
 from shelfsearch.plans import topic_sql
 from shelfsearch.plans.topic_sql import VALID_RECORDS_SQL, hash_vector_expr
 from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS, PRODUCT_SPEC
 
+KEYS = ["store_id", "product_id"]
 COLLECTION_COLUMNS = ["doc_id", *PRODUCT_FIELDS, "content", "vector", "model_id",
                       "source_topic", "source_partition", "source_offset"]
 
@@ -74,26 +76,63 @@ def append_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*COLLECTION_COLUMNS)
 
 
-def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def newest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest valid event of each store and product, with its position and time."""
     valid = quality.apply_error_policy(topic_jobs.validated_messages(spark, tables_dir), "skip")
-    return records.parse_records(valid, keep=("topic", "partition", "offset", "timestamp"))
-
-
-def upsert_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge valid events into the collection so each store and product keeps its newest row."""
-    current = collection(spark, tables_dir).select(
-        "store_id", "product_id", F.lit("current").alias("origin"), "doc_id", "source_partition", "source_offset",
-        F.col("ingested_at").alias("_time"), F.lit(0).alias("_prio"),
-        F.col("doc_id").alias("_tb1"), F.lit(0).cast("long").alias("_tb2"))
-    changes = _changes(spark, tables_dir).select(
-        "store_id", "product_id", F.lit("change").alias("origin"), F.lit(None).cast("long").alias("doc_id"),
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        F.col("timestamp").alias("_time"), F.lit(1).alias("_prio"),
-        F.col("partition").cast("long").alias("_tb1"), F.col("offset").alias("_tb2"))
-    merged = coll_ops.upsert_latest(current, changes, ["store_id", "product_id"])
-    cols = ["store_id", "product_id", "origin", "doc_id", "source_partition", "source_offset"]
-    path = write_version(merged.select(*cols), os.path.join(run_dir(spark, "upsert"), "collection"), 1)
-    return spark.read.parquet(path)
+    parsed = records.parse_records(valid, keep=("topic", "partition", "offset", "timestamp"))
+    return coll_ops.latest_per_key(parsed, KEYS, ["timestamp", "partition", "offset"], [c for c in parsed.columns if c not in KEYS])
+
+
+#: What orders the rows of a product: time, changes before stored rows of the same time, then position or id.
+_ORDER = {"_time": "as_of", "_prio": "(origin = 'change')::int", "_tb1": "case when origin = 'change' then source_partition else doc_id end",
+          "_tb2": "case when origin = 'change' then source_offset else 0 end"}
+
+
+def _ordered(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(rule) for name, rule in _ORDER.items()})
+
+
+def upsert_documents(changes: DataFrame, root: str, embedder=None) -> list[int]:
+    """Merge documents into the collection at ``root`` so that each store and product keeps its newest one.
+
+    ``changes`` has the stored columns, ``origin`` and ``as_of`` (its time). Those that
+    aren't newer than what is stored are left out, so repeated changes write nothing.
+    Only documents that win and have no vector yet are embedded. New documents get ids
+    above all others. Returns the rewritten buckets.
+    """
+    spark, embedder = changes.sparkSession, embedder or HashingEmbedder()
+    stored = read_merged(spark, root)
+    if stored is not None:
+        newest = _ordered(stored).select(*KEYS, F.struct(*_ORDER).alias("_stored"))
+        changes = (_ordered(changes).join(newest, KEYS, "left").where(F.col("_stored").isNull() | (F.struct(*_ORDER) > F.col("_stored")))
+                   .select(changes.columns))
+    greatest = (changes if stored is None else stored).agg(F.max("doc_id")).first()[0] or 0
+
+    def resolve(before: DataFrame | None, new: DataFrame) -> DataFrame:
+        columns = new.columns
+        before = new.limit(0) if before is None else before
+        won = coll_ops.upsert_latest(_ordered(before.select(columns)), _ordered(new), KEYS).select(columns)
+        lacking = F.col("vector").isNull() & (F.col("origin") == "change")
+        made = won.withColumn("_made", embed_column(F.when(lacking, F.col("content")), embedder))
+        return made.withColumns({"vector": F.coalesce("vector", "_made"), "doc_id": F.coalesce(
+            "doc_id", F.lit(greatest + 1) + F.monotonically_increasing_id())}).drop("_made")
+    return merge(changes, root, KEYS, resolve)
+
+
+def upsert_collection_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge valid events into the collection at ``target`` so each store and product keeps its newest document.
+
+    A new target starts from the stored product collection. Running the job again changes nothing.
+    """
+    root = target or collection_dir(spark, "upsert")
+    events = newest_events(spark, tables_dir).withColumns(
+        {"content": render_sentence(), "vector": F.lit(None).cast("array<float>"), "doc_id": F.lit(None).cast("long")})
+    changes = stored_layout(events, DEFAULT_MODEL_ID, ("timestamp",)).withColumnRenamed("timestamp", "as_of").withColumn("origin", F.lit("change"))
+    if read_merged(spark, root) is None:
+        changes = changes.unionByName(collection(spark, tables_dir).withColumns({"as_of": F.col("ingested_at"), "origin": F.lit("current")}))
+    upsert_documents(changes, root)
+    return read_merged(spark, root).select("store_id", "product_id", "origin", F.when(F.col("origin") == "current", F.col("doc_id")).alias("doc_id"),
+                                           "source_partition", "source_offset")
 
 
 def publish_topic_job(spark: SparkSession, tables_dir: str, topic: str = "product_events_replay") -> DataFrame:

@@ -178,10 +178,10 @@ select topic, "partition", "offset", {', '.join(field_exprs('ptxt'))}
 from p where len({reasons_expr('txt')}) = 0
 """
 
-_VALID_TIMED = VALID_RECORDS_SQL.replace('select topic, "partition", "offset",', 'select topic, "partition", "offset", "timestamp",', 1)
+VALID_TIMED_SQL = VALID_RECORDS_SQL.replace('select topic, "partition", "offset",', 'select topic, "partition", "offset", "timestamp",', 1)
 
 LATEST_STATE_SQL = f"""
-with d as (select distinct store_id, product_id, count, price, "partition", "offset", "timestamp" from ({_VALID_TIMED}))
+with d as (select distinct store_id, product_id, count, price, "partition", "offset", "timestamp" from ({VALID_TIMED_SQL}))
 select store_id, product_id,
        arg_max(count, ("timestamp", "partition", "offset")) as count,
        arg_max(price, ("timestamp", "partition", "offset")) as price,
@@ -314,7 +314,7 @@ select topic, "partition", "offset", {FIELDS}, content, {hash_vector_expr('conte
 """
 
 NEWEST_DOCUMENTS_SQL = f"""
-with v as (select * from ({_VALID_TIMED})),
+with v as (select * from ({VALID_TIMED_SQL})),
 r as (select *, row_number() over (partition by store_id, product_id
                                    order by "timestamp" desc, "partition" desc, "offset" desc) as rn from v),
 c as (select *, {sentence_expr()} as content from r where rn = 1)
