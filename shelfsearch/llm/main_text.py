@@ -9,7 +9,7 @@ minimum cut between two terminals (Boykov et al. 2001), found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -22,42 +22,54 @@ from shelfsearch.sources.tables import read_table
 #: Elements whose text stays inside the block around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose text is never page text.
-UNSEEN = frozenset("head script style template noscript iframe object svg canvas select option textarea button".split())
+#: Elements whose text is never page text. All of them need an end tag, unlike the head around some.
+UNSEEN = frozenset("title script style template noscript iframe object svg canvas select datalist textarea button".split())
+#: Elements that are lines of the part of the page around them, not parts of their own.
+LINES = frozenset("h1 h2 h3 h4 h5 h6 li dt dd pre address figcaption".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Evidence for content (above 0) or boilerplate (below) that an element gives all text inside it.
 ELEMENT_EVIDENCE = {"article": 6.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0,
                     "dialog": -12.0, "header": -3.0}
 #: The same for words in an element's class, id or role.
 NAMED_BOILERPLATE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|gdpr|menu|modal|nav\w*|newsletter|"
-    r"notice|overlay|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|"
+    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|gdpr|menu|modal|nav\w*|newsletter|"
+    r"notice|overlay|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|"
     r"complementary|contentinfo|search)($|[\s_-])", re.I)
+NAMED_COMMENTS = re.compile(r"(^|[\s_-])(comments?|comment-?list|disqus|replies)($|[\s_-])", re.I)
 #: Names that say what a page has beside the text, such as has-sidebar, and not what the element is.
 NAMED_LAYOUT = re.compile(r"(^|[\s_-])(has|with|without|no)[_-]\S*", re.I)
 NAMED_CONTENT = re.compile(r"(^|[\s_-])(article\w*|content|entry|main|post|post-?body|story|text)($|[\s_-])", re.I)
 NAMED_EVIDENCE = (-12.0, 3.0)
+#: What an element with a boilerplate name, or a form, must hold of the page's text to be its wrapper, and its greatest share of links.
+WRAPPER_SHARE, WRAPPER_LINKS = 0.5, 0.3
+#: The same for comments, which can be longer than the text they are about.
+COMMENTS_SHARE = 0.95
 #: Cost of a border between neighbouring blocks: anywhere, and more inside one container.
 BORDER, BORDER_INSIDE = 0.5, 1.0
 
 
 @dataclass
 class Element:
-    """An open element: the evidence for text in it, and how much of that comes from forms and from boilerplate names."""
+    """An element of the page: its place in the tree, the evidence that it gives to text inside, and what it holds."""
 
     tag: str
-    container: int
-    evidence: float
-    forms: float
-    names: float
+    parent: int
+    part: int
+    evidence: float = 0.0
+    #: Evidence against its text that a wrapper of the article doesn't give: from being a form, from its name.
+    form: float = 0.0
+    name: float = 0.0
+    comments: bool = False
+    chars: int = 0
+    linked: int = 0
+    articles: int = 0
 
 
 @dataclass
 class Block:
-    """Text of one block with what speaks for its being content, and the container that it stands in."""
+    """Text of one block and the element that it stands in."""
 
-    container: int
-    evidence: float
+    element: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -71,21 +83,23 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [Element("", 0, 0.0, 0.0, 0.0)]
-        self.containers = self.links = 0
+        self.elements = [Element("", 0, 0)]
+        self.open = [0]
+        self.links = 0
         self.unseen: str | None = None
         self.block: Block | None = None
 
+    def _inside(self, tag: str) -> bool:
+        return any(self.elements[i].tag == tag for i in self.open)
+
     def _clear(self, names: bool) -> None:
-        """Drops what forms, and names if asked for, say against the open elements: they wrap the page's article."""
-        if self.open[-1].forms or names and self.open[-1].names:
-            for e in self.open:
-                e.evidence -= e.forms + (e.names if names else 0.0)
-                e.forms, e.names = 0.0, 0.0 if names else e.names
+        """The open elements wrap the page's article, so neither forms nor, if asked for, names speak against them."""
+        for element in (self.elements[i] for i in self.open):
+            element.form = 0.0
+            if names and not element.comments:
+                element.name = 0.0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.unseen == "head" and tag == "body":
-            self.unseen = None
         if self.unseen:
             return
         if tag in UNSEEN:
@@ -99,24 +113,26 @@ class _Blocks(HTMLParser):
         if tag in VOID or tag in ("p", "html"):
             return
         # Comments and teasers can be articles too, but hold neither the main element nor an article with the page's heading.
-        if tag in ("article", "main") or tag == "h1" and any(e.tag == "article" for e in self.open):
+        if tag in ("article", "main") or tag == "h1" and self._inside("article"):
             self._clear(names=tag != "article")
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        evidence = ELEMENT_EVIDENCE.get(tag, 0.0)
-        if tag == "header" and any(e.tag == "article" for e in self.open):
-            evidence = 0.0
+        number, parent = len(self.elements), self.open[-1]
+        element = Element(tag, parent, self.elements[parent].part if tag in LINES else number, articles=int(tag in ("article", "main")))
+        if tag == "form":
+            element.form = ELEMENT_EVIDENCE[tag]
+        elif tag != "header" or not self._inside("article"):
+            element.evidence = ELEMENT_EVIDENCE.get(tag, 0.0)
         if any(k == "hidden" for k, _ in attrs):
-            evidence += NAMED_EVIDENCE[0]
-        names = 0.0
+            element.evidence += NAMED_EVIDENCE[0]
         if named and tag not in ("body", "article", "main"):
-            if NAMED_BOILERPLATE.search(NAMED_LAYOUT.sub(" ", named)):
-                names = NAMED_EVIDENCE[0]
+            plain = NAMED_LAYOUT.sub(" ", named)
+            element.comments = bool(NAMED_COMMENTS.search(plain))
+            if element.comments or NAMED_BOILERPLATE.search(plain):
+                element.name = NAMED_EVIDENCE[0]
             elif NAMED_CONTENT.search(named):
-                evidence += NAMED_EVIDENCE[1]
-        self.containers += 1
-        outer = self.open[-1]
-        self.open.append(Element(tag, self.containers, outer.evidence + evidence + names,
-                                 outer.forms + (ELEMENT_EVIDENCE["form"] if tag == "form" else 0.0), outer.names + names))
+                element.evidence += NAMED_EVIDENCE[1]
+        self.elements.append(element)
+        self.open.append(number)
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -129,7 +145,7 @@ class _Blocks(HTMLParser):
             return
         self.block = None
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
+            if self.elements[self.open[i]].tag == tag:
                 del self.open[i:]
                 break
 
@@ -139,17 +155,36 @@ class _Blocks(HTMLParser):
         if self.block is None:
             if data.isspace():
                 return
-            self.block = Block(self.open[-1].container, self.open[-1].evidence)
+            self.block = Block(self.open[-1])
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
             self.block.linked += len(data)
 
 
-def _leaning(block: Block, text: str) -> float:
-    """Log odds that a block is content: its place, length, punctuation and share of link text."""
-    words = text.count(" ") + 1
-    return (block.evidence + min(words, 40) / 20 + (0.5 if text[-1:] in ".!?:\"'»”" else -0.5)
+def _evidence(elements: list[Element], blocks: list[tuple[Block, str]]) -> list[float]:
+    """What speaks for or against text in each element, all elements around it included.
+
+    A name or a form doesn't speak against an element that holds most of the page's text,
+    unless that is mostly links or the page has an article elsewhere.
+    """
+    for block, text in blocks:
+        elements[block.element].chars += len(text)
+        elements[block.element].linked += min(block.linked, len(text))
+    for e in reversed(elements[1:]):
+        outer = elements[e.parent]
+        outer.chars, outer.linked, outer.articles = outer.chars + e.chars, outer.linked + e.linked, outer.articles + e.articles
+    page, out = elements[0], [0.0]
+    for e in elements[1:]:
+        share = COMMENTS_SHARE if e.comments else WRAPPER_SHARE
+        wraps = e.chars >= share * page.chars and e.linked <= WRAPPER_LINKS * e.chars and e.articles == page.articles
+        out.append(out[e.parent] + e.evidence + (0.0 if wraps else e.form + e.name))
+    return out
+
+
+def _leaning(evidence: float, block: Block, text: str, words: int) -> float:
+    """Log odds that a block is content: its place, the words of its part of the page, punctuation and share of link text."""
+    return (evidence + min(words, 40) / 20 + (0.5 if text[-1:] in ".!?:\"'»”" else -0.5)
             - 4 * block.linked / max(1, len(text)) - 0.5)
 
 
@@ -228,15 +263,20 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     blocks = [(b, t) for b in parser.blocks if (t := b.text())]
+    evidence = _evidence(parser.elements, blocks)
+    parts = [parser.elements[b.element].part for b, _ in blocks]
+    words = Counter()
+    for part, (_, text) in zip(parts, blocks):
+        words[part] += text.count(" ") + 1
     borders, last = [], {}
-    for i, (block, _) in enumerate(blocks):
+    for i, part in enumerate(parts):
         if i:
-            borders.append((i - 1, i, BORDER_INSIDE if blocks[i - 1][0].container == block.container else BORDER))
-        before = last.get(block.container)
+            borders.append((i - 1, i, BORDER_INSIDE if parts[i - 1] == part else BORDER))
+        before = last.get(part)
         if before is not None and before < i - 1:
             borders.append((before, i, BORDER_INSIDE))
-        last[block.container] = i
-    labels = minimum_cut([_leaning(b, t) for b, t in blocks], borders)
+        last[part] = i
+    labels = minimum_cut([_leaning(evidence[b.element], b, t, words[part]) for part, (b, t) in zip(parts, blocks)], borders)
     return " ".join(t for (_, t), content in zip(blocks, labels) if content)
 
 
