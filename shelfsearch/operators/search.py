@@ -33,6 +33,9 @@ SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
 #: Says which corpus rows (first table) may answer which queries (second): a matrix of rows by queries.
 Eligible = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 
+#: Scores corpus rows (first) for all queries of a set: a matrix of rows by queries.
+Scorer = Callable[[pd.DataFrame, "QuerySet"], np.ndarray]
+
 CANDIDATE_SCHEMA = "query_pos long, query_id long, doc_id long, score double"
 
 
@@ -114,7 +117,7 @@ class QuerySet:
 def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim: int, id_col: str,
                     vec_col: str, list_col: str | None, exclude_same_id: bool,
                     payload: tuple[str, ...] = (), decimals: int | None = None, one_per: str | None = None,
-                    eligible: Eligible | None = None, within: str | None = None) -> Iterator[pd.DataFrame]:
+                    eligible: Eligible | None = None, within: str | None = None, scorer: Scorer | None = None) -> Iterator[pd.DataFrame]:
     nq = len(qs.ids)
     run_c = np.zeros(0, dtype=np.int64)
     run_i = np.zeros(0, dtype=np.int64)
@@ -129,11 +132,10 @@ def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim:
             continue
         for lo in range(0, len(pdf), step):
             part = pdf.iloc[lo:lo + step]
-            V = vectors_of(part[vec_col], dim)
             ids = part[id_col].to_numpy(dtype=np.int64)
             rows = np.arange(seen, seen + len(part), dtype=np.int64)
             seen += len(part)
-            S = sequential_dot(V, qs.vectors)
+            S = scorer(part, qs) if scorer else sequential_dot(vectors_of(part[vec_col], dim), qs.vectors)
             if decimals is not None:
                 S = np.round(S, decimals) + 0.0
             if qs.allowed is not None:
@@ -193,7 +195,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                  broadcast_bytes: int = BROADCAST_BYTES,
                  payload: tuple[str, ...] | list[str] = (), decimals: int | None = None, one_per: str | None = None,
                  eligible: Eligible | None = None, terms: tuple[str, ...] = (), facts: tuple[str, ...] = (),
-                 within: str | None = None) -> DataFrame:
+                 within: str | None = None, scorer: Scorer | None = None) -> DataFrame:
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
@@ -206,7 +208,8 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     column of which each value is hit once at most, by its best row;
     ``within`` names one whose smaller value then wins between equal ids and scores.
     ``eligible`` sees the query columns ``terms`` and the corpus columns
-    ``facts`` and says which rows may answer which queries.
+    ``facts`` and says which rows may answer which queries. ``scorer`` replaces the
+    dot product by another score of the same columns.
     """
     spark = corpus.sparkSession
     payload = tuple(dict.fromkeys([*payload, *([one_per] if one_per and one_per != id_col else []), *([within] if within else [])]))
@@ -221,7 +224,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
         shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim, n_lists))
 
         def run(batches):
-            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within)
+            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
         cands = rows.mapInPandas(run, schema)
     else:
         # Every corpus block meets every query block; each pair keeps its own top k.
@@ -234,7 +237,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                 for found, ask in zip(batch["_rows"], batch["_asking"]):
                     yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
                                                query_set(pd.DataFrame.from_records(list(ask)), dim, n_lists),
-                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within)
+                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
         cands = pairs.select("_rows", "_asking").mapInPandas(run, schema)
     order = [F.col("score").desc(), F.col("doc_id").asc(), *([F.col(within).asc()] if within else [])]
     if one_per:
