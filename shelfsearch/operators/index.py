@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsearch.operators.search import sequential_dot, vectors_of
+from shelfsearch.operators.search import BLOCK_ROWS, CANDIDATE_SCHEMA, query_set, score_partition, sequential_dot, vectors_of
+from shelfsearch.sources.tables import materialize
 
 ASSIGN_SCHEMA = "list_id int, score double"
 
@@ -117,12 +118,13 @@ def lloyd_step(vectors: DataFrame, C: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return counts, means
 
 
-def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 100,
+def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1000,
                     tol: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """k-means over unit-scaled ``vector`` rows until the centroids are a fixed point.
 
     Returns (centroids as float32, member counts). No list is left empty: an
-    empty list is moved to the row farthest from its centroid.
+    empty list is moved to the row farthest from its centroid. If no fixed point
+    is found in ``max_iter`` passes, that is an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -155,6 +157,8 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
             C = new_c
             if shift < tol and not len(empty):
                 break
+        else:
+            raise RuntimeError(f"no fixed point of {k} centroids after {max_iter} passes")
         counts, _ = lloyd_step(work, C)
         return C.astype(np.float32), counts.astype(np.int64)
     finally:
@@ -244,3 +248,32 @@ def lists_reaching(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarr
 
     udf = F.pandas_udf(more, "array<int>")
     return queries.withColumn(output, udf(F.col(vec_col), F.col(floor_col), F.col(skip_col)))
+
+
+def _list_blocks(rows: DataFrame, key: str, name: str, block_rows: int) -> DataFrame:
+    """The rows of each list gathered in blocks of about ``block_rows``: ``list_id, name``."""
+    sizes = rows.groupBy("list_id").count()  # one row a list
+    block = F.pmod(F.xxhash64(key), F.ceil(F.col("count") / block_rows))
+    return (rows.join(F.broadcast(sizes), "list_id").groupBy("list_id", block.alias("_block"))
+            .agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "list_id"])).alias(name)).drop("_block"))
+
+
+def search_lists(indexed: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``query_id, rank, doc_id, score``: per query, the best documents of the lists that its ``probe`` names.
+
+    Documents and queries meet by their list, so no query is compared with documents of
+    other lists. Both sides of a large list are cut into blocks.
+    """
+    asked = materialize(queries.select(F.monotonically_increasing_id().alias("pos"), F.col("query_id").cast("long").alias("qid"),
+                                       F.col("vector").alias("qvec"), F.explode("probe").alias("list_id")), "askers")
+    pairs = (_list_blocks(indexed.select("list_id", "doc_id", "vector"), "doc_id", "_rows", block_rows)
+             .join(_list_blocks(asked, "pos", "_asking", block_rows), "list_id"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for found, asking in zip(batch["_rows"], batch["_asking"]):
+                yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
+                                           query_set(pd.DataFrame.from_records(list(asking)), dim), k, dim, "doc_id", "vector")
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
+    return (pairs.select("_rows", "_asking").mapInPandas(run, CANDIDATE_SCHEMA).withColumn("rank", F.row_number().over(best).cast("int"))
+            .where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score"))

@@ -105,17 +105,16 @@ def vectors_of(series: pd.Series, dim: int) -> np.ndarray:
 
 @dataclass
 class QuerySet:
-    """Collected query vectors, with optional per-query allowed list ids and other columns."""
+    """Collected query vectors, with the other columns of the query rows."""
 
     pos: np.ndarray        # internal position of each query row
     ids: np.ndarray        # caller's query id (int64)
     vectors: np.ndarray    # (nq, dim) float64
-    allowed: np.ndarray | None = None  # (nq, n_lists) bool
     rows: pd.DataFrame | None = None   # all columns of the query rows
 
 
 def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim: int, id_col: str,
-                    vec_col: str, list_col: str | None, exclude_same_id: bool,
+                    vec_col: str, exclude_same_id: bool = False,
                     payload: tuple[str, ...] = (), decimals: int | None = None, one_per: str | None = None,
                     eligible: Eligible | None = None, within: str | None = None, scorer: Scorer | None = None) -> Iterator[pd.DataFrame]:
     nq = len(qs.ids)
@@ -138,9 +137,6 @@ def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim:
             S = scorer(part, qs) if scorer else sequential_dot(vectors_of(part[vec_col], dim), qs.vectors)
             if decimals is not None:
                 S = np.round(S, decimals) + 0.0
-            if qs.allowed is not None:
-                lists = part[list_col].to_numpy(dtype=np.int64)
-                S[~qs.allowed[:, lists].T] = -np.inf
             if exclude_same_id:
                 S[ids[:, None] == qs.ids[None, :]] = -np.inf
             if eligible is not None:
@@ -170,14 +166,9 @@ def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim:
         yield out
 
 
-def query_set(pdf: pd.DataFrame, dim: int, n_lists: int = 0) -> QuerySet:
-    """Rows ``pos, qid, qvec`` (and ``allowed`` list ids, if the search is limited to lists)."""
-    allow = None
-    if "allowed" in pdf:
-        allow = np.zeros((len(pdf), n_lists), dtype=bool)
-        for j, lists in enumerate(pdf["allowed"].values):
-            allow[j, np.asarray(lists, dtype=np.int64)] = True
-    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), allow, pdf)
+def query_set(pdf: pd.DataFrame, dim: int) -> QuerySet:
+    """Rows ``pos, qid, qvec`` and whatever else a search needs of its queries."""
+    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), pdf)
 
 
 def in_blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
@@ -190,7 +181,6 @@ def in_blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFram
 def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
                  id_col: str = "doc_id", vec_col: str = "vector",
                  query_id: str = "query_id", query_vec: str = "vector",
-                 allowed: str | None = None, list_col: str | None = None, n_lists: int = 0,
                  exclude_same_id: bool = False,
                  broadcast_bytes: int = BROADCAST_BYTES,
                  payload: tuple[str, ...] | list[str] = (), decimals: int | None = None, one_per: str | None = None,
@@ -199,9 +189,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
-    apart query rows that share an id. ``allowed`` names an array column of
-    list ids per query and ``list_col`` the corpus list column: only rows of an
-    allowed list are scored (approximate search). ``exclude_same_id`` skips
+    apart query rows that share an id. ``exclude_same_id`` skips
     corpus rows whose id equals the query id (self-matches). ``payload`` names
     corpus columns carried with each hit, so showing hits needs no second scan.
     ``decimals`` rounds scores before they are compared. ``one_per`` names a
@@ -214,17 +202,15 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     spark = corpus.sparkSession
     payload = tuple(dict.fromkeys([*payload, *([one_per] if one_per and one_per != id_col else []), *([within] if within else [])]))
     cols = [F.monotonically_increasing_id().alias("pos"), F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qvec")]
-    if allowed:
-        cols.append(F.col(allowed).alias("allowed"))
     asked = materialize(queries.select(*cols, *terms), "queries")
-    wanted = list(dict.fromkeys([vec_col, *([list_col] if list_col else []), *payload, *facts]))
+    wanted = list(dict.fromkeys([vec_col, *payload, *facts]))
     rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
     schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
     if asked.count() * max(dim, 1) * 8 <= broadcast_bytes:
-        shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim, n_lists))
+        shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim))
 
         def run(batches):
-            return score_partition(batches, shared.value, k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
+            return score_partition(batches, shared.value, k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
         cands = rows.mapInPandas(run, schema)
     else:
         # Every corpus block meets every query block; each pair keeps its own top k.
@@ -236,8 +222,8 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
             for batch in batches:
                 for found, ask in zip(batch["_rows"], batch["_asking"]):
                     yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
-                                               query_set(pd.DataFrame.from_records(list(ask)), dim, n_lists),
-                                               k, dim, id_col, vec_col, list_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
+                                               query_set(pd.DataFrame.from_records(list(ask)), dim),
+                                               k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
         cands = pairs.select("_rows", "_asking").mapInPandas(run, schema)
     order = [F.col("score").desc(), F.col("doc_id").asc(), *([F.col(within).asc()] if within else [])]
     if one_per:

@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsearch.functions.json import record_json
 from shelfsearch.operators import quality
+from shelfsearch.operators.drift import THRESHOLD, day_summaries, field_drift
 from shelfsearch.operators.embedding import HashingEmbedder
+from shelfsearch.operators.records import parse_records
+from shelfsearch.operators.spelling import misspelt_fields, with_repairs
 from shelfsearch.plans.ingest import documents, store_documents
+from shelfsearch.plans.topic_jobs import validated_messages
 from shelfsearch.sources.generate import derive_product_events, generate_records
-from shelfsearch.sources.tables import read_table, run_dir
-from shelfsearch.spec import DEFAULT_MODEL_ID, PRODUCT_FIELDS
+from shelfsearch.sources.tables import materialize, read_table, run_dir
+from shelfsearch.spec import DEFAULT_MODEL_ID, POSITION, PRODUCT_FIELDS
 
 ALERT_THRESHOLD = 100
 
@@ -60,6 +65,32 @@ def replay_dead_letters_job(spark: SparkSession, tables_dir: str, target: str |
     return replayed.select("topic", "partition", "offset", "status", "reasons", *PRODUCT_FIELDS)
 
 
+def repair_misspelt_events_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every misspelt value of rejected product events, with the allowed value that repairs it, if one is near enough.
+
+    Events that the repairs make valid are appended to the collection at ``target``; the
+    others go to the dead letters with their bytes and reasons.
+    """
+    out = run_dir(spark, "repair-misspelt")
+    rejected = materialize(validated_messages(spark, tables_dir).where("not valid").dropDuplicates(POSITION), "rejected")
+    repairs = materialize(misspelt_fields(rejected), "repairs")
+    repaired = materialize(with_repairs(parse_records(rejected, keep=POSITION), repairs), "repaired")
+    checked = quality.validate_records(repaired, text=record_json()).where("valid").drop("reasons", "valid")
+    store_documents(documents(checked, HashingEmbedder()), target or os.path.join(out, "collection"), DEFAULT_MODEL_ID)
+    recovered = checked.select(*POSITION, F.lit("recovered").alias("status"))
+    tried = repairs.join(recovered, POSITION, "left").withColumn("status", F.coalesce("status", F.lit("dead")))
+    dead = rejected.join(tried.where("status = 'dead'").select(POSITION).distinct(), POSITION, "left_semi")
+    quality.dead_letters(dead).write.parquet(os.path.join(out, "dead_letters"))
+    return tried.select("partition", "offset", "field", "original", "repaired", "distance", "status")
+
+
+def monitor_field_drift_job(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Per day and field: how far the values of valid product events are from those of all earlier days."""
+    valid = quality.apply_error_policy(validated_messages(spark, tables_dir), "skip")
+    events = parse_records(valid, keep=(*POSITION, "timestamp")).dropDuplicates(POSITION)
+    return field_drift(materialize(day_summaries(events), "day-summaries"), threshold)
+
+
 def derive_product_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in product events and their envelope, derived from the shared events table."""
     return derive_product_events(read_table(spark, tables_dir, "events"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsearch.functions.text import normalise_text
@@ -19,8 +19,9 @@ from shelfsearch.operators.embedding import HashingEmbedder, UnicodeHashingEmbed
 from shelfsearch.operators.search import project_hits, semantic_search, top_k_by_dot
 from shelfsearch.operators.similarity import modal_width, near_duplicate_pairs
 from shelfsearch.plans.ingest import ingest_messages, log_place
+from shelfsearch.sinks.files import exists
 from shelfsearch.sources.collection import open_for_search, read_collection, searchable_rows
-from shelfsearch.sources.tables import collection_dir, read_table, run_dir, spread
+from shelfsearch.sources.tables import collection_dir, materialize, read_table, run_dir, spread
 from shelfsearch.spec import DEFAULT_DIM, DEFAULT_MODEL_ID
 
 HITS = ["query_id", "rank", "doc_id", "score"]
@@ -107,7 +108,7 @@ def search_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     from shelfsearch.operators.embedding import embed_text
     corpus = embed_text(docs, emb, input="text").where(F.col("vector").isNotNull()).select("doc_id", "vector")
-    corpus = _stored(spark, corpus, "document-vectors")
+    corpus = materialize(corpus, "document-vectors")
     requests = read_table(spark, tables_dir, "search_requests")
     queries = embed_queries(requests, emb)
     return semantic_search(corpus, queries).select(*HITS)
@@ -131,13 +132,6 @@ def all_pairs_topk_embeddings_job(spark: SparkSession, tables_dir: str) -> DataF
     return hits.select(F.col("query_id").alias("vec_id"), "rank", F.col("doc_id").alias("neighbor_id"), "score")
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table once to the shared folder and read it back (cuts lineage)."""
-    path = os.path.join(run_dir(spark, name), "data")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------- index
 
 def _centroids(spark: SparkSession, tables_dir: str):
@@ -147,94 +141,78 @@ def _centroids(spark: SparkSession, tables_dir: str):
     return C, pdf["list_id"].to_numpy(dtype=np.int64)
 
 
-def _indexed_collection(spark: SparkSession, coll: DataFrame, C, ids, name: str) -> DataFrame:
-    """The searchable collection with its list, written partitioned by ``list_id``."""
-    assigned = ix.assign_lists(coll, C, ids)
-    path = os.path.join(run_dir(spark, name), "collection")
-    assigned.write.partitionBy("list_id").parquet(path)
-    return spark.read.parquet(path)
+def write_lists(assigned: DataFrame, path: str) -> DataFrame:
+    """Documents written by ``list_id``; each list gets as many files as its size needs, a small one a single file."""
+    assigned.hint("rebalance", "list_id").write.partitionBy("list_id").parquet(path)
+    return assigned.sparkSession.read.parquet(path)
 
 
 def assign_vector_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every searchable document's nearest index list by dot product with the fixed centroids."""
     C, ids = _centroids(spark, tables_dir)
-    indexed = _indexed_collection(spark, searchable_collection(spark, tables_dir), C, ids, "assign-lists")
-    return indexed.select("doc_id", "list_id", "score")
+    assigned = ix.assign_lists(searchable_collection(spark, tables_dir), C, ids)
+    return write_lists(assigned, collection_dir(spark, "assign-lists")).select("doc_id", "list_id", "score")
+
 
+def _list_sizes(indexed: DataFrame, ids: np.ndarray) -> np.ndarray:
+    size_of = {r["list_id"]: r["count"] for r in indexed.groupBy("list_id").count().collect()}
+    return np.array([size_of.get(int(i), 0) for i in ids], dtype=np.int64)
 
-def _ann(spark: SparkSession, indexed: DataFrame, queries: DataFrame, C, ids, budget: int) -> DataFrame:
-    sizes_pdf = indexed.groupBy("list_id").count().toPandas()
-    size_of = dict(zip(sizes_pdf["list_id"].astype(int), sizes_pdf["count"].astype(int)))
-    sizes = np.array([size_of.get(int(i), 0) for i in ids], dtype=np.int64)
-    probed = ix.probe_lists(queries.where(F.col("vector").isNotNull()), C, ids, sizes, budget)
-    probed = _stored(spark, probed.select("query_id", "vector", "probe"), "ann-probes")
-    lists = [r[0] for r in probed.select(F.explode("probe")).distinct().collect()]
-    corpus = indexed.where(F.col("list_id").isin(lists)).select("doc_id", "vector", "list_id")
-    hits = top_k_by_dot(corpus, probed, k=5, allowed="probe", list_col="list_id", n_lists=int(ids.max()) + 1)
-    return hits.select(*HITS)
 
+def vector_search_ann_job(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
+    """Approximate top five: score only documents of the nearest lists, up to a budget of 100.
 
-def vector_search_ann_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate top five: score only documents of the nearest lists, up to a budget of 100."""
+    ``index`` holds the documents by list; it is built on the first call and only read by later ones.
+    """
     C, ids = _centroids(spark, tables_dir)
-    indexed = _indexed_collection(spark, searchable_collection(spark, tables_dir), C, ids, "ann-index")
-    return _ann(spark, indexed, request_vectors(spark, tables_dir), C, ids, ANN_BUDGET)
+    index = index or collection_dir(spark, "ann-index")
+    if exists(spark, index):
+        indexed = spark.read.parquet(index)
+    else:
+        indexed = write_lists(ix.assign_lists(searchable_collection(spark, tables_dir), C, ids), index)
+    queries = request_vectors(spark, tables_dir).where(F.col("vector").isNotNull())
+    return ix.search_lists(indexed, ix.probe_lists(queries, C, ids, _list_sizes(indexed, ids), ANN_BUDGET))
+
 
+def build_vector_index_job(spark: SparkSession, tables_dir: str, n_lists: int = 32, index: str | None = None) -> DataFrame:
+    """Cluster the searchable vectors (unit-scaled) into 32 lists; write centroids and collection under ``index``.
 
-def build_vector_index_job(spark: SparkSession, tables_dir: str, n_lists: int = 32) -> DataFrame:
-    """Cluster the searchable vectors (unit-scaled) into 32 lists; write centroids and collection."""
-    coll = searchable_collection(spark, tables_dir)
-    C, counts = ix.train_centroids(coll.select("vector"), n_lists)
-    out = run_dir(spark, "build-index")
-    pdf = __import__("pandas").DataFrame({"list_id": np.arange(n_lists, dtype=np.int32),
-                                          "centroid": [[float(x) for x in c] for c in C],
-                                          "size": counts.astype(np.int64)})
-    cents = spark.createDataFrame(pdf, "list_id int, centroid array<float>, size long")
-    cents.write.parquet(os.path.join(out, "centroids"))
-    ix.assign_lists(coll, C, np.arange(n_lists), metric="distance", unit=True) \
-        .write.partitionBy("list_id").parquet(os.path.join(out, "collection"))
-    return spark.read.parquet(os.path.join(out, "centroids"))
+    An index that is there already is returned as it is.
+    """
+    index = index or os.path.join(run_dir(spark, "build-index"), "index")
+    centroids = os.path.join(index, "centroids")
+    if not exists(spark, centroids):
+        coll = searchable_collection(spark, tables_dir)
+        C, counts = ix.train_centroids(coll.select("vector"), n_lists)
+        write_lists(ix.assign_lists(coll, C, np.arange(n_lists), metric="distance", unit=True), os.path.join(index, "collection"))
+        rows = [(i, [float(x) for x in c], int(n)) for i, (c, n) in enumerate(zip(C, counts))]
+        spark.createDataFrame(rows, "list_id int, centroid array<float>, size long").coalesce(1).write.parquet(centroids)
+    return spark.read.parquet(centroids)
 
 
-def vector_search_ann_trained_job(spark: SparkSession, tables_dir: str, n_lists: int = 32) -> DataFrame:
-    """Top five per request from an index this job trains, reading only lists that can matter.
+def vector_search_ann_trained_job(spark: SparkSession, tables_dir: str, n_lists: int = 32, index: str | None = None) -> DataFrame:
+    """Top five per request from a trained index, reading only lists that can matter.
 
     A first pass reads the nearest lists up to the candidate budget. Each list's
     radius bounds the score of all its members, so a second pass reads only
     the unread lists whose bound reaches the query's fifth score so far. Every
     document that could enter the top five is scored, so ties resolve as in
-    exact search; the saving is the lists left unread.
+    exact search; the saving is the lists left unread. An existing ``index`` is used as it is.
     """
-    coll = searchable_collection(spark, tables_dir)
-    C, counts = ix.train_centroids(coll.select("vector"), n_lists)
-    ids = np.arange(n_lists, dtype=np.int64)
-    assigned = ix.assign_lists(coll.select("doc_id", "vector"), C, ids, metric="distance", unit=True)
-    path = os.path.join(run_dir(spark, "ann-trained-index"), "collection")
-    assigned.write.partitionBy("list_id").parquet(path)
-    indexed = spark.read.parquet(path)
+    index = index or os.path.join(run_dir(spark, "ann-trained"), "index")
+    trained = build_vector_index_job(spark, tables_dir, n_lists, index).orderBy("list_id").toPandas()
+    C, ids = np.stack(trained["centroid"].map(np.asarray)), trained["list_id"].to_numpy(np.int64)
+    indexed = spark.read.parquet(os.path.join(index, "collection"))
     radius = ix.list_radii(indexed, C, ids)
-    sizes = counts.astype(np.int64)
     queries = request_vectors(spark, tables_dir).where(F.col("vector").isNotNull())
-    probed = _stored(spark, ix.probe_lists(queries, C, ids, sizes, ANN_BUDGET).select("query_id", "vector", "probe"),
-                     "ann-trained-probes")
-    first = top_k_by_dot(indexed.select("doc_id", "vector", "list_id"), probed, k=5, allowed="probe",
-                         list_col="list_id", n_lists=n_lists).select(*HITS)
-    first = _stored(spark, first, "ann-trained-first")
+    probed = materialize(ix.probe_lists(queries, C, ids, trained["size"].to_numpy(np.int64), ANN_BUDGET).select("query_id", "vector", "probe"), "probes")
+    first = materialize(ix.search_lists(indexed, probed), "first-hits")
     floors = first.where(F.col("rank") == 5).select("query_id", F.col("score").alias("kth_score"))
     widened = ix.lists_reaching(probed.join(floors, "query_id", "left"), C, ids, radius)
-    widened = _stored(spark, widened.select("query_id", "vector", F.col("probe_more").alias("probe")),
-                      "ann-trained-widened")
-    lists = [r[0] for r in widened.select(F.explode("probe")).distinct().collect()]
-    if lists:
-        second = top_k_by_dot(indexed.where(F.col("list_id").isin(lists)).select("doc_id", "vector", "list_id"),
-                              widened, k=5, allowed="probe", list_col="list_id", n_lists=n_lists).select(*HITS)
-        both = first.unionByName(second)
-    else:
-        both = first
-    from pyspark.sql import Window
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+    second = ix.search_lists(indexed, widened.select("query_id", "vector", F.col("probe_more").alias("probe")))
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    return (first.unionByName(second).withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= 5)
+            .select("query_id", "rank", "doc_id", "score"))
 
 
 def ann_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,12 @@ def test_each_text_is_embedded_once(spark, tmp_path):
     assert embed_once(more, model, store)[1] == 1 and calls.value == 5
     assert embed_once(more, CountingEmbedder(HashingEmbedder(model_id="other"), calls), store)[1] == 5
     assert read_store(spark, store).count() == 10
+
+
+def test_catalogue_holds_each_product_once(spark, tables, tmp_path):
+    from shelfsearch.plans.catalogue_jobs import current_catalogue
+    docs = current_catalogue(spark, tables, str(tmp_path / "catalogue"), str(tmp_path / "dead"))
+    rows = docs.collect()
+    # Made-up events of all topics have the same times, so the topic decides, and a message beats a letter of its position.
+    assert sorted(r["product_id"] for r in rows) == list(range(200000, 200012)) and {r["source_topic"] for r in rows} == {"product_events"}
+    assert found(spark, docs)[0] == 200005 and spark.read.parquet(str(tmp_path / "dead")).count() == 0

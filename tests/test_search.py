@@ -196,3 +196,23 @@ def test_infinite_elements_push_no_hit_out(spark):
     for size in (0, 1 << 20):
         hits = top_k_by_dot(corpus, queries, k=6, dim=2, broadcast_bytes=size, payload=["vector"]).collect()
         assert sorted(r["doc_id"] for r in hits) == [0, 1, 2, 3, 4, 5]
+
+
+def test_lists_are_searched_from_a_stored_index(spark, sf0001, tmp_path):
+    from shelfsearch.plans import search_jobs
+    from tests.conftest import duckdb_rows, rows_of
+    index = str(tmp_path / "index")
+    want = duckdb_rows(sf0001, search_jobs.PROBED_HITS_SQL)
+    assert rows_of(search_jobs.vector_search_ann_job(spark, sf0001, index)) == want
+    files = sorted(str(p) for p in tmp_path.rglob("*.parquet"))
+    assert rows_of(search_jobs.vector_search_ann_job(spark, sf0001, index)) == want
+    assert sorted(str(p) for p in tmp_path.rglob("*.parquet")) == files and len(files) <= 64
+
+
+def test_only_documents_of_its_lists_are_scored_for_a_query(spark):
+    from shelfsearch.operators.index import search_lists
+    docs = spark.createDataFrame([(i, i % 4, [float(i)] * 2) for i in range(400)], "doc_id long, list_id int, vector array<float>")
+    queries = spark.createDataFrame([(1, [1.0, 0.0], [0, 2]), (2, [-1.0, 0.0], [3]), (3, [1.0, 1.0], [])], "query_id long, vector array<float>, probe array<int>")
+    for block_rows in (7, 1000):
+        got = sorted((r["query_id"], r["rank"], r["doc_id"]) for r in search_lists(docs, queries, k=3, dim=2, block_rows=block_rows).collect())
+        assert got == [(1, 1, 398), (1, 2, 396), (1, 3, 394), (2, 1, 3), (2, 2, 7), (2, 3, 11)]
