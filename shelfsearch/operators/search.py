@@ -202,19 +202,22 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     spark = corpus.sparkSession
     payload = tuple(dict.fromkeys([*payload, *([one_per] if one_per and one_per != id_col else []), *([within] if within else [])]))
     cols = [F.monotonically_increasing_id().alias("pos"), F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qvec")]
-    asked = materialize(queries.select(*cols, *terms), "queries")
+    asked = queries.select(*cols, *terms)
+    # One row more than fits tells whether the queries have to stay on the executors.
+    few = broadcast_bytes // (max(dim, 1) * 8)
+    collected = asked.limit(few + 1).toPandas()
     wanted = list(dict.fromkeys([vec_col, *payload, *facts]))
     rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
     schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
-    if asked.count() * max(dim, 1) * 8 <= broadcast_bytes:
-        shared = spark.sparkContext.broadcast(query_set(asked.toPandas(), dim))
+    if len(collected) <= few:
+        shared = spark.sparkContext.broadcast(query_set(collected, dim))
 
         def run(batches):
             return score_partition(batches, shared.value, k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
         cands = rows.mapInPandas(run, schema)
     else:
         # Every corpus block meets every query block; each pair keeps its own top k.
-        asking, n = in_blocks(asked, "pos", BLOCK_ROWS, "_asking")
+        asking, n = in_blocks(materialize(asked, "queries"), "pos", BLOCK_ROWS, "_asking")
         stored, _ = in_blocks(rows, id_col, BLOCK_ROWS, "_rows")
         pairs = stored.select("_rows", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_block")).join(asking, "_block")
 

@@ -200,3 +200,12 @@ def test_repeated_keys_need_no_earlier_check(spark):
         value = '{"price":"1","price":"2"}' if want is True else wrapped
         df = spark.newSession().createDataFrame([(msg(value),)], "value binary")
         assert use(df).first()[0] == want
+
+
+def test_derived_times_ignore_the_session_zone(spark):
+    from shelfsearch.sources.generate import derive_product_events
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    # Half past one UTC on the day when clocks there go back, a made-up event.
+    events = session.sql("select 1L as event_id, 2L as user_id, 3.5D as value, timestamp_ntz'2026-10-25 01:30:00.000001' as ts")
+    assert derive_product_events(events).select(F.unix_micros("timestamp")).first()[0] == 1792891800000001
