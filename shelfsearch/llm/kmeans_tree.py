@@ -170,9 +170,11 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
                 rows += [(query, packed_vector, b, visited[branch[visited] == b]) for b in np.unique(branch[visited]).tolist()]
             yield pd.DataFrame(rows, columns=["query", "packed", "branch", "leaves"])
 
-    blocks = _blocks(index, F.struct("ids", "packed", "leaf"), F.col("ids")[0], BLOCK_VECTORS, "vectors")
+    # Each block of vectors is a join key of its own, to which the branch's queries are sent.
+    blocks = materialize(_blocks(index, F.struct("ids", "packed", "leaf"), F.col("ids")[0], BLOCK_VECTORS, "vectors"), "vector-blocks")
     planned = packed.mapInPandas(plan, "query long, packed binary, branch int, leaves array<int>")
-    asking = _blocks(planned, F.struct("query", "packed", "leaves"), F.col("query"), BLOCK_QUERIES, "asking")
+    asking = _blocks(planned, F.struct("query", "packed", "leaves"), F.col("query"), BLOCK_QUERIES, "asking").drop("part")
+    asking = asking.join(blocks.select("branch", "part"), "branch")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -186,7 +188,7 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
         if held:
             yield _merged(held, k + 1)
 
-    hits = (blocks.join(asking, "branch").select("vectors", "asking").mapInPandas(compare, "query long, ids array<long>, score double")
+    hits = (blocks.join(asking, ["branch", "part"]).select("vectors", "asking").mapInPandas(compare, "query long, ids array<long>, score double")
             .select("query", "score", F.explode("ids").alias("found")))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))
     nearest = hits.withColumn("n", best).where(F.col("n") <= k + 1).groupBy("query").agg(
@@ -200,10 +202,10 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
 
 
 def _blocks(rows: DataFrame, row: Column, key: Column, size: int, name: str) -> DataFrame:
-    """The rows of each main branch in lists of about ``size``."""
+    """``branch, part, name``: the rows of each main branch in lists of about ``size``."""
     counts = rows.groupBy("branch").agg(F.ceil(F.count("*") / size).alias("parts"))
     return (rows.join(counts, "branch").groupBy("branch", F.pmod(F.xxhash64(key), F.col("parts")).alias("part"))
-            .agg(F.collect_list(row).alias(name)).drop("part"))
+            .agg(F.collect_list(row).alias(name)))
 
 
 def _best(vectors: list[dict], asking: list[dict], k: int) -> pd.DataFrame:
