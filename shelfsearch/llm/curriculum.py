@@ -18,6 +18,8 @@ from shelfsearch.sources.tables import materialize, read_table
 MAX_EPOCHS = 3
 #: Steps at which the cumulative words of each source are known exactly.
 STEPS = 1024
+#: Columns that a plan adds.
+PLANNED = ["size", "source_size", "target", "positions"]
 #: Sources up to which their table (8 KB each) is broadcast; beyond, Spark picks the join.
 BROADCAST_SOURCES = 2000
 
@@ -61,36 +63,24 @@ def _time(done: Column, tilt: Column) -> Column:
     return 2 * done / (start + F.sqrt(F.greatest(F.lit(0.0), start * start + 4 * tilt * done)))
 
 
-def plan_mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """Adds ``size, source_size, target, positions`` to every document.
-
-    positions holds a training time for each copy that the mix takes (none, if
-    it leaves the document out), at most ``max_epochs``. ``weigh`` adds
-    ``weight`` to a table of sources, and optionally ``tilt`` (-1 to 1: the
-    source's share falls or rises during training; by default light sources
-    come early and heavy ones late).
-
-    A document's place in its source comes from a hash of its id and text, so
-    reruns agree and equal rows are treated alike. The words before it are
-    exact at 1024 steps of that hash and interpolated between. This needs one
-    aggregate of sources and steps, no sort and no group in one task. Null is a
-    source of its own; texts without words take no place.
-    """
+def _planned(docs: DataFrame, weigh, max_epochs: int) -> DataFrame:
+    """``_doc`` (all columns of a document) with ``size, source_size, target, positions``."""
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11).cast("double") / float(1 << 53)
-    sized = docs.withColumns({"size": word_count(F.col("text")), "_place": place})
+    sized = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("source"), word_count(F.col("text")).alias("size"), place.alias("_place"))
     step = F.least(F.floor(F.col("_place") * STEPS), F.lit(STEPS - 1)).cast("int")
     steps = materialize(sized.groupBy("source", step.alias("step")).agg(F.sum("size").alias("words")), "source-steps")
-    by_step = steps.groupBy("source").agg(F.sum("words").alias("source_size"),
-                                          F.map_from_entries(F.collect_list(F.struct("step", "words"))).alias("at"))
+    by_step = steps.groupBy(F.col("source").alias("_source")).agg(F.map_from_entries(F.collect_list(F.struct("step", "words"))).alias("at"))
     counts = F.transform(F.sequence(F.lit(0), F.lit(STEPS - 1)), lambda i: F.coalesce(F.col("at")[i], F.lit(0)))
     # Running sums: the state keeps all sums so far; 1024 steps bound it.
     running = F.aggregate(counts, F.array(F.lit(0).cast("long")),
                           lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
-    sources = targets(weigh(by_step.select("source", "source_size", running.alias("before"))), max_epochs)
-    if "tilt" not in sources.columns:
+    # Shares are worked out over names and sizes alone, a few bytes for each source.
+    shares = targets(weigh(steps.groupBy("source").agg(F.sum("words").alias("source_size"))), max_epochs)
+    if "tilt" not in shares.columns:
         mean = F.avg("weight").over(Window.partitionBy(F.lit(1)))
-        sources = sources.withColumn("tilt", (F.col("weight") - mean) / (F.col("weight") + mean))
-    sources = materialize(sources.withColumnRenamed("source", "_source"), "sources")
+        shares = shares.withColumn("tilt", (F.col("weight") - mean) / (F.col("weight") + mean))
+    sources = materialize(shares.join(by_step, F.col("source").eqNullSafe(F.col("_source")))
+                          .select("_source", "source_size", "target", "tilt", running.alias("before")), "sources")
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
     at = F.floor(F.least(F.col("_place") * STEPS, F.lit(STEPS - 0.5))).cast("int")
@@ -103,17 +93,34 @@ def plan_mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS
     return (sized.join(sources, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_mark", low + inside * (high - low))
             .withColumn("positions", F.transform(taken, lambda m: _time(m / F.col("target"), F.col("tilt"))))
-            .select(*docs.columns, "size", "source_size", "target", "positions"))
+            .select("_doc", *PLANNED))
+
+
+def plan_mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """Adds ``size, source_size, target, positions`` to every document; columns of these names are replaced.
+
+    positions holds a training time for each copy that the mix takes (none, if
+    it leaves the document out), at most ``max_epochs``. ``weigh`` adds
+    ``weight`` to a table of sources, and optionally ``tilt`` (-1 to 1: the
+    source's share falls or rises during training; by default light sources
+    come early and heavy ones late).
+
+    A document's place in its source comes from a hash of its id and text, so
+    reruns agree and equal rows are treated alike. The words before it are
+    exact at 1024 steps of that hash and interpolated between. This needs one
+    aggregate of sources and steps, no sort and no group in one task. Null is a
+    source of its own; texts without words take no place; no rows give no rows.
+    """
+    return _planned(docs, weigh, max_epochs).select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c not in PLANNED], *PLANNED)
 
 
 def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPOCHS, time: str | None = None) -> DataFrame:
     """The training stream: the documents that the mix takes, a row for each copy, range-sorted by training time.
 
-    ``time`` names a column to add with that time.
+    All columns of ``docs`` stay as they are. ``time`` names a column to add with that time.
     """
-    at = time or "_position"
-    planned = plan_mix(docs, weigh, max_epochs).select(*docs.columns, F.explode("positions").alias(at)).sort(at, "doc_id")
-    return planned if time else planned.drop(at)
+    read = (_planned(docs, weigh, max_epochs).select("_doc", F.explode("positions").alias("_at")).sort("_at", F.col("_doc")["doc_id"]))
+    return read.select("_doc.*", *([F.col("_at").alias(time)] if time else []))
 
 
 def mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
