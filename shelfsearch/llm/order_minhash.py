@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Entries of a sketch; each has two places, of which each holds the k-mer with the least hash.
 ENTRIES = 64
+#: Longest word that is a piece of its own.
+LONG_WORD = 24
 _PLACE_BITS = 7
 _HASH_BITS = 28
 _POSITION_BITS = 28
@@ -72,10 +74,19 @@ def _entries(pairs: Column) -> Column:
     return _let(first, entry)
 
 
+def _pieces(words: Column) -> Column:
+    """The words, with those of more than ``LONG_WORD`` characters as overlapping runs of four, so that texts without spaces have pieces too."""
+    def runs(word: Column) -> Column:
+        return _let(F.split(word, ""), lambda chars: F.transform(chars, lambda c, i: F.concat(
+            c, *[F.coalesce(F.get(chars, i + n), F.lit("")) for n in (1, 2, 3)])))
+    is_long = lambda w: F.char_length(w) > LONG_WORD
+    return F.when(F.exists(words, is_long), F.flatten(F.transform(words, lambda w: F.when(is_long(w), runs(w)).otherwise(F.array(w))))).otherwise(words)
+
+
 def sketch(text: Column) -> Column:
     """The text's sketch, up to 64 longs; null and texts without words have an empty one.
 
-    Words are split at ASCII white space. The last word also counts alone, so a
+    Words are split at ASCII white space, and long ones into runs of characters. The last piece also counts alone, so a
     text of one word has a sketch. Of texts over 268 million words, positions repeat.
     """
     def pairs(words: Column) -> Column:
@@ -85,7 +96,7 @@ def sketch(text: Column) -> Column:
         return F.sort_array(F.transform(words, hashed))
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return _let(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
+    return _let(_let(words, _pieces), lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
         _let(pairs(w), lambda p: _let(_numbered(p), _entries))))
 
 
