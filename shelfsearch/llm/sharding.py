@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfsearch.llm.numbering import number_rows
 from shelfsearch.sources.tables import materialize, read_table
 
+log = logging.getLogger(__name__)
+
 SHARDS = 40
 #: Bytes that a row takes beside its text.
 ROW_BYTES = 16
@@ -61,12 +64,13 @@ def propagate(links: DataFrame, quota: list[int], n_linked: int, max_rounds: int
                 admitted[to, at] += more
                 room[to] -= more
         if not any(admitted.values()):
-            break
+            return placed
         numbered = number_rows(movers, ["wish", "shard"], ["_row"], sum(asking.values()))
         allowed = [admitted.get((to, at), 0) for to in range(shards) for at in range(shards)]
         moved = numbered.select("_row", F.when(F.col("number") < _pick(allowed, F.col("wish") * shards + F.col("shard")),
                                                F.col("wish")).otherwise(F.col("shard")).cast("int").alias("shard"))
         placed = materialize(moved.unionByName(wishes.where("wish = shard").select("_row", "shard")), "shards")
+    log.warning("rows still moved between shards after %d rounds", max_rounds)
     return placed
 
 
@@ -123,22 +127,23 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     quota allows. What is free is then filled, emptiest shards first, with groups
     that no shard can take whole, and with rows without neighbours or
     with a null link. Null ids and
-    repeated rows are rows like others; no rows give no rows.
+    repeated rows are rows like others; no rows give no rows. Columns of ``docs`` may
+    have any name; those called ``shard`` and ``slot`` are replaced.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("_doc"), F.col(link).alias("_link"), F.monotonically_increasing_id().alias("_row")), "rows")
     n_rows = rows.count()
     quota = _quota(shards, n_rows)
-    shared = materialize(rows.where(F.col(link).isNotNull()).groupBy(link).count().where("count > 1"), "groups")
+    shared = materialize(rows.where("_link is not null").groupBy("_link").count().where("count > 1"), "groups")
     # At most as many groups as shards are larger than a shard.
     large = {str(r[0]): r["count"] for r in shared.where(F.col("count") > quota[0]).collect()}
-    links = materialize(rows.join(shared.where(F.col("count") <= quota[0]), link).select("_row", F.col(link).alias("link")), "links")
+    links = materialize(rows.join(shared.where(F.col("count") <= quota[0]), "_link").select("_row", F.col("_link").alias("link")), "links")
     n_linked = links.select("_row").distinct().count()
     placed, left = gather(links, propagate(links, quota, n_linked), quota)
     large |= left
     taken_by = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     taken = [taken_by.get(s, 0) for s in range(shards)]
     linked = number_rows(placed, ["shard"], ["_row"], n_linked, "slot")
-    group = F.col(link).cast("string")
+    group = F.col("_link").cast("string")
     free = materialize(rows.join(placed, "_row", "left_anti")
                        .select("_row", F.when(group.isin(*large), group).otherwise("").alias("_group")), "free")
     start, at_group = F.lit(sum(large.values())), 0
@@ -152,7 +157,8 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     filled = free.withColumn("_at", at).select(
         "_row", _pick(order, F.col("_at")).cast("int").alias("shard"),
         (F.col("number") - _pick(first, F.col("_at")) + _pick([taken[s] for s in order], F.col("_at"))).alias("slot"))
-    return rows.join(linked.unionByName(filled), "_row").drop("_row")
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(linked.unionByName(filled), "_row").select(*kept, "shard", "slot")
 
 
 def sharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:

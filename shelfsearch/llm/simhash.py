@@ -119,7 +119,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     # Stored first, so that only these few rows are fingerprinted again.
     unclear = materialize(unclear, "unclear-ids")
     groups = first.select(F.col("fingerprint").alias("_found"), F.col("group").alias("_group"), F.col("doc_id").alias("_id")).distinct()
-    marked = unclear.withColumn("_fingerprint", fingerprint(F.col("text")))
+    marked = unclear.select(F.struct(*docs.columns).alias("_doc"), "doc_id", fingerprint(F.col("text")).alias("_fingerprint"))
     same = (F.col("_fingerprint") == F.col("_found")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     once = marked.join(groups, same).dropDuplicates(["_group"])
-    return plain.select(docs.columns).unionByName(once.select(docs.columns))
+    return plain.select(docs.columns).unionByName(once.select("_doc.*"))
