@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfsearch.llm.numbering import number_rows
 from shelfsearch.sources.tables import materialize, read_table
@@ -95,20 +96,22 @@ def gather(links: DataFrame, placed: DataFrame, quota: list[int]) -> tuple[DataF
     """``placed`` with its torn groups made whole, and the sizes of groups that no shard can take whole.
 
     Calls can stop while groups are torn, if the shards that they call to are
-    full. Those groups and all that aren't larger are then placed anew, as whole
-    groups; larger ones stay. Rows of groups that fit nowhere are left out. Every
-    row has one link here. Only counts by size come to the driver.
+    full. Those groups are then placed as wholes where the others leave room. Only if that
+    can't hold them all are groups that aren't larger placed anew with them. Rows of groups that fit
+    nowhere are left out. Every row has one link here. Only counts by size come to the driver.
     """
     groups = materialize(links.join(placed, "_row").groupBy("link", "shard").count().groupBy("link").agg(
         F.sum("count").alias("size"), F.count("shard").alias("n_shards"), F.max("shard").alias("shard")), "group-shards")
     largest = groups.where("n_shards > 1").agg(F.max("size")).first()[0]
     if largest is None:
         return placed, {}
-    staying = groups.where(F.col("size") > largest)
-    taken = {r["shard"]: r["n"] for r in staying.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
-    moving = groups.where(F.col("size") <= largest).select("link", "size")
-    sizes = {r["size"]: r["count"] for r in moving.groupBy("size").count().collect()}
-    places = whole_places(sizes, [q - taken.get(s, 0) for s, q in enumerate(quota)])
+    for moves in (F.col("n_shards") > 1, F.col("size") <= largest):
+        staying, moving = groups.where(~moves), groups.where(moves).select("link", "size")
+        taken = {r["shard"]: r["n"] for r in staying.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+        sizes = {r["size"]: r["count"] for r in moving.groupBy("size").count().collect()}
+        places = whole_places(sizes, [q - taken.get(s, 0) for s, q in enumerate(quota)])
+        if all(sum(places[size]) == n for size, n in sizes.items()):
+            break
     # A group's number among those of its size tells its shard: the first whose running count is above it.
     ends = json.dumps([{"size": size, "ends": [sum(n[:s + 1]) for s in range(len(n))]} for size, n in places.items()])
     table = links.sparkSession.range(1).select(F.inline(F.from_json(F.lit(ends), "array<struct<size: bigint, ends: array<bigint>>>")))
@@ -123,8 +126,9 @@ def gather(links: DataFrame, placed: DataFrame, quota: list[int]) -> tuple[DataF
 def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -> DataFrame:
     """Adds ``shard, slot``: shards 0 to n-1 whose row counts differ by one at most, slots gapless from 0.
 
-    Rows that share a value of ``link`` are drawn into one shard as far as its
-    quota allows. What is free is then filled, emptiest shards first, with groups
+    ``link`` holds one value or an array of them. Rows that share a value are drawn into
+    one shard as far as its quota allows; with arrays, which link rows across groups, few links are cut.
+    What is free is then filled, emptiest shards first, with groups
     that no shard can take whole, and with rows without neighbours or
     with a null link. Null ids and
     repeated rows are rows like others; no rows give no rows. Columns of ``docs`` may
@@ -133,13 +137,18 @@ def shard_documents(docs: DataFrame, link: str = "link", shards: int = SHARDS) -
     rows = materialize(docs.select(F.struct(*docs.columns).alias("_doc"), F.col(link).alias("_link"), F.monotonically_increasing_id().alias("_row")), "rows")
     n_rows = rows.count()
     quota = _quota(shards, n_rows)
-    shared = materialize(rows.where("_link is not null").groupBy("_link").count().where("count > 1"), "groups")
-    # At most as many groups as shards are larger than a shard.
-    large = {str(r[0]): r["count"] for r in shared.where(F.col("count") > quota[0]).collect()}
-    links = materialize(rows.join(shared.where(F.col("count") <= quota[0]), "_link").select("_row", F.col("_link").alias("link")), "links")
+    several = isinstance(docs.schema[link].dataType, ArrayType)
+    each = rows.select("_row", (F.explode(F.array_distinct("_link")) if several else F.col("_link")).alias("link"))
+    shared = materialize(each.where("link is not null").groupBy("link").count().where("count > 1"), "groups")
+    # At most as many groups as shards are larger than a shard. Rows with several links can be drawn apart from such a group.
+    large = {} if several else {str(r[0]): r["count"] for r in shared.where(F.col("count") > quota[0]).collect()}
+    drawn = shared if several else shared.where(F.col("count") <= quota[0])
+    links = materialize(each.join(drawn, "link").select("_row", "link"), "links")
     n_linked = links.select("_row").distinct().count()
-    placed, left = gather(links, propagate(links, quota, n_linked), quota)
-    large |= left
+    placed = propagate(links, quota, n_linked)
+    if not several:
+        placed, left = gather(links, placed, quota)
+        large |= left
     taken_by = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     taken = [taken_by.get(s, 0) for s in range(shards)]
     linked = number_rows(placed, ["shard"], ["_row"], n_linked, "slot")

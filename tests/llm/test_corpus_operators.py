@@ -150,6 +150,27 @@ def test_groups_that_fit_nowhere_take_few_shards(spark):
     assert sorted(len({r["shard"] for r in rows if r["link"] == g}) for g in range(5)) == [1, 1, 1, 1, 4]
 
 
+def test_torn_groups_move_and_whole_ones_stay(spark):
+    # Made-up shards: group 0 is torn, groups 1 to 4 are whole and of its size or smaller.
+    places = {0: [0, 1], 1: [0, 0], 2: [1, 1], 3: [2], 4: [3]}
+    rows = [(10 * g + i, g, s) for g, at in places.items() for i, s in enumerate(at)]
+    links, placed = spark.createDataFrame([r[:2] for r in rows], "_row long, link long"), spark.createDataFrame([(r[0], r[2]) for r in rows], "_row long, shard int")
+    whole, left = sharding.gather(links, placed, [3, 3, 3, 3])
+    got = dict(whole.collect())
+    assert not left and got[0] == got[1] and all(got[row] == shard for row, g, shard in rows if g)
+
+
+def test_linked_rows_of_a_graph_meet(spark):
+    # Made-up graph: 24 circles of 50 rows; each row shares four links with its circle, one row in ten a link with another circle.
+    rng = np.random.default_rng(6)
+    rows = [(i, [f"{i % 24}/{n}" for n in rng.choice(6, 4, replace=False)] + ([f"x{i // 20}"] if i % 10 == 0 else [])) for i in range(1200)] + [(-1, None), (-2, [])]
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, link array<string>"), shards=6).collect()
+    sizes, at = Counter(r["shard"] for r in got), {r["doc_id"]: r["shard"] for r in got}
+    assert len(at) == len(got) == 1202 and max(sizes.values()) - min(sizes.values()) <= 1
+    pairs = [(a, b) for a, b in rng.integers(0, 1200, (60_000, 2)).tolist() if a != b and a % 24 == b % 24]
+    assert sum(at[a] != at[b] for a, b in pairs) / len(pairs) < 0.4  # evenly dealt: 0.83
+
+
 def test_order_minhash_follows_order_and_edits(spark):
     words = [f"w{i}" for i in range(400)]
     texts = {"same": words, "edited": words[:380] + ["new"] * 20, "reversed": words[::-1], "other": [f"v{i}" for i in range(400)]}
