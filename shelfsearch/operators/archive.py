@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsearch.sources.tables import materialize
 from shelfsearch.spec import ENVELOPE_COLUMNS, POSITION
 
 OFFSET_BLOCK = 1 << 16
@@ -24,21 +25,14 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
             .select(*ENVELOPE_COLUMNS))
 
 
-def copies_per_message(messages: DataFrame, *extra: str) -> DataFrame:
-    """One row per message position with its number of copies and any extra columns."""
-    return messages.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies"),
-                                          *[F.any_value(c).alias(c) for c in extra])
-
-
-def late_offsets(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Distinct positions flagged ``late``: timestamp before that of some smaller offset.
+def late_offsets(positions: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct positions with their time ``ts``, flagged ``late`` if it is before that of some smaller offset.
 
     Offsets are cut into blocks of ``block``; the maximum timestamp per block,
     carried forward across blocks, plus a running maximum inside the block,
     gives the greatest earlier timestamp of every offset.
     """
-    distinct = (messages.groupBy(*POSITION).agg(F.min("timestamp").alias("ts"))
-                .withColumn("blk", F.floor(F.col("offset") / F.lit(block))))
+    distinct = positions.select(*POSITION, "ts", F.floor(F.col("offset") / F.lit(block)).alias("blk"))
     part = ["topic", "partition"]
     per_block = distinct.groupBy(*part, "blk").agg(F.max("ts").alias("blk_max"))
     before = Window.partitionBy(*part).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,13 +45,16 @@ def late_offsets(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Per (topic, partition): offset bounds, distinct count, missing, repeated and late."""
-    copies = copies_per_message(messages)
-    base = copies.groupBy("topic", "partition").agg(
+    """Per (topic, partition): offset bounds, distinct count, missing, repeated and late.
+
+    The archive is read once, into a stored table of positions.
+    """
+    positions = materialize(messages.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("ts")), "positions")
+    base = positions.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum(F.col("copies") - 1).alias("n_repeated"))
-    late = (late_offsets(messages).groupBy("topic", "partition")
+    late = (late_offsets(positions).groupBy("topic", "partition")
             .agg(F.sum(F.col("late").cast("long")).alias("n_late")))
     return (base.join(late, ["topic", "partition"], "left")
             .select("topic", "partition", "min_offset", "max_offset", "n_distinct",

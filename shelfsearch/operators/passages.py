@@ -14,7 +14,7 @@ STEP_WORDS = 160
 
 def words(text: Column) -> Column:
     """Runs of characters that aren't Unicode white space; null for null."""
-    return F.filter(F.split(text, f"[{UNICODE_SPACE}\\u001C-\\u001F]+"), lambda w: w != "")
+    return F.filter(F.split(text, f"[{UNICODE_SPACE}]+"), lambda w: w != "")
 
 
 def split_passages(docs: DataFrame, text: str = "text", size: int = PASSAGE_WORDS, step: int = STEP_WORDS) -> DataFrame:

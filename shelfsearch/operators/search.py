@@ -28,6 +28,8 @@ from shelfsearch.sources.tables import materialize
 BROADCAST_BYTES = 32 << 20
 #: Queries and corpus rows in one block when both sides are blocked.
 BLOCK_ROWS = 2_048
+#: Queries that a block of the corpus meets at once; the corpus is copied once for each such block.
+BLOCK_QUERIES = 8_192
 SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
 
 #: Says which corpus rows (first table) may answer which queries (second): a matrix of rows by queries.
@@ -217,7 +219,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
         cands = rows.mapInPandas(run, schema)
     else:
         # Every corpus block meets every query block; each pair keeps its own top k.
-        asking, n = in_blocks(materialize(asked, "queries"), "pos", BLOCK_ROWS, "_asking")
+        asking, n = in_blocks(materialize(asked, "queries"), "pos", BLOCK_QUERIES, "_asking")
         stored, _ = in_blocks(rows, id_col, BLOCK_ROWS, "_rows")
         pairs = stored.select("_rows", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_block")).join(asking, "_block")
 

@@ -183,13 +183,14 @@ def error_policy_fail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid parsed rows and dead letters to two outputs; return the dead letters.
 
-    Validation runs once: the validated rows are written to a staging table,
-    and both outputs are filters of it.
+    Validation runs once: the validated rows are written to a staging table that
+    is partitioned by ``valid``, so each output reads only its own part.
     """
     out = run_dir(spark, "route-dead-letters")
     staging = os.path.join(out, "_validated")
-    validated_messages(spark, tables_dir).write.parquet(staging)
-    validated = spark.read.parquet(staging)
+    checked = validated_messages(spark, tables_dir)
+    checked.write.partitionBy("valid").parquet(staging)
+    validated = spark.read.schema(checked.schema).parquet(staging)
     valid, dead = quality.route_dead_letters(validated)
     records.parse_records(valid).write.parquet(os.path.join(out, "valid"))
     dead.write.parquet(os.path.join(out, "dead_letters"))

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from shelfsearch.operators.embedding import UnicodeHashingEmbedder
 from shelfsearch.operators.limits import stated_limits
 from shelfsearch.operators.passages import split_passages
 from shelfsearch.operators.search import top_k_by_dot
 from shelfsearch.plans import answer_jobs
 from shelfsearch.plans.search_jobs import request_vectors, searchable_collection
+from shelfsearch.sources.tables import read_table
 from shelfsearch.spec import PRODUCT_SPEC
-from tests.conftest import rows_of
+from tests.conftest import canonical, rows_of
 
 
 def _scored(spark, tables):
@@ -116,6 +120,22 @@ def test_answer_context_by_brute_force(spark, sf0001):
         assert got[query_id] == ("\n".join(lines), ids)
 
 
-def test_passage_search_runs(spark, sf0001):
-    rows = rows_of(answer_jobs.search_passages_job(spark, sf0001).select("query_id", "rank", "doc_id"))
-    assert rows and len({r[:2] for r in rows}) == len({(r[0], r[2]) for r in rows}) == len(rows)
+def test_passage_search_by_brute_force(spark, sf0001):
+    model = UnicodeHashingEmbedder().open()
+    passages = []
+    for doc_id, text in read_table(spark, sf0001, "documents").select("doc_id", "text").collect():
+        words = regex.findall(r"\P{White_Space}+", text or "")
+        for p in range(-(-max(len(words) - 200, 0) // 160) + 1 if words else 0):
+            passages.append((doc_id, p, " ".join(words[160 * p:160 * p + 200])))
+    requests = [r for r in read_table(spark, sf0001, "search_requests").select("query_id", "text").collect() if r["text"] is not None]
+    V, Q = (np.stack([np.asarray(v, float) for v in model.embed(pd.Series(texts))]) for texts in ([p[2] for p in passages], [r["text"] for r in requests]))
+    S = np.round(V @ Q.T, 6)
+    want = []
+    for column, r in enumerate(requests):
+        best = {}
+        for (doc_id, p, text), score in zip(passages, S[:, column]):
+            if doc_id not in best or score > best[doc_id][0]:
+                best[doc_id] = (score, p, text)
+        for rank, doc_id in enumerate(sorted(best, key=lambda d: (-best[d][0], d))[:5], 1):
+            want.append((r["query_id"], rank, doc_id, best[doc_id][1], float(best[doc_id][0]), best[doc_id][2]))
+    assert want and rows_of(answer_jobs.search_passages_job(spark, sf0001)) == sorted((tuple(canonical(v) for v in r) for r in want), key=repr)
