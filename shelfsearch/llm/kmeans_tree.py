@@ -1,9 +1,10 @@
 """Nearest neighbours by a hierarchical k-means tree with best-bin-first search.
 
 A tree of centroids is fitted on a bounded sample and every vector belongs to
-one leaf. A query opens the most promising branch first, from a priority
+one leaf. Leaves that turn out large are split further on the executors, each
+by its own vectors, so the tree grows with the table. A query opens the most promising branch first, from a priority
 queue, until it has seen as many leaves as calibration against exact search
-found necessary. A query is sent once to each main branch where it visits
+found necessary. A query is sent once to each branch where it visits
 leaves, and meets the vectors there in blocks of bounded size.
 """
 
@@ -25,10 +26,15 @@ SAMPLE = 20_000
 BRANCHES = 8
 #: Sampled vectors below which a branch isn't split further.
 LEAF_SAMPLE = 100
+#: Distinct vectors above which a leaf is split further. A tree has about MOST_LEAVES leaves at most (5 MB of
+#: 64-wide centroids), so those of a very large table hold more.
+LEAF_VECTORS, MOST_LEAVES = 1000, 8192
+#: Leaves above which a branch is cut into its own branches, so that queries go only where they visit leaves.
+BRANCH_LEAVES = 512
 #: Queries on which the number of leaves to visit is calibrated, and the recall that they must reach.
 CALIBRATION_QUERIES = 200
 RECALL = 0.95
-#: Vectors and queries of a main branch that one comparison holds.
+#: Vectors and queries of a branch that one comparison holds.
 BLOCK_VECTORS, BLOCK_QUERIES = 2048, 512
 #: Hits that a task gathers over its blocks before it hands the best on.
 HELD_HITS = 400_000
@@ -56,12 +62,27 @@ class Tree:
         return leaf
 
     def branches(self) -> np.ndarray:
-        """The main branch (child of the root) that each node lies under."""
+        """The branch that each node lies under: a child of the root, or a smaller one where that has many leaves."""
+        leaves = np.array([not len(below) for below in self.children], int)
+        for node in range(len(leaves) - 1, -1, -1):
+            leaves[node] += leaves[self.children[node]].sum()
         branch = np.arange(len(self.children))
         for node in range(1, len(self.children)):
-            branch[self.children[node]] = branch[node]
+            if leaves[node] <= BRANCH_LEAVES:
+                branch[self.children[node]] = branch[node]
         return branch
 
+    def grafted(self, parts: dict[int, Tree]) -> Tree:
+        """This tree with another in place of each leaf that ``parts`` names."""
+        centroids, children, n = [self.centroids], list(self.children), len(self.children)
+        for leaf, part in sorted(parts.items()):
+            below = [nodes + n - 1 for nodes in part.children]
+            children[leaf] = below[0]
+            children += below[1:]
+            centroids.append(part.centroids[1:])
+            n = len(children)
+        return Tree(np.concatenate(centroids), children)
+
     def visit(self, query: np.ndarray) -> Iterator[int]:
         """Leaves in best-bin-first order: of all open branches, the one whose centroid has the largest inner product."""
         worth = self.centroids @ query
@@ -106,6 +127,25 @@ def fit_tree(sample: np.ndarray, branches: int = BRANCHES, leaf_sample: int = LE
     return Tree(np.stack(centroids), children)
 
 
+def split_leaves(tree: Tree, index: DataFrame) -> Tree:
+    """The tree with its large leaves split, each by k-means over an even sample of the vectors stored in it."""
+    sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
+    most = max(LEAF_VECTORS, sum(sizes.values()) // MOST_LEAVES)
+    large = [leaf for leaf, n in sizes.items() if n > most]
+    if not large:
+        return tree
+    # A leaf of the fitted tree ends up with about half of LEAF_SAMPLE.
+    drawn = F.pmod(F.xxhash64(F.col("ids")[0], F.lit("split")), F.lit(most)) < LEAF_SAMPLE // 2
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        part = fit_tree(_matrix(rows.sort_values("packed")["packed"]))
+        return pd.DataFrame({"leaf": rows["leaf"].iloc[:1], "centroids": [part.centroids.tobytes()], "children": [[c.tolist() for c in part.children]]})
+    fitted = (index.where(F.col("leaf").isin(large) & drawn).select("leaf", "packed").groupBy("leaf")
+              .applyInPandas(fit, "leaf int, centroids binary, children array<array<long>>").collect())
+    return tree.grafted({r["leaf"]: Tree(np.frombuffer(r["centroids"]).reshape(len(r["children"]), -1),
+                                         [np.array(c, np.int64) for c in r["children"]]) for r in fitted})
+
+
 def searchable(vector: Column) -> Column:
     """True for vectors that can be compared: not null or empty, every component finite, not all zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -130,6 +170,17 @@ def _packed(rows: DataFrame, leaves: bool, tree) -> DataFrame:
     return rows.mapInPandas(of, "ids array<long>, packed binary, leaf int, branch int" if leaves else "query long, packed binary")
 
 
+def _in_leaves(index: DataFrame, tree) -> DataFrame:
+    """The stored vectors with their leaves in another tree."""
+    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        branch = tree.value.branches()
+        for batch in batches:
+            if len(batch):
+                leaf = tree.value.leaves_of(_matrix(batch["packed"]))
+                yield batch.assign(leaf=leaf, branch=branch[leaf])
+    return index.mapInPandas(of, index.schema)
+
+
 def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, <id>, score``: for each row where ``queries`` holds, the k other rows of largest inner product.
 
@@ -156,6 +207,10 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
     distinct = (usable.select("id", "v").withColumn("n", first).where(F.col("n") <= k + 1)
                 .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", "v"))
     index = materialize(_packed(distinct, True, shared), "vector-index")
+    grown = split_leaves(tree, index)
+    if grown is not tree:
+        tree, shared = grown, spark.sparkContext.broadcast(grown)
+        index = materialize(_in_leaves(index, shared), "grown-index")
     asked = usable.where("asks").select("id", "v")
     numbered = materialize(asked.groupBy("v").agg(F.min("id").alias("query")), "queries")
     packed = materialize(_packed(numbered.select("query", "v"), False, shared), "packed-queries")
@@ -202,7 +257,7 @@ def search(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id",
 
 
 def _blocks(rows: DataFrame, row: Column, key: Column, size: int, name: str) -> DataFrame:
-    """``branch, part, name``: the rows of each main branch in lists of about ``size``."""
+    """``branch, part, name``: the rows of each branch in lists of about ``size``."""
     counts = rows.groupBy("branch").agg(F.ceil(F.count("*") / size).alias("parts"))
     return (rows.join(counts, "branch").groupBy("branch", F.pmod(F.xxhash64(key), F.col("parts")).alias("part"))
             .agg(F.collect_list(row).alias(name)))
@@ -212,9 +267,10 @@ def _best(vectors: list[dict], asking: list[dict], k: int) -> pd.DataFrame:
     """The k best of a block of vectors for each of a block of queries; only leaves that a query visits are scored for it."""
     found, queries = _matrix([v["packed"] for v in vectors]), _matrix([q["packed"] for q in asking])
     leaf = np.array([v["leaf"] for v in vectors])
-    visited = [np.isin(np.unique(leaf), q["leaves"]) if "leaves" in q else np.ones(len(np.unique(leaf)), bool) for q in asking]
+    leaves = np.unique(leaf)
+    visited = [np.isin(leaves, q["leaves"]) if "leaves" in q else np.ones(len(leaves), bool) for q in asking]
     scores = np.full((len(asking), len(vectors)), -np.inf)
-    for here, visitors in zip(np.unique(leaf), np.stack(visited, axis=1)):
+    for here, visitors in zip(leaves, np.stack(visited, axis=1)):
         rows, columns = np.flatnonzero(visitors), np.flatnonzero(leaf == here)
         scores[np.ix_(rows, columns)] = queries[rows] @ found[columns].T
     k = min(k, len(vectors))

@@ -52,3 +52,27 @@ def test_vectors_meet_queries_by_block(spark, monkeypatch):
         hit += len(set(best) & {r["vec_id"] for r in got if r["query_id"] == q})
     assert hit >= 0.9 * 150
     assert kmeans_tree.search(table.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_tree_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(kmeans_tree, "SAMPLE", 500)
+    monkeypatch.setattr(kmeans_tree, "LEAF_VECTORS", 60)
+    monkeypatch.setattr(kmeans_tree, "BRANCH_LEAVES", 10)
+    trees = []
+    split = kmeans_tree.split_leaves
+    monkeypatch.setattr(kmeans_tree, "split_leaves", lambda tree, index: trees.append((tree, split(tree, index))) or trees[-1][1])
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 6)) + 4 * rng.normal(size=(20, 6))[rng.integers(0, 20, 6000)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = kmeans_tree.search(table, F.col("vec_id") % 100 == 0, 10).collect()
+    hit = 0
+    for q in range(0, 6000, 100):
+        best = [i for i in np.argsort(-(vectors @ vectors[q]), kind="stable") if i != q][:10]
+        hit += len(set(best) & {r["vec_id"] for r in got if r["query_id"] == q})
+    assert hit >= 0.9 * 600 and len(got) == 600
+    (small, grown), = trees
+    leaves = grown.leaves_of(vectors)
+    sizes = np.bincount(leaves)
+    assert len(np.unique(leaves)) > 3 * len(np.unique(small.leaves_of(vectors))) and np.median(sizes[sizes > 0]) <= 60
+    assert all(not len(grown.children[leaf]) for leaf in np.unique(leaves)) and len(np.unique(grown.branches()[leaves])) > 8
+    assert sorted(grown.visit(vectors[0])) == [n for n, below in enumerate(grown.children) if not len(below)]
