@@ -6,6 +6,7 @@ The statements live beside their jobs; this module only gathers them.
 
 from shelfsearch.plans import collection_jobs as C
 from shelfsearch.plans import quality_jobs as Q
+from shelfsearch.plans import ranking_jobs as K
 from shelfsearch.plans import search_jobs as S
 from shelfsearch.plans import store_jobs as L
 from shelfsearch.plans import topic_jobs as T
@@ -76,4 +77,5 @@ ORACLES = {
     "ann_recall": S.ANN_RECALL_SQL,
     "ingest_reusing_embeddings": L.REUSED_EMBEDDINGS_SQL,
     "search_as_of": L.AS_OF_HITS_SQL,
+    "search_hybrid": K.HYBRID_HITS_SQL,
 }

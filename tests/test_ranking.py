@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.diverse import diverse_hits
+from shelfsearch.operators.hybrid import hybrid_search
 from shelfsearch.operators.quantise import add_codes
 from shelfsearch.plans.ranking_jobs import search_compressed_vectors_job, search_diverse_products_job
 from shelfsearch.plans.search_jobs import request_vectors, searchable_collection, semantic_search_job
@@ -62,3 +63,15 @@ def test_only_new_documents_are_encoded(spark, tmp_path):
     changed = docs.withColumn("vector", F.when(F.col("doc_id") < 200, F.transform("vector", lambda x: -x)).otherwise(F.col("vector")))
     both = rows_of(add_codes(changed, root))
     assert len(first) == 200 and len(both) == 300 and set(first) <= set(both) and all(len(code) == 16 for _, code in both)
+
+
+def test_a_named_brand_wins_over_a_nearer_vector(spark):
+    docs = spark.createDataFrame([(1, [1.0, 0.0], "Plain hat, plain hat"), (2, [0.8, 0.6], "Hat by Pellago"), (3, [0.8, 0.6], None)],
+                                 "doc_id long, vector array<float>, content string")
+    asked = spark.createDataFrame([(7, [1.0, 0.0], "hat PELLAGO"), (8, [1.0, 0.0], "?"), (9, None, None)],
+                                  "query_id long, vector array<float>, text string")
+    hits = [tuple(r)[:3] for r in hybrid_search(docs, asked, dim=2).orderBy("query_id", "rank").collect()]
+    assert hits == [(7, 1, 2), (7, 2, 1), (7, 3, 3), (8, 1, 1), (8, 2, 2), (8, 3, 3)]
+    by_vector = hybrid_search(docs, asked, dim=2, weight=0.0).where("rank = 1").orderBy("query_id").collect()
+    assert [r["doc_id"] for r in by_vector] == [1, 1]
+    assert hybrid_search(docs.limit(0), asked, dim=2).count() == 0 == hybrid_search(docs, asked.limit(0), dim=2).count()
