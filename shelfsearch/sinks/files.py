@@ -99,14 +99,13 @@ def publish_topic(df: DataFrame, target: str, fmt: str = "parquet", options: dic
 
 
 def spool_topic(messages: DataFrame, target: str, rows_per_file: int) -> None:
-    """Write an archive in log order with at most ``rows_per_file`` rows per file.
+    """Write an archive anew with at most ``rows_per_file`` rows per file.
 
     A stream over the folder with ``maxFilesPerTrigger=n`` then reads at most
-    ``n * rows_per_file`` messages per micro-batch.
+    ``n * rows_per_file`` messages per micro-batch. Every task cuts up what it reads, so
+    nothing is shuffled or sorted, and messages keep the order of their archive file.
     """
-    ordered = messages.select(*ENVELOPE_COLUMNS).repartitionByRange("topic", "partition", "offset") \
-        .sortWithinPartitions("topic", "partition", "offset")
-    ordered.write.mode("append").option("maxRecordsPerFile", str(rows_per_file)).parquet(target)
+    messages.select(*ENVELOPE_COLUMNS).write.mode("append").option("maxRecordsPerFile", str(rows_per_file)).parquet(target)
 
 
 def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", mode: str = "append",
