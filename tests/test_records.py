@@ -85,14 +85,14 @@ def test_price_rounds_to_float(parsed):
 
 def test_render_sample_and_all_null(spark):
     df = spark.createDataFrame(
-        [(17, 311902, 38.07, "extra large", "adult", "female", "summer", "fashion", "Carrow & Finch", "black", "t-shirt McQueen"),
+        [(402, 905114, 12.5, "3 to 4 years", "child", "unisex", "spring", "outdoor", "Nørre & sons", "sea green", "rain-coat McKay"),
          (None, None, None, None, None, None, None, None, None, None, None),
          (1, 2, 20.0, None, None, None, None, None, None, "blue", None)],
         "store_id int, product_id int, price float, size string, ageGroup string, gender string, season string, "
         "fashionType string, brandName string, baseColor string, articleType string")
     got = [r[0] for r in df.select(render_sentence()).collect()]
-    assert got[0] == ("Extra Large Adult Female Summer Fashion Carrow & Finch Black T-shirt Mcqueen , "
-                      "Price: 38.07 , Store Number: 17 , Product Id: 311902")
+    assert got[0] == ("3 To 4 Years Child Unisex Spring Outdoor Nørre & Sons Sea Green Rain-coat Mckay , "
+                      "Price: 12.5 , Store Number: 402 , Product Id: 905114")
     assert got[1] == ", Price:  , Store Number:  , Product Id: "
     assert got[2] == "Blue , Price: 20.0 , Store Number: 1 , Product Id: 2"
 
