@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfsearch.operators import hybrid
 from shelfsearch.operators.diverse import diverse_hits
 from shelfsearch.operators.hybrid import hybrid_search
 from shelfsearch.operators.quantise import add_codes
@@ -65,7 +68,7 @@ def test_only_new_documents_are_encoded(spark, tmp_path):
     assert len(first) == 200 and len(both) == 300 and set(first) <= set(both) and all(len(code) == 16 for _, code in both)
 
 
-def test_a_named_brand_wins_over_a_nearer_vector(spark):
+def test_a_named_brand_wins_over_a_nearer_vector(spark, monkeypatch):
     docs = spark.createDataFrame([(1, [1.0, 0.0], "Plain hat, plain hat"), (2, [0.8, 0.6], "Hat by Pellago"), (3, [0.8, 0.6], None)],
                                  "doc_id long, vector array<float>, content string")
     asked = spark.createDataFrame([(7, [1.0, 0.0], "hat PELLAGO"), (8, [1.0, 0.0], "?"), (9, None, None)],
@@ -75,3 +78,6 @@ def test_a_named_brand_wins_over_a_nearer_vector(spark):
     by_vector = hybrid_search(docs, asked, dim=2, weight=0.0).where("rank = 1").orderBy("query_id").collect()
     assert [r["doc_id"] for r in by_vector] == [1, 1]
     assert hybrid_search(docs.limit(0), asked, dim=2).count() == 0 == hybrid_search(docs, asked.limit(0), dim=2).count()
+    # Too many requests to broadcast: they meet the documents in blocks.
+    monkeypatch.setattr(hybrid, "top_k_by_dot", partial(hybrid.top_k_by_dot, broadcast_bytes=0))
+    assert [tuple(r)[:3] for r in hybrid_search(docs, asked, dim=2).orderBy("query_id", "rank").collect()] == hits
