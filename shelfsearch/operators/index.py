@@ -19,10 +19,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsearch.operators.search import BLOCK_ROWS, CANDIDATE_SCHEMA, query_set, score_partition, sequential_dot, vectors_of
+from shelfsearch.operators.search import CANDIDATE_SCHEMA, Search, in_cells, score_cells, sequential_dot, vectors_of
 from shelfsearch.sources.tables import materialize
 
 ASSIGN_SCHEMA = "list_id int, score double"
+#: Documents of a list, and queries of it, that meet in one task.
+LIST_ROWS = 131_072
 
 
 def unit_rows(V: np.ndarray) -> np.ndarray:
@@ -250,15 +252,7 @@ def lists_reaching(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarr
     return queries.withColumn(output, udf(F.col(vec_col), F.col(floor_col), F.col(skip_col)))
 
 
-def _list_blocks(rows: DataFrame, key: str, name: str, block_rows: int) -> DataFrame:
-    """The rows of each list gathered in blocks of about ``block_rows``: ``list_id, name``."""
-    sizes = rows.groupBy("list_id").count()  # one row a list
-    block = F.pmod(F.xxhash64(key), F.ceil(F.col("count") / block_rows))
-    return (rows.join(F.broadcast(sizes), "list_id").groupBy("list_id", block.alias("_block"))
-            .agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "list_id"])).alias(name)).drop("_block"))
-
-
-def search_lists(indexed: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def search_lists(indexed: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64, block_rows: int = LIST_ROWS) -> DataFrame:
     """``query_id, rank, doc_id, score``: per query, the best documents of the lists that its ``probe`` names.
 
     Documents and queries meet by their list, so no query is compared with documents of
@@ -266,14 +260,9 @@ def search_lists(indexed: DataFrame, queries: DataFrame, k: int = 5, dim: int =
     """
     asked = materialize(queries.select(F.monotonically_increasing_id().alias("pos"), F.col("query_id").cast("long").alias("qid"),
                                        F.col("vector").alias("qvec"), F.explode("probe").alias("list_id")), "askers")
-    pairs = (_list_blocks(indexed.select("list_id", "doc_id", "vector"), "doc_id", "_rows", block_rows)
-             .join(_list_blocks(asked, "pos", "_asking", block_rows), "list_id"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for found, asking in zip(batch["_rows"], batch["_asking"]):
-                yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
-                                           query_set(pd.DataFrame.from_records(list(asking)), dim), k, dim, "doc_id", "vector")
+    together = in_cells(indexed.select("list_id", "doc_id", "vector"), asked, "doc_id", "pos", block_rows, block_rows, on="list_id")
+    search = Search(k, dim)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
-    return (pairs.select("_rows", "_asking").mapInPandas(run, CANDIDATE_SCHEMA).withColumn("rank", F.row_number().over(best).cast("int"))
+    return (together.mapInPandas(lambda batches: score_cells(batches, search), CANDIDATE_SCHEMA)
+            .withColumn("rank", F.row_number().over(best).cast("int"))
             .where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score"))

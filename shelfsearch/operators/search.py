@@ -3,12 +3,14 @@
 A query set whose vectors take at most ``BROADCAST_BYTES`` is broadcast: each
 corpus partition scores its rows against every query in NumPy and keeps only
 its own top k per query, so the shuffle carries at most ``partitions * queries
-* k`` candidates. A larger query set never passes through the driver: queries
-and corpus are cut into blocks of bounded size that meet on the executors. A
+* k`` candidates. A larger query set never passes through the driver: parts of the
+corpus stream past blocks of queries on the executors. A
 window over the candidates picks the final k per query. Both ways give the same rows.
 
 Scores are dot products in double, summed in element order, so equal vectors
-score exactly equal and ties break on the document id. A score that is not a
+score exactly equal and ties break on the document id. As that sum is slow, a
+matrix product in single precision first rules out the rows that can't reach a query's
+top k whatever its rounding errors; only the others are summed. A score that is not a
 number (an infinite element times zero) is no hit.
 """
 
@@ -19,18 +21,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsearch.sources.tables import materialize
 
 BROADCAST_BYTES = 32 << 20
-#: Queries and corpus rows in one block when both sides are blocked.
-BLOCK_ROWS = 2_048
-#: Queries that a block of the corpus meets at once; the corpus is copied once for each such block.
-BLOCK_QUERIES = 8_192
+#: Bytes of the query vectors that one part of the corpus meets at once; the corpus is copied once for each such block.
+BLOCK_BYTES = 128 << 20
+#: Bytes of the corpus vectors in one part; the queries are copied once for each part.
+PART_BYTES = 512 << 20
 SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
+QUERIES_AT_ONCE = 2_048
+PAIRS_AT_ONCE = 100_000
+#: Vectors longer than this are scored without a first pass in single precision, which they could overflow.
+LONGEST_ROUGH = 1e15
 
 #: Says which corpus rows (first table) may answer which queries (second): a matrix of rows by queries.
 Eligible = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
@@ -55,26 +61,6 @@ def _add_products(S: np.ndarray, V: np.ndarray, Q: np.ndarray) -> None:
         S += np.multiply.outer(V[:, i], Q[:, i])
 
 
-def topk_per_column(S: np.ndarray, ids: np.ndarray, k: int, *carry: np.ndarray, groups: np.ndarray | None = None,
-                    minor: np.ndarray | None = None):
-    """Top-k rows of every column of S by (score desc, id asc); -inf cells never qualify.
-
-    With ``groups``, only the first row of each group counts; ``minor`` orders
-    rows with equal scores and ids. Returns (column, id, score, *carried row
-    values) ordered by column, then rank.
-    """
-    best = S if groups is None else best_of_groups(S, groups)
-    n = best.shape[0]
-    if n > k:
-        kth = np.partition(best, n - k, axis=0)[n - k]
-        mask = (S >= kth[None, :]) & (S > -np.inf)
-    else:
-        mask = S > -np.inf
-    r, c = np.nonzero(mask)
-    return best_k(c, ids[r], S[r, c], k, *[x[r] for x in carry], groups=None if groups is None else groups[r],
-                  minor=None if minor is None else minor[r])
-
-
 def best_of_groups(S: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The highest score of each group of rows, per column."""
     codes = pd.factorize(groups)[0]
@@ -111,73 +97,255 @@ class QuerySet:
 
     pos: np.ndarray        # internal position of each query row
     ids: np.ndarray        # caller's query id (int64)
-    vectors: np.ndarray    # (nq, dim) float64
-    rows: pd.DataFrame | None = None   # all columns of the query rows
-
-
-def score_partition(batches: Iterator[pd.DataFrame], qs: QuerySet, k: int, dim: int, id_col: str,
-                    vec_col: str, exclude_same_id: bool = False,
-                    payload: tuple[str, ...] = (), decimals: int | None = None, one_per: str | None = None,
-                    eligible: Eligible | None = None, within: str | None = None, scorer: Scorer | None = None) -> Iterator[pd.DataFrame]:
-    nq = len(qs.ids)
-    run_c = np.zeros(0, dtype=np.int64)
-    run_i = np.zeros(0, dtype=np.int64)
-    run_s = np.zeros(0, dtype=np.float64)
-    run_r = np.zeros(0, dtype=np.int64)  # row number within the task, to find carried columns
-    run_g, run_m = np.zeros(0, dtype=object), np.zeros(0)
-    kept = pd.DataFrame(columns=list(payload))
-    seen = 0
-    step = max(1, SCORE_CELLS // max(nq, 1))
-    for pdf in batches:
-        if len(pdf) == 0 or nq == 0:
-            continue
-        for lo in range(0, len(pdf), step):
-            part = pdf.iloc[lo:lo + step]
-            ids = part[id_col].to_numpy(dtype=np.int64)
-            rows = np.arange(seen, seen + len(part), dtype=np.int64)
-            seen += len(part)
-            S = scorer(part, qs) if scorer else sequential_dot(vectors_of(part[vec_col], dim), qs.vectors)
-            if decimals is not None:
-                S = np.round(S, decimals) + 0.0
-            if exclude_same_id:
-                S[ids[:, None] == qs.ids[None, :]] = -np.inf
-            if eligible is not None:
-                S[~eligible(part, qs.rows)] = -np.inf
-            if one_per:
-                groups = part[one_per].to_numpy(dtype=object)
-                minor = part[within].to_numpy() if within else np.zeros(len(part))
-                c, i, sc, r, g, m = topk_per_column(S, ids, k, rows, groups, minor, groups=groups, minor=minor)
-                run_g, run_m = np.r_[run_g, g], np.r_[run_m, m]
-                run_c, run_i, run_s, run_r, run_g, run_m = best_k(
-                    np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc], k, np.r_[run_r, r], run_g, run_m, groups=run_g, minor=run_m)
-            else:
-                c, i, sc, r = topk_per_column(S, ids, k, rows)
-                run_c, run_i, run_s, run_r = best_k(np.r_[run_c, c], np.r_[run_i, i], np.r_[run_s, sc],
-                                                    k, np.r_[run_r, r])
-            if payload:
-                picked = part[list(payload)].iloc[np.unique(r) - rows[0]]
-                picked.index = np.unique(r)
-                kept = pd.concat([kept, picked]) if len(kept) else picked
-                kept = kept[kept.index.isin(run_r)]
-                kept = kept[~kept.index.duplicated()]
-    if len(run_c):
-        out = pd.DataFrame({"query_pos": qs.pos[run_c], "query_id": qs.ids[run_c],
-                            "doc_id": run_i, "score": run_s})
-        for col in payload:
-            out[col] = kept.loc[run_r, col].to_numpy()
-        yield out
+    vectors: np.ndarray    # (nq, dim), as wide as they were stored
+    rows: pd.DataFrame     # the other columns of the query rows
+
+    def part(self, lo: int, hi: int) -> QuerySet:
+        return QuerySet(self.pos[lo:hi], self.ids[lo:hi], self.vectors[lo:hi], self.rows.iloc[lo:hi])
 
 
 def query_set(pdf: pd.DataFrame, dim: int) -> QuerySet:
     """Rows ``pos, qid, qvec`` and whatever else a search needs of its queries."""
-    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors_of(pdf["qvec"], dim), pdf)
-
-
-def in_blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
-    """Rows gathered in lists of about ``size``: ``_block, name``, and the number of blocks."""
-    blocks = max(1, -(-rows.count() // size))
-    return (rows.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_block"))
-            .agg(F.collect_list(F.struct(*rows.columns)).alias(name)), blocks)
+    vectors = np.stack(pdf["qvec"].map(np.asarray).values) if len(pdf) else np.zeros((0, dim))
+    if vectors.dtype != np.float32:
+        vectors = vectors.astype(np.float64)
+    return QuerySet(pdf["pos"].to_numpy(dtype=np.int64), pdf["qid"].to_numpy(dtype=np.int64), vectors, pdf.drop(columns="qvec"))
+
+
+@dataclass(frozen=True)
+class Search:
+    """What a search compares and keeps; ``top_k_by_dot`` explains the fields."""
+
+    k: int = 5
+    dim: int = 64
+    id_col: str = "doc_id"
+    vec_col: str = "vector"
+    exclude_same_id: bool = False
+    payload: tuple[str, ...] = ()
+    decimals: int | None = None
+    one_per: str | None = None
+    within: str | None = None
+    eligible: Eligible | None = None
+    scorer: Scorer | None = None
+
+
+def lengths(V: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.sqrt(np.einsum("ij,ij->i", V, V, dtype=np.float64))
+
+
+def rough_error(dim: int, longest: float, asked: np.ndarray) -> np.ndarray:
+    """How far a dot product in single precision can be from the true one, for queries of the lengths ``asked``."""
+    return np.where(asked > 0, (dim + 8) * 2.0 ** -24 * longest * asked + dim * 1e-20, 0.0)
+
+
+def dots_of_pairs(V: np.ndarray, Q: np.ndarray, r: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """``sequential_dot`` of single pairs: row ``r[i]`` of V with row ``c[i]`` of Q."""
+    out = np.zeros(len(r))
+    for lo in range(0, len(r), PAIRS_AT_ONCE):
+        at = slice(lo, lo + PAIRS_AT_ONCE)
+        out[at] += np.cumsum(V[r[at]] * Q[c[at]].astype(np.float64), axis=1)[:, -1]
+    return out
+
+
+def same_ids(ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places (row, query) at which both ids are equal."""
+    order = np.argsort(asked, kind="stable")
+    first, last = (np.searchsorted(asked[order], ids, side) for side in ("left", "right"))
+    n = last - first
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(np.arange(len(ids)), n), order[np.repeat(first, n) + within]
+
+
+class BestRows:
+    """The best k rows so far of each query, while a corpus streams past."""
+
+    def __init__(self, queries: QuerySet, search: Search):
+        self.queries, self.search = queries, search
+        shape = (len(queries.ids), search.k)
+        self.scores = np.full(shape, -np.inf)
+        self.ids, self.rows = np.zeros(shape, np.int64), np.full(shape, -1, np.int64)
+        self.more = [np.empty(shape, object), np.zeros(shape)] if search.one_per else []  # group, order within it
+        self.blocks = [(lo, queries.part(lo, lo + QUERIES_AT_ONCE)) for lo in range(0, shape[0], QUERIES_AT_ONCE)]
+        self.lengths = lengths(queries.vectors) if search.scorer is None else None
+        self.seen = 0
+        self.kept: list[pd.DataFrame] = []  # carried columns of rows that were among the best
+        self.limit = 200_000
+
+    def add(self, rows: pd.DataFrame) -> None:
+        if not self.blocks:
+            return
+        step = max(1, SCORE_CELLS // min(len(self.queries.ids), QUERIES_AT_ONCE))
+        for lo in range(0, len(rows), step):
+            part = rows.iloc[lo:lo + step]
+            if self.search.scorer:
+                self._add(part, None, None)
+                continue
+            V = vectors_of(part[self.search.vec_col], self.search.dim)
+            long = lengths(V)
+            fits = long < LONGEST_ROUGH
+            for chosen, longest in ((fits, long[fits].max(initial=0)), (~fits, None)):
+                if chosen.all():
+                    self._add(part, V, longest)
+                elif chosen.any():
+                    self._add(part[chosen], V[chosen], longest)
+
+    def _scores(self, part: pd.DataFrame, V: np.ndarray | None, longest: float | None, lo: int, asked: QuerySet):
+        """Scores of all pairs, their greatest errors for each query, and whether they are exact."""
+        if V is None:
+            S = self.search.scorer(part, asked)
+            S[np.isnan(S)] = -np.inf
+            return S, np.zeros(len(asked.ids)), True
+        long = self.lengths[lo:lo + len(asked.ids)]
+        if longest is None or not (long < LONGEST_ROUGH).all():
+            return sequential_dot(V, asked.vectors.astype(np.float64)), np.zeros(len(asked.ids)), True
+        return V.astype(np.float32) @ asked.vectors.astype(np.float32).T, rough_error(V.shape[1], longest, long), False
+
+    def _add(self, part: pd.DataFrame, V: np.ndarray | None, longest: float | None) -> None:
+        s = self.search
+        ids = part[s.id_col].to_numpy(dtype=np.int64)
+        groups = part[s.one_per].to_numpy(dtype=object) if s.one_per else None
+        minor = part[s.within].to_numpy() if s.within else np.zeros(len(part))
+        rounding = 0.0 if s.decimals is None else 0.500001 * 10.0 ** -s.decimals
+        for lo, asked in self.blocks:
+            S, error, exact = self._scores(part, V, longest, lo, asked)
+            if s.exclude_same_id:
+                S[same_ids(ids, asked.ids)] = -np.inf
+            if s.eligible is not None:
+                np.putmask(S, ~s.eligible(part, asked.rows), -np.inf)
+            at = slice(lo, lo + len(asked.ids))
+            floor, floor_id = self.scores[at, -1], self.ids[at, -1]
+            bound = floor - error - rounding
+            unfilled = np.flatnonzero(floor == -np.inf)
+            if len(unfilled):
+                bound[unfilled] = kth_best(S[:, unfilled], s.k, groups) - 2 * (error + rounding)[unfilled]
+            hit = S >= np.nextafter(bound.astype(S.dtype), S.dtype.type(-np.inf))
+            r, c = np.divmod(np.flatnonzero(hit), len(asked.ids))
+            rough = S[r, c].astype(np.float64)
+            # Of equal scores the smaller id counts.
+            can = (rough > -np.inf) & ((rough + error[c] > floor[c]) | (ids[r] <= floor_id[c]))
+            r, c = r[can], c[can]
+            score = rough[can] if exact else dots_of_pairs(V, asked.vectors, r, c)
+            if s.decimals is not None:
+                score = np.round(score, s.decimals) + 0.0
+            can = (score > floor[c]) | ((score == floor[c]) & (score > -np.inf) & (ids[r] <= floor_id[c]))
+            r, c, score = r[can], c[can], score[can]
+            if len(r):
+                self._merge(lo + c, ids[r], score, self.seen + r, *([groups[r], minor[r]] if s.one_per else []))
+        if s.payload:
+            self._keep(part[list(s.payload)])
+        self.seen += len(part)
+
+    def _merge(self, at: np.ndarray, ids: np.ndarray, scores: np.ndarray, *rest: np.ndarray) -> None:
+        touched, column = np.unique(at, return_inverse=True)
+        stores = [self.rows, *self.more]
+        c, place = np.nonzero(self.scores[touched] > -np.inf)
+        held = touched[c], place
+        rest = [np.concatenate([store[held], new]) for store, new in zip(stores, rest)]
+        groups, minor = rest[1:] or (None, None)
+        c, ids, scores, *rest = best_k(np.r_[c, column], np.r_[self.ids[held], ids], np.r_[self.scores[held], scores], self.search.k, *rest,
+                                       groups=groups, minor=minor)
+        start = np.searchsorted(c, c)
+        best = touched[c], np.arange(len(c)) - start
+        self.scores[touched] = -np.inf
+        self.rows[touched] = -1
+        for store, values in zip([self.scores, self.ids, *stores], [scores, ids, *rest]):
+            store[best] = values
+
+    def _keep(self, part: pd.DataFrame) -> None:
+        new = np.unique(self.rows[self.rows >= self.seen])
+        if len(new):
+            self.kept.append(part.iloc[new - self.seen].set_axis(new))
+        if sum(map(len, self.kept)) > self.limit:
+            kept = pd.concat(self.kept)
+            self.kept = [kept[kept.index.isin(np.unique(self.rows))]]
+            self.limit = 2 * len(self.kept[0]) + 200_000
+
+    def found(self) -> Iterator[pd.DataFrame]:
+        q, place = np.nonzero(self.scores > -np.inf)
+        if len(q):
+            out = pd.DataFrame({"query_pos": self.queries.pos[q], "query_id": self.queries.ids[q],
+                                "doc_id": self.ids[q, place], "score": self.scores[q, place]})
+            if self.search.payload:
+                carried = pd.concat(self.kept).loc[self.rows[q, place]]
+                for col in self.search.payload:
+                    out[col] = carried[col].to_numpy()
+            yield out
+
+
+def kth_best(S: np.ndarray, k: int, groups: np.ndarray | None = None) -> np.ndarray:
+    """The k-th highest score of every column, of each group of rows only its best; -inf if there are fewer."""
+    best = S if groups is None else best_of_groups(S, groups)
+    n = len(best)
+    return np.partition(best, n - k, axis=0)[n - k].astype(np.float64) if n >= k else np.full(S.shape[1], -np.inf)
+
+
+def score_cells(batches: Iterator[pd.DataFrame], search: Search) -> Iterator[pd.DataFrame]:
+    """The best rows of each cell of ``in_cells``."""
+    cell, asked, best = None, [], None
+    for batch in batches:
+        cells = batch["_cell"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, np.diff(cells) != 0]) if len(cells) else []
+        for lo, hi in zip(starts, np.r_[starts[1:], len(cells)].astype(int)):
+            run = batch.iloc[lo:hi]
+            if cells[lo] != cell:
+                if best:
+                    yield from best.found()
+                cell, asked, best = cells[lo], [], None
+            asks = run["_stored"].to_numpy() == 0
+            if asks.any():
+                mine = run.loc[asks, [c for c in run.columns if c.startswith("_asked_")]]
+                asked.append(mine.rename(columns=lambda c: c.removeprefix("_asked_")))
+            if not asks.all():
+                if best is None:
+                    best, asked = BestRows(query_set(pd.concat(asked, ignore_index=True), search.dim), search), []
+                best.add(run[~asks])
+    if best:
+        yield from best.found()
+
+
+def _absent(field: T.StructField) -> Column:
+    """A value for rows that don't have a column; no null in a number, which would turn long ids into doubles."""
+    number = isinstance(field.dataType, T.NumericType)
+    return F.lit(0 if number else None).cast(field.dataType)
+
+
+def in_cells(rows: DataFrame, asked: DataFrame, row_key: str, asked_key: str, part_rows: int, block_rows: int, on: str | None = None) -> DataFrame:
+    """Corpus rows and queries brought together in cells, one after the other in each task, the queries of a cell first.
+
+    A cell is a part of the corpus with about ``part_rows`` rows and a block of about ``block_rows`` queries;
+    every row meets every query once, with ``on`` only those of the same list.
+    """
+    spark = rows.sparkSession
+    key = F.col(on) if on else F.lit(0)
+    rows, asked = rows.withColumn("_list", key), asked.withColumn("_list", key)
+    sizes = (rows.groupBy("_list").agg(F.count("*").alias("rows")).join(asked.groupBy("_list").agg(F.count("*").alias("asked")), "_list")
+             .orderBy("_list").collect())  # one row a list
+    plan, cells = [], 0
+    for size in sizes:
+        blocks = -(-size["asked"] // block_rows)
+        tasks = -(-2 * spark.sparkContext.defaultParallelism // (blocks * len(sizes)))
+        parts = max(-(-size["rows"] // part_rows), min(tasks, size["rows"]))
+        plan.append((size["_list"], cells, parts, blocks))
+        cells += parts * blocks
+    places = F.broadcast(spark.createDataFrame(plan, "_list int, _first int, _parts int, _blocks int"))
+
+    def number(key: str, of: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(of)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    cell = (F.col("_first") + F.col("_block") * F.col("_parts") + F.col("_part")).alias("_cell")
+    stored = rows.join(places, "_list").withColumn("_part", number(row_key, "_parts")).withColumn("_block", every("_blocks"))
+    asking = asked.join(places, "_list").withColumn("_block", number(asked_key, "_blocks")).withColumn("_part", every("_parts"))
+    of_rows = [f for f in rows.schema if f.name != "_list"]
+    of_asked = [f for f in asked.schema if f.name not in ("_list", on)]
+    both = (asking.select(cell, F.lit(0).alias("_stored"), *[F.col(f.name).alias(f"_asked_{f.name}") for f in of_asked],
+                          *[_absent(f).alias(f.name) for f in of_rows])
+            .unionByName(stored.select(cell, F.lit(1).alias("_stored"), *[_absent(f).alias(f"_asked_{f.name}") for f in of_asked],
+                                       *[f.name for f in of_rows])))
+    tasks = max(1, min(cells, 10_000))
+    return both.repartitionById(tasks, F.pmod("_cell", F.lit(tasks)).cast("int")).sortWithinPartitions("_cell", "_stored")
 
 
 def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 64,
@@ -211,25 +379,20 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     wanted = list(dict.fromkeys([vec_col, *payload, *facts]))
     rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
     schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
+    search = Search(k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, within, eligible, scorer)
     if len(collected) <= few:
         shared = spark.sparkContext.broadcast(query_set(collected, dim))
 
-        def run(batches):
-            return score_partition(batches, shared.value, k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = BestRows(shared.value, search)
+            for batch in batches:
+                best.add(batch)
+            yield from best.found()
         cands = rows.mapInPandas(run, schema)
     else:
-        # Every corpus block meets every query block; each pair keeps its own top k.
-        asking, n = in_blocks(materialize(asked, "queries"), "pos", BLOCK_QUERIES, "_asking")
-        stored, _ = in_blocks(rows, id_col, BLOCK_ROWS, "_rows")
-        pairs = stored.select("_rows", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_block")).join(asking, "_block")
-
-        def run(batches):
-            for batch in batches:
-                for found, ask in zip(batch["_rows"], batch["_asking"]):
-                    yield from score_partition(iter([pd.DataFrame.from_records(list(found))]),
-                                               query_set(pd.DataFrame.from_records(list(ask)), dim),
-                                               k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, eligible, within, scorer)
-        cands = pairs.select("_rows", "_asking").mapInPandas(run, schema)
+        width = max(dim, 1) * 4
+        together = in_cells(rows, materialize(asked, "queries"), id_col, "pos", PART_BYTES // width, BLOCK_BYTES // width)
+        cands = together.mapInPandas(lambda batches: score_cells(batches, search), schema)
     order = [F.col("score").desc(), F.col("doc_id").asc(), *([F.col(within).asc()] if within else [])]
     if one_per:
         first = Window.partitionBy("query_pos", "doc_id" if one_per == id_col else one_per).orderBy(*order)

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,38 @@ def test_only_documents_of_its_lists_are_scored_for_a_query(spark):
     for block_rows in (7, 1000):
         got = sorted((r["query_id"], r["rank"], r["doc_id"]) for r in search_lists(docs, queries, k=3, dim=2, block_rows=block_rows).collect())
         assert got == [(1, 1, 398), (1, 2, 396), (1, 3, 394), (2, 1, 3), (2, 2, 7), (2, 3, 11)]
+
+
+def test_few_pairs_are_summed_exactly(monkeypatch):
+    from shelfsearch.operators import search
+    rng = np.random.default_rng(8)
+    D, Q = rng.standard_normal((20_000, 16)).astype(np.float32), rng.standard_normal((300, 16)).astype(np.float32)
+    D[50] *= np.float32(1e20)  # too long for single precision, and so is its score
+    D[9_000:9_040] = D[7]
+    Q[0], Q[1] = 0, D[7]
+    ids = rng.permutation(20_000) + (1 << 60)
+    pairs, exact = [], search.dots_of_pairs
+    monkeypatch.setattr(search, "dots_of_pairs", lambda V, Q, r, c: pairs.append(len(r)) or exact(V, Q, r, c))
+    asked = search.query_set(pd.DataFrame({"pos": range(300), "qid": range(300), "qvec": list(Q)}), 16)
+    best = search.BestRows(asked, search.Search(dim=16))
+    for lo in range(0, 20_000, 3_000):
+        best.add(pd.DataFrame({"doc_id": ids[lo:lo + 3_000], "vector": list(D[lo:lo + 3_000])}))
+    found = next(best.found())
+    S = search.sequential_dot(D.astype(np.float64), Q.astype(np.float64))
+    for q in range(300):
+        order = np.lexsort((ids, -S[:, q]))[:5]
+        mine = found[found["query_id"] == q]
+        assert mine["doc_id"].tolist() == ids[order].tolist() and mine["score"].tolist() == S[order, q].tolist()
+    assert sum(pairs) < 0.02 * S.size
+
+
+def test_long_ids_survive_when_parts_of_the_corpus_meet_blocks_of_queries(spark, monkeypatch):
+    from shelfsearch.operators import search
+    monkeypatch.setattr(search, "BLOCK_BYTES", 80)  # ten queries of two numbers
+    monkeypatch.setattr(search, "PART_BYTES", 400)
+    corpus = spark.range(300).selectExpr("id + (1L << 60) as doc_id", "array(double(id), 1D) as vector", "if(id % 2 = 0, id + (1L << 60), 0) as twice")
+    queries = spark.range(35).selectExpr("id as query_id", "array(double(id % 2 * 2 - 1), 0D) as vector")
+    hits = top_k_by_dot(corpus, queries, k=2, dim=2, broadcast_bytes=0, payload=["twice"]).orderBy("query_id", "rank").collect()
+    top = 1 << 60
+    up, down = [(top + 299, 0), (top + 298, top + 298)], [(top, top), (top + 1, 0)]
+    assert [(r["doc_id"], r["twice"]) for r in hits] == [hit for q in range(35) for hit in (up if q % 2 else down)]
