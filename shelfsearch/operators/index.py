@@ -15,8 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.search import CANDIDATE_SCHEMA, Search, in_cells, score_cells, sequential_dot, vectors_of
@@ -40,14 +40,23 @@ def nearest_by_dot(V: np.ndarray, C: np.ndarray):
 
 
 def nearest_by_distance(V: np.ndarray, C: np.ndarray, chunk: int = 2048):
-    """Nearest centroid by Euclidean distance; ties to the smaller position."""
+    """Nearest centroid by Euclidean distance; ties to the smaller position.
+
+    A matrix product finds the nearest one; only where others are as near but for rounding are the differences taken.
+    """
     best = np.zeros(len(V), dtype=np.int64)
     dist = np.zeros(len(V), dtype=np.float64)
+    lengths = (C * C).sum(axis=1)
     for lo in range(0, len(V), chunk):
-        d = ((V[lo:lo + chunk, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-        b = np.argmin(d, axis=1)
+        rows = V[lo:lo + chunk]
+        rough = lengths - 2 * rows @ C.T
+        b = np.argmin(rough, axis=1)
+        slack = 1e-9 * (1 + lengths.max() + (rows * rows).sum(axis=1))
+        close = np.flatnonzero((rough <= (rough[np.arange(len(b)), b] + slack)[:, None]).sum(axis=1) > 1)
+        if len(close):
+            b[close] = np.argmin(((rows[close, None, :] - C[None, :, :]) ** 2).sum(axis=2), axis=1)
         best[lo:lo + chunk] = b
-        dist[lo:lo + chunk] = d[np.arange(len(b)), b]
+        dist[lo:lo + chunk] = ((rows - C[b]) ** 2).sum(axis=1)
     return best, dist
 
 
@@ -72,16 +81,29 @@ def assign_lists(df: DataFrame, centroids: np.ndarray, list_ids: np.ndarray, vec
         {"list_id": F.col("_assigned.list_id"), "score": F.col("_assigned.score")}).drop("_assigned")
 
 
+def packed_units(vectors: DataFrame, dim: int) -> DataFrame:
+    """The unit-scaled ``vector`` rows with many in one binary value, which every pass reads as one matrix; ``first`` numbers them."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 40
+        for pdf in batches:
+            yield pd.DataFrame({"first": [first], "units": [unit_rows(vectors_of(pdf["vector"], dim)).tobytes()]})
+            first += len(pdf)
+    return vectors.select("vector").mapInPandas(pack, "first long, units binary")
+
+
+def _matrices(batches: Iterator[pd.DataFrame], dim: int) -> Iterator[tuple[int, np.ndarray]]:
+    for pdf in batches:
+        for first, units in zip(pdf["first"], pdf["units"]):
+            yield first, np.frombuffer(units, np.float64).reshape(-1, dim)
+
+
 def _partial_sums(batches: Iterator[pd.DataFrame], C: np.ndarray) -> Iterator[pd.DataFrame]:
     k, d = C.shape
     sums = np.zeros((k, d))
     counts = np.zeros(k)
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        V = unit_rows(vectors_of(pdf["vector"], d))
+    for _, V in _matrices(batches, d):
         best, _ = nearest_by_distance(V, C)
-        np.add.at(sums, best, V)
+        sums += np.stack([np.bincount(best, column, k) for column in V.T], axis=1)
         counts += np.bincount(best, minlength=k)
     lists = np.repeat(np.arange(k), d + 1)
     dims = np.tile(np.arange(-1, d), k)
@@ -91,23 +113,19 @@ def _partial_sums(batches: Iterator[pd.DataFrame], C: np.ndarray) -> Iterator[pd
 
 def _farthest(batches: Iterator[pd.DataFrame], C: np.ndarray, m: int) -> Iterator[pd.DataFrame]:
     best_rows = []
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        V = unit_rows(vectors_of(pdf["vector"], C.shape[1]))
+    for first, V in _matrices(batches, C.shape[1]):
         _, dist = nearest_by_distance(V, C)
         top = np.argsort(-dist, kind="stable")[:m]
-        best_rows += [(float(dist[i]), int(pdf["_row"].iloc[i]), V[i].tolist()) for i in top]
+        best_rows += [(float(dist[i]), int(first + i), V[i].tolist()) for i in top]
     best_rows.sort(key=lambda r: (-r[0], r[1]))
     for dist, row, vec in best_rows[:m]:
         yield pd.DataFrame({"dist": [dist], "_row": [row], "vector": [vec]})
 
 
-def lloyd_step(vectors: DataFrame, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: member counts and means of every list under centroids C."""
+def lloyd_step(packed: DataFrame, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over ``packed_units``: member counts and means of every list under centroids C."""
     k, d = C.shape
-    parts = vectors.select("vector").mapInPandas(lambda it: _partial_sums(it, C),
-                                                 "list_id long, dim long, value double")
+    parts = packed.mapInPandas(lambda it: _partial_sums(it, C), "list_id long, dim long, value double")
     agg = parts.groupBy("list_id", "dim").agg(F.sum("value").alias("value")).collect()  # k * (d + 1) rows
     counts = np.zeros(k)
     sums = np.zeros((k, d))
@@ -133,10 +151,12 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
 
     from shelfsearch.sources.tables import spread
 
-    work = spread(vectors.select("vector")).persist(StorageLevel.MEMORY_AND_DISK)
+    work = spread(vectors.select("vector"))
+    unit = F.pandas_udf(lambda rows: pd.Series(list(unit_rows(np.stack(rows.map(np.asarray)).astype(np.float64))) if len(rows) else [], dtype=object),
+                        "array<double>")
     # MLlib reads its input once per pass: materialise the unit-scaled features once.
-    scaled = work.select(array_to_vector(unit_vector(F.col("vector"))).alias("features")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = work.select(array_to_vector(unit("vector")).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = None
     try:
         model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(scaled)
         scaled.unpersist()
@@ -144,12 +164,12 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
         if len(C) < k:  # fewer distinct points than lists: pad with copies, fixed below
             C = np.vstack([C, np.repeat(C[:1], k - len(C), axis=0)])
         C = C.astype(np.float32).astype(np.float64)
-        with_rows = work.withColumn("_row", F.monotonically_increasing_id())
+        packed = packed_units(work, C.shape[1]).persist(StorageLevel.MEMORY_AND_DISK)
         for _ in range(max_iter):
-            counts, means = lloyd_step(work, C)
+            counts, means = lloyd_step(packed, C)
             empty = np.flatnonzero(counts == 0)
             if len(empty):
-                far = with_rows.mapInPandas(lambda it: _farthest(it, C, len(empty)),
+                far = packed.mapInPandas(lambda it: _farthest(it, C, len(empty)),
                                             "dist double, _row long, vector array<double>").toPandas()
                 far = far.sort_values(["dist", "_row"], ascending=[False, True]).head(len(empty))
                 for j, vec in zip(empty, far["vector"].values):
@@ -161,19 +181,12 @@ def train_centroids(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 1
                 break
         else:
             raise RuntimeError(f"no fixed point of {k} centroids after {max_iter} passes")
-        counts, _ = lloyd_step(work, C)
+        counts, _ = lloyd_step(packed, C)
         return C.astype(np.float32), counts.astype(np.int64)
     finally:
         scaled.unpersist()
-        work.unpersist()
-
-
-def unit_vector(vector: Column) -> Column:
-    """The vector divided by its Euclidean norm (a zero vector stays zero)."""
-    from shelfsearch.functions.vectors import norm
-    n = norm(vector)
-    return F.when(n > 0, F.transform(vector, lambda x: x.cast("double") / n)).otherwise(
-        F.transform(vector, lambda x: x.cast("double")))
+        if packed:
+            packed.unpersist()
 
 
 def probe_lists(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarray, sizes: np.ndarray,

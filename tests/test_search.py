@@ -252,3 +252,21 @@ def test_long_ids_survive_when_parts_of_the_corpus_meet_blocks_of_queries(spark,
     top = 1 << 60
     up, down = [(top + 299, 0), (top + 298, top + 298)], [(top, top), (top + 1, 0)]
     assert [(r["doc_id"], r["twice"]) for r in hits] == [hit for q in range(35) for hit in (up if q % 2 else down)]
+
+
+def test_nearest_centroids_by_matrix_product_keep_ties():
+    from shelfsearch.operators.index import nearest_by_distance
+    rng = np.random.default_rng(4)
+    V, C = rng.integers(-2, 3, (3_000, 5)) / 3, rng.integers(-2, 3, (40, 5)) / 3
+    distances = ((V[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+    best, dist = nearest_by_distance(V, C)
+    assert (best == np.argmin(distances, axis=1)).all() and (dist == distances.min(axis=1)).all()
+
+
+def test_index_passes_read_packed_vectors(spark):
+    from shelfsearch.operators.index import lloyd_step, packed_units
+    docs = spark.createDataFrame([([3.0, 0.0],), ([0.0, 2.0],), ([0.0, 0.0],), ([5.0, 0.0],)], "vector array<float>").repartition(3)
+    packed = packed_units(docs, 2)
+    assert packed.count() <= 3
+    counts, means = lloyd_step(packed, np.array([[1.0, 0.1], [0.0, 0.6], [9.0, 9.0]]))
+    assert counts.tolist() == [2, 2, 0] and means.tolist() == [[1.0, 0.0], [0.0, 0.5], [9.0, 9.0]]
