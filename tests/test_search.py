@@ -270,3 +270,16 @@ def test_index_passes_read_packed_vectors(spark):
     assert packed.count() <= 3
     counts, means = lloyd_step(packed, np.array([[1.0, 0.1], [0.0, 0.6], [9.0, 9.0]]))
     assert counts.tolist() == [2, 2, 0] and means.tolist() == [[1.0, 0.0], [0.0, 0.5], [9.0, 9.0]]
+
+
+def test_exact_sums_of_wide_vectors_take_bounded_memory():
+    import tracemalloc
+
+    from shelfsearch.operators.search import dots_of_pairs
+    V, Q = np.ones((10, 1536)), np.ones((10, 1536), np.float32)
+    pairs = np.arange(20_000) % 10
+    tracemalloc.start()
+    assert (dots_of_pairs(V, Q, pairs, pairs) == 1536).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
