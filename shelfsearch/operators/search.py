@@ -32,7 +32,10 @@ BROADCAST_BYTES = 32 << 20
 BLOCK_BYTES = 128 << 20
 #: Bytes of the corpus vectors in one part; the queries are copied once for each part.
 PART_BYTES = 512 << 20
-SCORE_CELLS = 4_000_000  # rows * queries scored at once inside a task
+TILE_CELLS = 1 << 19  # rows * queries scored at once inside a task, few enough to stay in a core's cache
+FIRST_ROWS = 1_024  # rows after which a task first keeps only the best
+MOST_ROWS = 8_192
+CANDIDATE_ROWS = 4_000_000  # best rows that all tasks may find together, if that leaves enough tasks for all cores
 QUERIES_AT_ONCE = 2_048
 PAIR_NUMBERS = 4_000_000  # elements of the vectors of single pairs that are multiplied at once
 #: Vectors longer than this are scored without a first pass in single precision, which they could overflow.
@@ -61,14 +64,6 @@ def _add_products(S: np.ndarray, V: np.ndarray, Q: np.ndarray) -> None:
         S += np.multiply.outer(V[:, i], Q[:, i])
 
 
-def best_of_groups(S: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """The highest score of each group of rows, per column."""
-    codes = pd.factorize(groups)[0]
-    order = np.argsort(codes, kind="stable")
-    starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) > 0]) if len(codes) else codes
-    return np.maximum.reduceat(S[order], starts, axis=0) if len(codes) else S
-
-
 def best_k(cols: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int, *carry: np.ndarray, groups: np.ndarray | None = None,
            minor: np.ndarray | None = None):
     """Keep the first k per column (of each group only the first) after ordering by (column, score desc, id asc)."""
@@ -176,9 +171,11 @@ class BestRows:
     def add(self, rows: pd.DataFrame) -> None:
         if not self.blocks:
             return
-        step = max(1, SCORE_CELLS // min(len(self.queries.ids), QUERIES_AT_ONCE))
-        for lo in range(0, len(rows), step):
-            part = rows.iloc[lo:lo + step]
+        lo = 0
+        while lo < len(rows):
+            # The first rows set a floor for each query, which later and larger parts have to reach.
+            part = rows.iloc[lo:lo + min(max(self.seen, FIRST_ROWS), MOST_ROWS)]
+            lo += len(part)
             if self.search.scorer:
                 self._add(part, None, None)
                 continue
@@ -191,16 +188,19 @@ class BestRows:
                 elif chosen.any():
                     self._add(part[chosen], V[chosen], longest)
 
-    def _scores(self, part: pd.DataFrame, V: np.ndarray | None, longest: float | None, lo: int, asked: QuerySet):
-        """Scores of all pairs, their greatest errors for each query, and whether they are exact."""
+    def _tile(self, part: pd.DataFrame, V: np.ndarray | None, exact: bool, asked: QuerySet, Q: np.ndarray | None) -> np.ndarray:
+        """Scores of a few rows for the queries of a block; -inf where a row may not answer a query."""
+        s = self.search
         if V is None:
-            S = self.search.scorer(part, asked)
+            S = s.scorer(part, asked)
             S[np.isnan(S)] = -np.inf
-            return S, np.zeros(len(asked.ids)), True
-        long = self.lengths[lo:lo + len(asked.ids)]
-        if longest is None or not (long < LONGEST_ROUGH).all():
-            return sequential_dot(V, asked.vectors.astype(np.float64)), np.zeros(len(asked.ids)), True
-        return V.astype(np.float32) @ asked.vectors.astype(np.float32).T, rough_error(V.shape[1], longest, long), False
+        else:
+            S = sequential_dot(V, Q) if exact else V @ Q
+        if s.exclude_same_id:
+            S[same_ids(part[s.id_col].to_numpy(dtype=np.int64), asked.ids)] = -np.inf
+        if s.eligible is not None:
+            np.putmask(S, ~s.eligible(part, asked.rows), -np.inf)
+        return S
 
     def _add(self, part: pd.DataFrame, V: np.ndarray | None, longest: float | None) -> None:
         s = self.search
@@ -208,21 +208,38 @@ class BestRows:
         groups = part[s.one_per].to_numpy(dtype=object) if s.one_per else None
         minor = part[s.within].to_numpy() if s.within else np.zeros(len(part))
         rounding = 0.0 if s.decimals is None else 0.500001 * 10.0 ** -s.decimals
+        rough_rows = V.astype(np.float32) if V is not None and longest is not None else None
+        step = max(1, TILE_CELLS // min(len(self.queries.ids), QUERIES_AT_ONCE))
+        tiles = [slice(at, at + step) for at in range(0, len(part), step)]
+        frames = [part.iloc[tile] for tile in tiles] if s.scorer or s.eligible or s.exclude_same_id else [part] * len(tiles)
+        distinct = [None if groups is None else ~pd.Series(groups[tile]).duplicated().to_numpy() for tile in tiles]
         for lo, asked in self.blocks:
-            S, error, exact = self._scores(part, V, longest, lo, asked)
-            if s.exclude_same_id:
-                S[same_ids(ids, asked.ids)] = -np.inf
-            if s.eligible is not None:
-                np.putmask(S, ~s.eligible(part, asked.rows), -np.inf)
             at = slice(lo, lo + len(asked.ids))
+            exact = rough_rows is None or not (self.lengths[at] < LONGEST_ROUGH).all()
+            error = np.zeros(len(asked.ids)) if exact else rough_error(V.shape[1], longest, self.lengths[at])
+            rows, Q = V, None
+            if V is not None:
+                rows, Q = (V, asked.vectors.astype(np.float64)) if exact else (rough_rows, asked.vectors.astype(np.float32).T)
             floor, floor_id = self.scores[at, -1], self.ids[at, -1]
             bound = floor - error - rounding
             unfilled = np.flatnonzero(floor == -np.inf)
-            if len(unfilled):
-                bound[unfilled] = kth_best(S[:, unfilled], s.k, groups) - 2 * (error + rounding)[unfilled]
-            hit = S >= np.nextafter(bound.astype(S.dtype), S.dtype.type(-np.inf))
-            r, c = np.divmod(np.flatnonzero(hit), len(asked.ids))
-            rough = S[r, c].astype(np.float64)
+            near = []
+            for tile, frame, first in zip(tiles, frames, distinct):
+                S = self._tile(frame, None if rows is None else rows[tile], exact, asked, Q)
+                if len(unfilled):
+                    best = kth_best(S[:, unfilled] if first is None else S[np.ix_(first, unfilled)], s.k)
+                    bound[unfilled] = np.maximum(bound[unfilled], best - 2 * (error + rounding)[unfilled])
+                least = np.nextafter(bound.astype(S.dtype), S.dtype.type(-np.inf))
+                # Where scores are exact and no id is smaller, a row has to be better; else every row would be near a blank query.
+                better = (error == 0) & (floor > -np.inf) & (floor_id < ids[tile].min())
+                least[better] = np.nextafter(floor[better].astype(S.dtype), S.dtype.type(np.inf))
+                found = np.flatnonzero(S >= least)
+                if len(found):
+                    r, c = np.divmod(found, len(asked.ids))
+                    near.append((tile.start + r, c, S.ravel()[found].astype(np.float64)))
+            if not near:
+                continue
+            r, c, rough = map(np.concatenate, zip(*near))
             # Of equal scores the smaller id counts.
             can = (rough > -np.inf) & ((rough + error[c] > floor[c]) | (ids[r] <= floor_id[c]))
             r, c = r[can], c[can]
@@ -274,11 +291,10 @@ class BestRows:
             yield out
 
 
-def kth_best(S: np.ndarray, k: int, groups: np.ndarray | None = None) -> np.ndarray:
-    """The k-th highest score of every column, of each group of rows only its best; -inf if there are fewer."""
-    best = S if groups is None else best_of_groups(S, groups)
-    n = len(best)
-    return np.partition(best, n - k, axis=0)[n - k].astype(np.float64) if n >= k else np.full(S.shape[1], -np.inf)
+def kth_best(S: np.ndarray, k: int) -> np.ndarray:
+    """The k-th highest score of every column; -inf if there are fewer."""
+    n = len(S)
+    return np.partition(S, n - k, axis=0)[n - k].astype(np.float64) if n >= k else np.full(S.shape[1], -np.inf)
 
 
 def score_cells(batches: Iterator[pd.DataFrame], search: Search) -> Iterator[pd.DataFrame]:
@@ -389,7 +405,9 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
             for batch in batches:
                 best.add(batch)
             yield from best.found()
-        cands = rows.mapInPandas(run, schema)
+        # Every task finds k rows a query, so many queries get fewer tasks, each with more of the corpus.
+        tasks = max(2 * spark.sparkContext.defaultParallelism, CANDIDATE_ROWS // max(1, k * len(collected)))
+        cands = rows.coalesce(tasks).mapInPandas(run, schema)
     else:
         width = max(dim, 1) * 4
         together = in_cells(rows, materialize(asked, "queries"), id_col, "pos", PART_BYTES // width, BLOCK_BYTES // width)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsearch.operators import search
 from shelfsearch.operators.embedding import HashingEmbedder, UnicodeHashingEmbedder, embed_text
 from shelfsearch.operators.search import top_k_by_dot
 
@@ -283,3 +284,40 @@ def test_exact_sums_of_wide_vectors_take_bounded_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 200 << 20
+
+
+def test_best_rows_over_many_small_tiles(monkeypatch):
+    """Ties, blank queries and rounded scores, with floors that rise from tile to tile."""
+    monkeypatch.setattr(search, "TILE_CELLS", 60)
+    monkeypatch.setattr(search, "FIRST_ROWS", 16)
+    monkeypatch.setattr(search, "MOST_ROWS", 50)
+    rng = np.random.default_rng(3)
+    V, Q = rng.integers(0, 3, (400, 4)).astype(np.float32), rng.integers(0, 3, (12, 4)).astype(np.float32)
+    Q[:3] = 0
+    ids, brands = rng.permutation(400), rng.integers(0, 9, 400).astype(str)
+    asked = search.query_set(pd.DataFrame({"pos": range(12), "qid": range(12), "qvec": list(Q)}), 4)
+    rows = pd.DataFrame({"doc_id": ids, "vector": list(V), "brand": brands})
+    for more in ({}, {"decimals": 1}, {"one_per": "brand"}):
+        best = search.BestRows(asked, search.Search(k=5, dim=4, **more))
+        for lo in range(0, 400, 130):
+            best.add(rows.iloc[lo:lo + 130])
+        found = pd.concat(best.found()).sort_values(["query_id", "score", "doc_id"], ascending=[True, False, True])
+        for q in range(12):
+            ranked = rows.assign(score=V.astype(float) @ Q[q]).sort_values(["score", "doc_id"], ascending=[False, True])
+            if "one_per" in more:
+                ranked = ranked.drop_duplicates("brand")
+            assert found.loc[found["query_id"] == q, "doc_id"].tolist() == ranked["doc_id"].head(5).tolist()
+
+
+def test_many_queries_use_few_tasks(spark, monkeypatch):
+    """Each task returns its best rows for every query, so their number must not grow with the files of the corpus."""
+    monkeypatch.setattr(search, "CANDIDATE_ROWS", 0)
+    corpus = spark.range(400).repartition(100).selectExpr("id as doc_id", "array(1f) as vector")
+    queries = spark.createDataFrame([(1, [1.0])], "query_id long, vector array<float>")
+
+    def task(rows, asked):
+        from pyspark import TaskContext
+        return np.full((len(rows), len(asked.ids)), float(TaskContext.get().partitionId()))
+    hits = search.top_k_by_dot(corpus, queries, k=400, dim=1, scorer=task)
+    assert hits.count() == 400
+    assert hits.select("score").distinct().count() <= 2 * spark.sparkContext.defaultParallelism
