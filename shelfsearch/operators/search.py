@@ -36,6 +36,7 @@ TILE_CELLS = 1 << 19  # rows * queries scored at once inside a task, few enough
 FIRST_ROWS = 1_024  # rows after which a task first keeps only the best
 MOST_ROWS = 8_192
 CANDIDATE_ROWS = 4_000_000  # best rows that all tasks may find together, if that leaves enough tasks for all cores
+MANY_QUERIES = 1_000  # from so many on, scoring costs more than dealing the corpus out evenly
 QUERIES_AT_ONCE = 2_048
 PAIR_NUMBERS = 4_000_000  # elements of the vectors of single pairs that are multiplied at once
 #: Vectors longer than this are scored without a first pass in single precision, which they could overflow.
@@ -144,6 +145,15 @@ def dots_of_pairs(V: np.ndarray, Q: np.ndarray, r: np.ndarray, c: np.ndarray) ->
     return out
 
 
+def true_places(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a large mask with few places that are true: the others are passed over eight at a time."""
+    flat = mask.ravel()
+    whole = len(flat) // 8 * 8
+    eights = np.flatnonzero(flat[:whole].view(np.uint64) != 0)
+    at, place = np.nonzero(flat[:whole].reshape(-1, 8)[eights])
+    return np.r_[eights[at] * 8 + place, whole + np.flatnonzero(flat[whole:])]
+
+
 def same_ids(ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places (row, query) at which both ids are equal."""
     order = np.argsort(asked, kind="stable")
@@ -233,7 +243,7 @@ class BestRows:
                 # Where scores are exact and no id is smaller, a row has to be better; else every row would be near a blank query.
                 better = (error == 0) & (floor > -np.inf) & (floor_id < ids[tile].min())
                 least[better] = np.nextafter(floor[better].astype(S.dtype), S.dtype.type(np.inf))
-                found = np.flatnonzero(S >= least)
+                found = true_places(S >= least)
                 if len(found):
                     r, c = np.divmod(found, len(asked.ids))
                     near.append((tile.start + r, c, S.ravel()[found].astype(np.float64)))
@@ -406,8 +416,12 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                 best.add(batch)
             yield from best.found()
         # Every task finds k rows a query, so many queries get fewer tasks, each with more of the corpus.
-        tasks = max(2 * spark.sparkContext.defaultParallelism, CANDIDATE_ROWS // max(1, k * len(collected)))
-        cands = rows.coalesce(tasks).mapInPandas(run, schema)
+        cores = spark.sparkContext.defaultParallelism
+        if len(collected) < MANY_QUERIES:
+            dealt = rows.coalesce(max(2 * cores, CANDIDATE_ROWS // max(1, k * len(collected))))
+        else:  # Equal shares for all cores, in whatever files the corpus lies; in order of the ids, later rows lose all ties.
+            dealt = rows.repartition(cores).sortWithinPartitions(id_col)
+        cands = dealt.mapInPandas(run, schema)
     else:
         width = max(dim, 1) * 4
         together = in_cells(rows, materialize(asked, "queries"), id_col, "pos", PART_BYTES // width, BLOCK_BYTES // width)

@@ -321,3 +321,25 @@ def test_many_queries_use_few_tasks(spark, monkeypatch):
     hits = search.top_k_by_dot(corpus, queries, k=400, dim=1, scorer=task)
     assert hits.count() == 400
     assert hits.select("score").distinct().count() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_many_queries_deal_the_corpus_out_evenly(spark, monkeypatch):
+    """A corpus in a single partition is scored by all cores if there are many queries."""
+    monkeypatch.setattr(search, "MANY_QUERIES", 2)
+    corpus = spark.range(400).coalesce(1).selectExpr("id as doc_id", "array(1f) as vector")
+    queries = spark.createDataFrame([(1, [1.0]), (2, [1.0])], "query_id long, vector array<float>")
+
+    def task(rows, asked):
+        from pyspark import TaskContext
+        return np.full((len(rows), len(asked.ids)), float(TaskContext.get().partitionId()))
+    hits = search.top_k_by_dot(corpus, queries, k=400, dim=1, scorer=task)
+    shares = [r["count"] for r in hits.where("query_id = 1").groupBy("score").count().collect()]
+    assert len(shares) >= spark.sparkContext.defaultParallelism and max(shares) <= 2 * min(shares) and sum(shares) == 400
+
+
+def test_true_places_of_any_length():
+    rng = np.random.default_rng(4)
+    for shape in ((0, 3), (1, 7), (5, 8), (40, 13)):
+        for share in (0, 0.05, 1):
+            mask = rng.random(shape) < share
+            assert search.true_places(mask).tolist() == np.flatnonzero(mask).tolist()
