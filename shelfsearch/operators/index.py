@@ -19,7 +19,8 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsearch.operators.search import CANDIDATE_SCHEMA, Search, in_cells, score_cells, sequential_dot, vectors_of
+from shelfsearch.operators.search import (CANDIDATE_SCHEMA, LONGEST_ROUGH, TILE_CELLS, Search, dots_of_pairs, in_cells, lengths, score_cells,
+                                          sequential_dot, vectors_of)
 from shelfsearch.sources.tables import materialize
 
 ASSIGN_SCHEMA = "list_id int, score double"
@@ -32,11 +33,35 @@ def unit_rows(V: np.ndarray) -> np.ndarray:
     return np.where(n > 0, V / np.where(n > 0, n, 1.0), V)
 
 
+def row_tiles(rows: int, columns: int) -> list[slice]:
+    """Slices of so many rows that a matrix of them by ``columns`` stays small."""
+    step = max(1, TILE_CELLS // max(1, columns))
+    return [slice(lo, lo + step) for lo in range(0, rows, step)]
+
+
 def nearest_by_dot(V: np.ndarray, C: np.ndarray):
-    """Best centroid by dot product; ties to the smaller position."""
-    S = sequential_dot(V, C)
-    best = np.argmax(S, axis=1)
-    return best, S[np.arange(len(V)), best]
+    """Best centroid by dot product; ties to the smaller position.
+
+    A few rows at a time meet all centroids, however many these are. A matrix product finds the centroids
+    that are best but for rounding; only their products are summed in element order.
+    """
+    best, score = np.zeros(len(V), np.int64), np.zeros(len(V))
+    long = lengths(C).max(initial=0)
+    for at in row_tiles(len(V), len(C)):
+        rows, size = V[at], lengths(V[at])
+        if not max(long, size.max()) < LONGEST_ROUGH:
+            S = sequential_dot(rows, C)
+            best[at] = np.argmax(S, axis=1)
+            score[at] = S[np.arange(len(rows)), best[at]]
+            continue
+        rough = rows @ C.T
+        slack = (C.shape[1] + 8) * 2.0 ** -51 * long * size + 1e-300
+        r, c = np.nonzero(rough >= (rough.max(axis=1) - slack)[:, None])
+        exact = dots_of_pairs(rows, C, r, c)
+        order = np.lexsort((c, -exact, r))
+        first = order[np.r_[True, np.diff(r[order]) != 0]]
+        best[at], score[at] = c[first], exact[first]
+    return best, score
 
 
 def nearest_by_distance(V: np.ndarray, C: np.ndarray, chunk: int = 2048):
@@ -202,9 +227,8 @@ def probe_lists(queries: DataFrame, centroids: np.ndarray, list_ids: np.ndarray,
 
     def probe(vectors: pd.Series) -> pd.Series:
         V = vectors_of(vectors, C.shape[1])
-        S = sequential_dot(V, C)
         out = []
-        for row in S:
+        for row in (row for at in row_tiles(len(V), len(C)) for row in sequential_dot(V[at], C)):
             order = np.lexsort((ids, -row))
             cum = np.cumsum(sz[order])
             reach = np.flatnonzero(cum >= budget)

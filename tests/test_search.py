@@ -343,3 +343,20 @@ def test_true_places_of_any_length():
         for share in (0, 0.05, 1):
             mask = rng.random(shape) < share
             assert search.true_places(mask).tolist() == np.flatnonzero(mask).tolist()
+
+
+def test_many_centroids_take_little_memory_and_keep_ties():
+    """Rows meet the centroids a few at a time, so memory doesn't grow with the number of lists."""
+    import tracemalloc
+
+    from shelfsearch.operators.index import nearest_by_dot
+    rng = np.random.default_rng(6)
+    V, C = rng.integers(-2, 3, (3_000, 5)) / 3, rng.integers(-2, 3, (4_000, 5)) / 7
+    V[0], V[1, 0] = 0, np.inf
+    tracemalloc.start()
+    best, score = nearest_by_dot(V, C)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    S = search.sequential_dot(V, C)
+    assert (best == np.argmax(S, axis=1)).all() and (score == S.max(axis=1)).all()
+    assert peak < S.nbytes / 2
