@@ -12,6 +12,9 @@ score exactly equal and ties break on the document id. As that sum is slow, a
 matrix product in single precision first rules out the rows that can't reach a query's
 top k whatever its rounding errors; only the others are summed. A score that is not a
 number (an infinite element times zero) is no hit.
+
+Many queries don't even meet most rows: alike rows are put into small blocks, and the greatest
+and least elements of a block bound the scores of all its rows (``operators.blocks``).
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfsearch.operators.blocks import Blocks
 from shelfsearch.sources.tables import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -38,6 +42,9 @@ MOST_ROWS = 8_192
 CANDIDATE_ROWS = 4_000_000  # best rows that all tasks may find together, if that leaves enough tasks for all cores
 MANY_QUERIES = 1_000  # from so many on, scoring costs more than dealing the corpus out evenly
 QUERIES_AT_ONCE = 2_048
+BLOCK_QUERIES = 2_000  # from so many on, putting alike rows into blocks costs less than it saves
+BLOCKED_AFTER = 4_096  # rows that set the floors which whole blocks have to reach
+BLOCKED_ROWS = 65_536  # rows that are put into blocks at once; the more, the more alike are those of a block
 PAIR_NUMBERS = 4_000_000  # elements of the vectors of single pairs that are multiplied at once
 #: Vectors longer than this are scored without a first pass in single precision, which they could overflow.
 LONGEST_ROUGH = 1e15
@@ -48,6 +55,9 @@ Eligible = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 #: Scores corpus rows (first) for all queries of a set: a matrix of rows by queries.
 Scorer = Callable[[pd.DataFrame, "QuerySet"], np.ndarray]
 
+#: Turns stored vectors, in whatever form they are kept, into a matrix with a row for each.
+Reader = Callable[[pd.Series], np.ndarray]
+
 CANDIDATE_SCHEMA = "query_pos long, query_id long, doc_id long, score double"
 
 
@@ -123,6 +133,11 @@ class Search:
     within: str | None = None
     eligible: Eligible | None = None
     scorer: Scorer | None = None
+    reader: Reader | None = None
+
+    def vectors(self, rows: pd.DataFrame) -> np.ndarray:
+        stored = rows[self.vec_col]
+        return self.reader(stored) if self.reader else vectors_of(stored, self.dim)
 
 
 def lengths(V: np.ndarray) -> np.ndarray:
@@ -174,6 +189,13 @@ class BestRows:
         self.more = [np.empty(shape, object), np.zeros(shape)] if search.one_per else []  # group, order within it
         self.blocks = [(lo, queries.part(lo, lo + QUERIES_AT_ONCE)) for lo in range(0, shape[0], QUERIES_AT_ONCE)]
         self.lengths = lengths(queries.vectors) if search.scorer is None else None
+        self.blank = np.flatnonzero(self.lengths == 0) if search.scorer is None else np.zeros(0, np.int64)
+        # Where every row may answer every query, all rows are equal to a blank query, and blocks can be passed over.
+        self.open = search.scorer is None and search.eligible is None and not search.exclude_same_id
+        self.blocked = self.open and shape[0] >= BLOCK_QUERIES and (self.lengths < LONGEST_ROUGH).all()
+        self.blocked_after = BLOCKED_AFTER
+        self.waiting: list[pd.DataFrame] = []
+        self.rounding = 0.0 if search.decimals is None else 0.500001 * 10.0 ** -search.decimals
         self.seen = 0
         self.kept: list[pd.DataFrame] = []  # carried columns of rows that were among the best
         self.limit = 200_000
@@ -181,17 +203,33 @@ class BestRows:
     def add(self, rows: pd.DataFrame) -> None:
         if not self.blocks:
             return
+        if self.blocked:
+            self.waiting.append(rows)
+            if sum(map(len, self.waiting)) < BLOCKED_ROWS:
+                return
+            rows, self.waiting = pd.concat(self.waiting), []
+        self._add_all(rows)
+
+    def _add_all(self, rows: pd.DataFrame) -> None:
         lo = 0
         while lo < len(rows):
             # The first rows set a floor for each query, which later and larger parts have to reach.
-            part = rows.iloc[lo:lo + min(max(self.seen, FIRST_ROWS), MOST_ROWS)]
-            lo += len(part)
+            in_blocks = self.blocked and self.seen >= self.blocked_after
+            part = rows.iloc[lo:lo + (BLOCKED_ROWS if in_blocks else min(max(self.seen, FIRST_ROWS), MOST_ROWS))]
             if self.search.scorer:
                 self._add(part, None, None)
+                lo += len(part)
                 continue
-            V = vectors_of(part[self.search.vec_col], self.search.dim)
+            V = self.search.vectors(part)
             long = lengths(V)
             fits = long < LONGEST_ROUGH
+            if in_blocks:
+                if fits.all() and self._add_blocks(part, V):
+                    lo += len(part)
+                else:  # Floors that come from more rows may rule out more blocks.
+                    self.blocked_after = 2 * self.seen
+                continue
+            lo += len(part)
             for chosen, longest in ((fits, long[fits].max(initial=0)), (~fits, None)):
                 if chosen.all():
                     self._add(part, V, longest)
@@ -212,13 +250,19 @@ class BestRows:
             np.putmask(S, ~s.eligible(part, asked.rows), -np.inf)
         return S
 
+    def _keys(self, part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+        """Of each row: its id, its group if a query may hit one row of a group only, and what orders rows with equal ids."""
+        s = self.search
+        return (part[s.id_col].to_numpy(dtype=np.int64), part[s.one_per].to_numpy(dtype=object) if s.one_per else None,
+                part[s.within].to_numpy() if s.within else np.zeros(len(part)))
+
     def _add(self, part: pd.DataFrame, V: np.ndarray | None, longest: float | None) -> None:
         s = self.search
-        ids = part[s.id_col].to_numpy(dtype=np.int64)
-        groups = part[s.one_per].to_numpy(dtype=object) if s.one_per else None
-        minor = part[s.within].to_numpy() if s.within else np.zeros(len(part))
-        rounding = 0.0 if s.decimals is None else 0.500001 * 10.0 ** -s.decimals
+        ids, groups, minor = keys = self._keys(part)
         rough_rows = V.astype(np.float32) if V is not None and longest is not None else None
+        equal = self.blank if self.open and rough_rows is not None else self.blank[:0]
+        if len(equal):
+            self._add_equal(equal, keys)
         step = max(1, TILE_CELLS // min(len(self.queries.ids), QUERIES_AT_ONCE))
         tiles = [slice(at, at + step) for at in range(0, len(part), step)]
         frames = [part.iloc[tile] for tile in tiles] if s.scorer or s.eligible or s.exclude_same_id else [part] * len(tiles)
@@ -231,18 +275,19 @@ class BestRows:
             if V is not None:
                 rows, Q = (V, asked.vectors.astype(np.float64)) if exact else (rough_rows, asked.vectors.astype(np.float32).T)
             floor, floor_id = self.scores[at, -1], self.ids[at, -1]
-            bound = floor - error - rounding
+            bound = floor - error - self.rounding
             unfilled = np.flatnonzero(floor == -np.inf)
             near = []
             for tile, frame, first in zip(tiles, frames, distinct):
                 S = self._tile(frame, None if rows is None else rows[tile], exact, asked, Q)
                 if len(unfilled):
                     best = kth_best(S[:, unfilled] if first is None else S[np.ix_(first, unfilled)], s.k)
-                    bound[unfilled] = np.maximum(bound[unfilled], best - 2 * (error + rounding)[unfilled])
+                    bound[unfilled] = np.maximum(bound[unfilled], best - 2 * (error + self.rounding)[unfilled])
                 least = np.nextafter(bound.astype(S.dtype), S.dtype.type(-np.inf))
                 # Where scores are exact and no id is smaller, a row has to be better; else every row would be near a blank query.
                 better = (error == 0) & (floor > -np.inf) & (floor_id < ids[tile].min())
                 least[better] = np.nextafter(floor[better].astype(S.dtype), S.dtype.type(np.inf))
+                least[equal[(equal >= lo) & (equal < at.stop)] - lo] = np.inf
                 found = true_places(S >= least)
                 if len(found):
                     r, c = np.divmod(found, len(asked.ids))
@@ -250,18 +295,56 @@ class BestRows:
             if not near:
                 continue
             r, c, rough = map(np.concatenate, zip(*near))
-            # Of equal scores the smaller id counts.
-            can = (rough > -np.inf) & ((rough + error[c] > floor[c]) | (ids[r] <= floor_id[c]))
-            r, c = r[can], c[can]
-            score = rough[can] if exact else dots_of_pairs(V, asked.vectors, r, c)
-            if s.decimals is not None:
-                score = np.round(score, s.decimals) + 0.0
-            can = (score > floor[c]) | ((score == floor[c]) & (score > -np.inf) & (ids[r] <= floor_id[c]))
-            r, c, score = r[can], c[can], score[can]
-            if len(r):
-                self._merge(lo + c, ids[r], score, self.seen + r, *([groups[r], minor[r]] if s.one_per else []))
-        if s.payload:
-            self._keep(part[list(s.payload)])
+            self._settle(None if exact else V, r, lo + c, rough, error[c], keys)
+        self._pass(part)
+
+    def _settle(self, V: np.ndarray | None, r: np.ndarray, c: np.ndarray, rough: np.ndarray, error: np.ndarray, keys: tuple) -> None:
+        """Keep those of the pairs (row, query) that are among the best; without V their ``rough`` scores are exact."""
+        s, (ids, groups, minor) = self.search, keys
+        floor, floor_id = self.scores[c, -1], self.ids[c, -1]
+        # Of equal scores the smaller id counts.
+        can = (rough > -np.inf) & ((rough + error > floor) | (ids[r] <= floor_id))
+        r, c, floor, floor_id = r[can], c[can], floor[can], floor_id[can]
+        score = rough[can] if V is None else dots_of_pairs(V, self.queries.vectors, r, c)
+        if s.decimals is not None:
+            score = np.round(score, s.decimals) + 0.0
+        can = (score > floor) | ((score == floor) & (score > -np.inf) & (ids[r] <= floor_id))
+        r, c, score = r[can], c[can], score[can]
+        if len(r):
+            self._merge(c, ids[r], score, self.seen + r, *([groups[r], minor[r]] if s.one_per else []))
+
+    def _add_equal(self, equal: np.ndarray, keys: tuple) -> None:
+        """The first rows by id, for queries that score zero with all rows."""
+        ids, groups, minor = keys
+        first = np.lexsort((minor, ids))
+        if groups is not None:
+            first = first[~pd.Series(groups[first]).duplicated().to_numpy()]
+        first = first[:self.search.k]
+        r, c = np.tile(first, len(equal)), np.repeat(equal, len(first))
+        self._settle(None, r, c, np.zeros(len(r)), np.zeros(len(r)), keys)
+
+    def _add_blocks(self, part: pd.DataFrame, V: np.ndarray) -> bool:
+        """Score only blocks of rows that can reach a query's floor; false, and nothing is done, if that would save too little."""
+        asks = np.flatnonzero(self.lengths > 0)
+        if not (self.scores[asks, -1] > -np.inf).all():
+            return False
+        blocks = Blocks(V.astype(np.float32), self.queries.vectors[asks].astype(np.float32))
+        error = rough_error(V.shape[1], blocks.longest, self.lengths[asks])
+
+        def least() -> np.ndarray:
+            return np.nextafter((self.scores[asks, -1] - error - self.rounding).astype(np.float32), np.float32(-np.inf))
+        if not blocks.tell_apart(least()):
+            return False
+        keys = self._keys(part)
+        self._add_equal(self.blank, keys)
+        for r, c, rough in blocks.reaching(least):
+            self._settle(V, r, asks[c], rough.astype(np.float64), error[c], keys)
+        self._pass(part)
+        return True
+
+    def _pass(self, part: pd.DataFrame) -> None:
+        if self.search.payload:
+            self._keep(part[list(self.search.payload)])
         self.seen += len(part)
 
     def _merge(self, at: np.ndarray, ids: np.ndarray, scores: np.ndarray, *rest: np.ndarray) -> None:
@@ -290,6 +373,9 @@ class BestRows:
             self.limit = 2 * len(self.kept[0]) + 200_000
 
     def found(self) -> Iterator[pd.DataFrame]:
+        if self.waiting:
+            rows, self.waiting = pd.concat(self.waiting), []
+            self._add_all(rows)
         q, place = np.nonzero(self.scores > -np.inf)
         if len(q):
             out = pd.DataFrame({"query_pos": self.queries.pos[q], "query_id": self.queries.ids[q],
@@ -382,7 +468,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
                  broadcast_bytes: int = BROADCAST_BYTES,
                  payload: tuple[str, ...] | list[str] = (), decimals: int | None = None, one_per: str | None = None,
                  eligible: Eligible | None = None, terms: tuple[str, ...] = (), facts: tuple[str, ...] = (),
-                 within: str | None = None, scorer: Scorer | None = None) -> DataFrame:
+                 within: str | None = None, scorer: Scorer | None = None, reader: Reader | None = None) -> DataFrame:
     """Per query row, the k corpus rows with the highest dot product.
 
     Returns ``query_pos, query_id, rank, doc_id, score``; ``query_pos`` tells
@@ -394,7 +480,8 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     ``within`` names one whose smaller value then wins between equal ids and scores.
     ``eligible`` sees the query columns ``terms`` and the corpus columns
     ``facts`` and says which rows may answer which queries. ``scorer`` replaces the
-    dot product by another score of the same columns.
+    dot product by another score of the same columns. ``reader`` turns ``vec_col`` into
+    vectors if it holds them in another form than an array.
     """
     spark = corpus.sparkSession
     payload = tuple(dict.fromkeys([*payload, *([one_per] if one_per and one_per != id_col else []), *([within] if within else [])]))
@@ -406,7 +493,7 @@ def top_k_by_dot(corpus: DataFrame, queries: DataFrame, k: int = 5, dim: int = 6
     wanted = list(dict.fromkeys([vec_col, *payload, *facts]))
     rows = corpus.select(F.col(id_col).cast("long").alias(id_col), *[c for c in wanted if c != id_col])
     schema = T.StructType(T.StructType.fromDDL(CANDIDATE_SCHEMA).fields + [corpus.schema[c] for c in payload])
-    search = Search(k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, within, eligible, scorer)
+    search = Search(k, dim, id_col, vec_col, exclude_same_id, payload, decimals, one_per, within, eligible, scorer, reader)
     if len(collected) <= few:
         shared = spark.sparkContext.broadcast(query_set(collected, dim))
 

@@ -360,3 +360,35 @@ def test_many_centroids_take_little_memory_and_keep_ties():
     S = search.sequential_dot(V, C)
     assert (best == np.argmax(S, axis=1)).all() and (score == S.max(axis=1)).all()
     assert peak < S.nbytes / 2
+
+
+def test_blocks_of_alike_rows_are_passed_over_without_losing_hits(monkeypatch):
+    """Blank queries, ties, signs, rounding and groups give the hits of a plain ranking, from far fewer products."""
+    from shelfsearch.operators import blocks
+    monkeypatch.setattr(search, "BLOCK_QUERIES", 2)
+    monkeypatch.setattr(search, "FIRST_ROWS", 64)
+    monkeypatch.setattr(search, "BLOCKED_AFTER", 200)
+    monkeypatch.setattr(search, "BLOCKED_ROWS", 2_100)
+    monkeypatch.setattr(blocks, "PAIRS_AT_ONCE", 100)
+    rng = np.random.default_rng(5)
+    kinds = rng.integers(0, 2, (40, 12)) * rng.integers(-1, 4, (40, 12))
+    V = (kinds[rng.integers(0, 40, 5_000)] + (rng.random((5_000, 12)) < 0.02)).astype(np.float32)
+    Q = rng.integers(-1, 3, (30, 12)).astype(np.float32)
+    Q[:3] = 0
+    ids = rng.permutation(5_000)
+    rows = pd.DataFrame({"doc_id": ids, "vector": list(V), "brand": rng.integers(0, 50, 5_000).astype(str)})
+    asked = search.query_set(pd.DataFrame({"pos": range(30), "qid": range(30), "qvec": list(Q)}), 12)
+    tiles, tile = [], search.BestRows._tile
+    monkeypatch.setattr(search.BestRows, "_tile", lambda self, part, V, *rest: tiles.append(len(V)) or tile(self, part, V, *rest))
+    for more in ({}, {"decimals": 1}, {"one_per": "brand", "payload": ("brand",)}):
+        best = search.BestRows(asked, search.Search(k=5, dim=12, **more))
+        for lo in range(0, 5_000, 700):
+            best.add(rows.iloc[lo:lo + 700])
+        found = pd.concat(best.found()).sort_values(["query_id", "score", "doc_id"], ascending=[True, False, True])
+        assert best.seen == 5_000
+        for q in range(30):
+            ranked = rows.assign(score=V.astype(float) @ Q[q]).sort_values(["score", "doc_id"], ascending=[False, True])
+            if "one_per" in more:
+                ranked = ranked.drop_duplicates("brand")
+            assert found.loc[found["query_id"] == q, "doc_id"].tolist() == ranked["doc_id"].head(5).tolist()
+    assert sum(tiles) < 3 * 1_000
