@@ -1,8 +1,8 @@
 """Search over vectors stored as short codes: product quantisation (Jégou, Douze and Schmid, 2011).
 
 A vector is cut into parts, and each part is replaced by the number of the
-nearest entry of its codebook, one byte each. A query compares itself with all
-codebook entries once and then scores a code by looking up one value per part.
+nearest entry of its codebook, one byte each. A search reads the codes alone and puts the
+entries that they name together, a few rows at a time, which scores them by a matrix product.
 Only the best candidates are scored again with their full vectors.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsearch.functions.vectors import dot
-from shelfsearch.operators.search import QuerySet, top_k_by_dot
+from shelfsearch.operators.search import top_k_by_dot
 from shelfsearch.sinks.files import append_collection, exists
 
 PARTS = 16
@@ -97,14 +97,11 @@ def search_codes(codes: DataFrame, codebooks: np.ndarray, docs: DataFrame, queri
     """
     parts, _, width = codebooks.shape
 
-    def scorer(rows: pd.DataFrame, asked: QuerySet) -> np.ndarray:
-        code = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), parts)
-        score = np.zeros((len(rows), len(asked.ids)))
-        for i in range(parts):
-            score += (codebooks[i].astype(np.float64) @ asked.vectors[:, i * width:(i + 1) * width].T)[code[:, i]]
-        return score
+    def reader(codes: pd.Series) -> np.ndarray:
+        code = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), parts)
+        return codebooks[np.arange(parts), code].reshape(len(codes), parts * width).astype(np.float64)
     asked = queries.where("vector is not null").select("query_id", "vector")
-    best = top_k_by_dot(codes, asked, k=candidates, dim=parts * width, vec_col="code", scorer=scorer)
+    best = top_k_by_dot(codes, asked, k=candidates, dim=parts * width, vec_col="code", reader=reader)
     scored = (docs.select("doc_id", "vector").join(best.select("query_id", "doc_id"), "doc_id")
               .join(asked.withColumnRenamed("vector", "_asked"), "query_id")
               .select("query_id", "doc_id", dot(F.col("_asked"), F.col("vector")).alias("score")))
